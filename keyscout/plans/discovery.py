@@ -44,6 +44,8 @@ class Estate:
     primary_keys: DataFrame
     mappings: DataFrame | None
     source: TableSource
+    # A work list to use instead of the one extracted from the registry.
+    worklist: DataFrame | None = None
 
 
 # Names of the metadata tables inside an estate folder.
@@ -71,6 +73,8 @@ def folder_estate(spark: SparkSession, folder: str, database: str) -> Estate:
 
 
 def worklist_of(estate: Estate, config: DiscoveryConfig) -> DataFrame:
+    if estate.worklist is not None:
+        return estate.worklist
     return extract_worklist(estate.registry, config)
 
 

@@ -65,9 +65,15 @@ def current_key_profile(spark: SparkSession, updates_path: str) -> DataFrame:
     )
 
 
-def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files under ``path`` as a stream, with the schema taken from the files present."""
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+def file_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files of a folder as a stream, optionally only those whose name matches
+    ``file_glob``; the schema is taken from the files present."""
+    batch_reader = spark.read
+    reader = spark.readStream
+    if file_glob:
+        batch_reader = batch_reader.option("pathGlobFilter", file_glob)
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.schema(batch_reader.parquet(folder).schema).parquet(folder)
