@@ -14,10 +14,12 @@ _OPTIONS = {
     "sep": "\t",
     "header": "true",
     "nullValue": "",
-    "emptyValue": '""',
     "quote": '"',
     "escape": '"',
 }
+# An empty string is written as "" so that it differs from NULL (an empty field). On reading, the
+# parser reports a quoted empty field with this marker, which is turned back into "".
+_EMPTY_MARK = "\u0000"
 
 
 def _session_zone(spark: SparkSession) -> str:
@@ -45,7 +47,7 @@ def write_tsv(df: DataFrame, path: str) -> None:
         _utc_text(F.col(f.name), zone).alias(f.name) if isinstance(f.dataType, TimestampType) else F.col(f.name)
         for f in df.schema.fields
     ])
-    out.write.mode("errorifexists").options(**_OPTIONS).option("quoteAll", "false").csv(path)
+    out.write.mode("errorifexists").options(**_OPTIONS).option("emptyValue", '""').csv(path)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -55,11 +57,18 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     as_text = StructType([
         StructField(f.name, StringType(), True) if f.name in ts_cols else f for f in schema.fields
     ])
-    raw = spark.read.options(**_OPTIONS).option("mode", "FAILFAST").schema(as_text).csv(path)
-    return raw.select(*[
-        _from_utc_text(F.col(f.name), zone).alias(f.name) if f.name in ts_cols else F.col(f.name)
-        for f in schema.fields
-    ])
+    raw = (spark.read.options(**_OPTIONS).option("emptyValue", _EMPTY_MARK).option("mode", "FAILFAST")
+           .schema(as_text).csv(path))
+
+    def restore(f: StructField) -> Column:
+        col = F.col(f.name)
+        if f.name in ts_cols:
+            return _from_utc_text(col, zone).alias(f.name)
+        if isinstance(f.dataType, StringType):
+            return F.when(col == _EMPTY_MARK, F.lit("")).otherwise(col).alias(f.name)
+        return col
+
+    return raw.select(*[restore(f) for f in schema.fields])
 
 
 def snapshot_tsv(df: DataFrame, path: str) -> DataFrame:
