@@ -9,7 +9,7 @@ This is the only step that touches business rows, so it is built for volume:
   before the shuffle, so a hot value (say a third of all rows) costs one row per task, never a
   skewed partition.
 * **Exact counts.** Ratios of these counts feed thresholds, so they are never approximated here;
-  :func:`approx_profile_counts` is the separate, sketch-based option for very large tables.
+  :func:`approx_profile` is the separate, sketch-based option for very large tables.
 * **Wide tables** are split into groups of at most ``max_columns_per_scan`` key columns, which
   bounds the ``Expand`` fan-out per input row.
 * **Failure isolation.** A table the source cannot open gets NULL counts and the run goes on.
@@ -20,12 +20,14 @@ it needs in order to build one aggregate per table; business rows never reach Py
 
 from __future__ import annotations
 
+import math
 from collections import OrderedDict
 from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, ByteType, IntegerType, LongType, ShortType, StringType
 
 from keyscout.functions.text import quote_column
 from keyscout.schemas import COLUMN_ID, KEY_CATALOG, PROFILE, PROFILE_COLUMNS, TABLE_ID
@@ -69,7 +71,11 @@ def _table_counts(df: DataFrame, table_id: tuple[str, str, str], columns: list[s
         aggs = [F.count(F.lit(1)).alias("_rows")]
         for i, c in enumerate(group):
             col = quote_column(c)
-            agg = F.count_distinct(col) if approx_rsd is None else F.approx_count_distinct(col, approx_rsd)
+            if approx_rsd is None:
+                agg = F.count_distinct(col)
+            else:
+                agg = F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(col, df.schema[c].dataType),
+                                                             _lg_config_k(approx_rsd)))
             aggs.append(agg.alias(f"_d{i}"))
         entries = [
             F.struct(F.lit(c).alias("column_name"), F.col(f"_d{i}").cast(value_type).alias(value_name))
@@ -90,13 +96,31 @@ def _table_counts(df: DataFrame, table_id: tuple[str, str, str], columns: list[s
     return out
 
 
+def _sketchable(col, dtype) -> F.Column:
+    """HLL sketches take integers, strings and bytes; other values are sketched by their exact text."""
+    if isinstance(dtype, (LongType, IntegerType, StringType, BinaryType)):
+        return col
+    if isinstance(dtype, (ShortType, ByteType)):
+        return col.cast("int")
+    return col.cast("string")
+
+
+def _lg_config_k(rsd: float) -> int:
+    """Smallest sketch size (log2 of its buckets) whose relative standard error is at most ``rsd``
+    (about 1.04 / sqrt(2^k)), within the range the sketches support."""
+    k = 4
+    while k < 21 and 1.04 / math.sqrt(2 ** k) > rsd:
+        k += 1
+    return k
+
+
 def profile_counts(spark: SparkSession, source: TableSource, columns: list[tuple[str, str, str, str]],
                    max_columns_per_scan: int = 64, approx_rsd: float | None = None) -> DataFrame:
     """Row count and distinct count of each listed key column of each readable table.
 
     ``columns`` holds ``(database, schema, table, column)`` ids. Unreadable tables give no rows
     (callers left-join, which turns them into NULL counts). With ``approx_rsd`` the distinct count
-    is a HyperLogLog++ estimate of that relative standard deviation instead.
+    is instead the estimate of a HyperLogLog sketch sized for that relative standard error.
     """
     parts: list[DataFrame] = []
     for table_id, names in _group_by_table(columns).items():
@@ -204,12 +228,13 @@ def profile_keys(key_columns: DataFrame, source: TableSource, load_ts: datetime,
 
 def approx_profile(key_columns: DataFrame, source: TableSource, rsd: float = 0.01,
                    max_columns_per_scan: int = 256) -> DataFrame:
-    """Like :func:`profile_keys`, but distinct counts are HyperLogLog++ estimates.
+    """Like :func:`profile_keys`, but distinct counts are HyperLogLog sketch estimates.
 
-    No value is shuffled: each task builds a fixed-size sketch per column and only sketches are
-    merged, so the cost is one pass over the key columns whatever their cardinality. With the
-    default ``rsd`` of 1% the estimate stays within a few percent of the exact count; small
-    cardinalities are counted almost exactly, and an all-NULL column gives exactly 0.
+    No value is shuffled: each task builds a small sketch per column (about 2^k bytes) and only
+    sketches are merged, so the cost is one pass over the key columns whatever their cardinality,
+    and hot values cost nothing extra. The default ``rsd`` of 1% gives k=14, so estimates stay well
+    within a few percent of the exact count; small cardinalities are counted exactly, and an
+    all-NULL column gives exactly 0. Sketch merges are commutative, so row order does not matter.
     """
     spark = key_columns.sparkSession
     rows = collect_key_columns(key_columns)

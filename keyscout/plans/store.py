@@ -160,14 +160,17 @@ def upsert_changed(target: DataFrame, source: DataFrame, keys: list[str], compar
 
 
 def merge_into(store: TableStore, name: str, source: DataFrame, keys: list[str], compare: list[str],
-               schema: StructType | None = None) -> DataFrame:
-    """Stage ``source``, merge it into the stored table ``name`` and write the result as a new version.
+               schema: StructType | None = None, staged: bool = False) -> DataFrame:
+    """Stage ``source`` (unless it is ``staged`` already), merge it into the stored table ``name``
+    and write the result as a new version.
 
     The table is created empty first when absent. Returns the merged table read back.
     """
     schema = schema or source.schema
     target = ensure_table(store, name, schema)
-    staged = stage_table(store, source.select(*target.columns), f"{name}__staging")
+    if not staged:
+        source = stage_table(store, source.select(*target.columns), f"{name}__staging")
+    staged = source.select(*target.columns)
     merged = upsert_changed(target, staged, keys, compare)
     store.write(name, merged)
     return store.read(name, schema)
