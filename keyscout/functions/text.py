@@ -15,12 +15,18 @@ def strip_outer_whitespace(col: Column | str) -> Column:
     return F.regexp_replace(_as_col(col), _OUTER_WHITESPACE, "")
 
 
-def json_scalar(doc: Column | str, key: str) -> Column:
+def parse_json(doc: Column | str) -> Column:
+    """A JSON document as a variant; malformed JSON or NULL give NULL."""
+    return F.try_parse_json(_as_col(doc))
+
+
+def json_scalar(doc: Column | str, key: str, parsed: bool = False) -> Column:
     """Text of a top-level JSON scalar: strings as their text, numbers and booleans as JSON text.
 
     A missing key, JSON null, an object, an array, malformed JSON or a NULL document give NULL.
+    With ``parsed`` the argument is already a variant (see :func:`parse_json`).
     """
-    variant = F.try_parse_json(_as_col(doc))
+    variant = _as_col(doc) if parsed else parse_json(doc)
     value = F.try_variant_get(variant, f"$.{key}", "variant")
     kind = F.schema_of_variant(value)
     is_container = kind.startswith("OBJECT") | kind.startswith("ARRAY")

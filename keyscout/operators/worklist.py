@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyscout.config import DiscoveryConfig
-from keyscout.functions.text import json_scalar, strip_outer_whitespace
+from keyscout.functions.text import json_scalar, parse_json, strip_outer_whitespace
 from keyscout.schemas import TABLE_ID
 
 
@@ -25,10 +25,14 @@ def filter_registry(registry: DataFrame, source_type: str, table_type: str, enab
 
 def extract_table_refs(registry: DataFrame, json_col: str = "source_config",
                        keys: tuple[str, str, str] = ("database_name", "schema_name", "table_name")) -> DataFrame:
-    """The table id read from each row's JSON configuration, scalars only; one row per input row."""
-    return registry.select(
+    """The table id read from each row's JSON configuration, scalars only; one row per input row.
+
+    Each document is parsed once into a variant, then the three values are read from it.
+    """
+    parsed = registry.select(F.col(json_col), parse_json(json_col).alias("_doc"))
+    return parsed.select(
         F.col(json_col),
-        *[json_scalar(json_col, key).alias(name) for key, name in zip(keys, TABLE_ID)],
+        *[json_scalar("_doc", key, parsed=True).alias(name) for key, name in zip(keys, TABLE_ID)],
     )
 
 

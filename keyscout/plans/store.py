@@ -21,7 +21,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -133,6 +133,9 @@ def append_rows(store: TableStore, name: str, df: DataFrame) -> DataFrame:
     return store.read(name, current.schema)
 
 
+DUPLICATE_KEY_MESSAGE = "merge source repeats key "
+
+
 def upsert_changed(target: DataFrame, source: DataFrame, keys: list[str], compare: list[str],
                    check_duplicates: bool = True) -> DataFrame:
     """Merge ``source`` into ``target`` by key; returns the merged rows (nothing is written).
@@ -140,42 +143,65 @@ def upsert_changed(target: DataFrame, source: DataFrame, keys: list[str], compar
     New keys are inserted; a key present on both sides keeps its target row (old time stamps
     included) when every ``compare`` column is equal, NULL equal to NULL, and takes the source
     row otherwise; target-only rows stay. Nothing is deleted. Keys compare with plain equality.
-    A repeated source key raises :class:`DuplicateKeyError`. The merge is one full outer join on
-    the keys, so both sides are shuffled once by key; merging the same source twice changes nothing.
+    Merging the same source twice changes nothing.
+
+    The merge is one full outer join on the keys, so each side is shuffled once by key. Repeated
+    source keys are detected inside that same shuffle (a count per key over the source's key
+    partitioning, which the join reuses) and fail the job; :func:`merge_into` reports them as
+    :class:`DuplicateKeyError`.
     """
-    if check_duplicates:
-        repeated = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").limit(1).collect()
-        if repeated:
-            raise DuplicateKeyError(f"source repeats key {tuple(repeated[0][:len(keys)])}")
     columns = target.columns
     t = target.select(*[F.col(c).alias(f"_t_{c}") for c in columns], F.lit(True).alias("_in_t"))
     s = source.select(*[F.col(c).alias(f"_s_{c}") for c in columns], F.lit(True).alias("_in_s"))
+    if check_duplicates:
+        per_key = Window.partitionBy(*[F.col(f"_s_{k}") for k in keys])
+        s = s.withColumn("_n_s", F.count(F.lit(1)).over(per_key))
     cond = [t[f"_t_{k}"] == s[f"_s_{k}"] for k in keys]
     joined = t.join(s, cond, "full_outer")
     same = F.lit(True)
     for c in compare:
         same = same & F.col(f"_t_{c}").eqNullSafe(F.col(f"_s_{c}"))
     take_source = F.col("_in_t").isNull() | (F.col("_in_s").isNotNull() & ~same)
-    return joined.select(*[F.when(take_source, F.col(f"_s_{c}")).otherwise(F.col(f"_t_{c}")).alias(c) for c in columns])
+    out = [F.when(take_source, F.col(f"_s_{c}")).otherwise(F.col(f"_t_{c}")).alias(c) for c in columns]
+    if check_duplicates:
+        first = columns.index(keys[0])
+        key_text = F.to_json(F.struct(*[F.col(f"_s_{k}").alias(k) for k in keys]))
+        out[first] = (
+            F.when(F.col("_n_s") > 1, F.raise_error(F.concat(F.lit(DUPLICATE_KEY_MESSAGE), key_text)))
+            .otherwise(out[first]).alias(columns[first])
+        )
+    return joined.select(*out)
 
 
 def merge_into(store: TableStore, name: str, source: DataFrame, keys: list[str], compare: list[str],
                schema: StructType | None = None, staged: bool = False) -> DataFrame:
     """Stage ``source`` (unless it is ``staged`` already), merge it into the stored table ``name``
-    and write the result as a new version.
+    and write the result as a new version. Readers keep the previous version if the merge fails.
 
-    The table is created empty first when absent. Returns the merged table read back.
+    A table that does not exist yet merges as an empty one. Returns the merged table read back.
     """
     schema = schema or source.schema
-    target = ensure_table(store, name, schema)
+    if store.exists(name):
+        target = store.read(name, schema)
+    else:
+        target = store.spark.createDataFrame([], schema)
     if not staged:
         source = stage_table(store, source.select(*target.columns), f"{name}__staging")
-    staged = source.select(*target.columns)
-    merged = upsert_changed(target, staged, keys, compare)
-    store.write(name, merged)
+    merged = upsert_changed(target, source.select(*target.columns), keys, compare)
+    try:
+        store.write(name, merged)
+    except Exception as exc:
+        if DUPLICATE_KEY_MESSAGE in str(exc):
+            raise DuplicateKeyError(_duplicate_detail(str(exc))) from None
+        raise
     return store.read(name, schema)
 
 
+def _duplicate_detail(text: str) -> str:
+    start = text.index(DUPLICATE_KEY_MESSAGE)
+    return text[start:].splitlines()[0][:500]
+
+
 def replace_table(store: TableStore, name: str, df: DataFrame) -> DataFrame:
     """Replace a stored table with a query result in full; readers see the old content until the
     new version is complete."""

@@ -25,11 +25,16 @@ def test_upsert_rules(spark, scratch):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
 
 
-def test_repeated_source_key_fails(spark):
+def test_repeated_source_key_fails(spark, scratch):
     target = spark.createDataFrame([(1, 1, "x", OLD)], DDL)
-    source = spark.createDataFrame([(2, 1, "x", NEW), (2, 3, "x", NEW)], DDL)
-    with pytest.raises(st.DuplicateKeyError):
-        st.upsert_changed(target, source, ["k"], ["a"])
+    source = spark.createDataFrame([(2, 1, "x", NEW), (2, 3, "x", NEW), (3, 1, "x", NEW)], DDL)
+    store = st.TableStore(spark, scratch)
+    store.write("t", target)
+    with pytest.raises(st.DuplicateKeyError, match='"k":2'):
+        st.merge_into(store, "t", source, ["k"], ["a"])
+    assert [tuple(r)[:2] for r in store.read("t").collect()] == [(1, 1)]
+    with pytest.raises(Exception, match="repeats key"):
+        st.upsert_changed(target, source, ["k"], ["a"]).collect()
 
 
 def test_versions_keep_old_content_until_complete(spark, scratch):
