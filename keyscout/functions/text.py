@@ -48,5 +48,17 @@ def quote_column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def sql_identifier(name: str) -> str:
+    """A name quoted for Spark SQL text (backticks, inner backticks doubled)."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_string(value: str | None) -> str:
+    """A string literal for Spark SQL text, with quotes and backslashes escaped; None gives NULL."""
+    if value is None:
+        return "CAST(NULL AS STRING)"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _as_col(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col

@@ -29,9 +29,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, ByteType, IntegerType, LongType, ShortType, StringType
 
-from keyscout.functions.text import quote_column
+from keyscout.functions.text import sql_identifier, sql_string
 from keyscout.schemas import COLUMN_ID, KEY_CATALOG, PROFILE, PROFILE_COLUMNS, TABLE_ID
-from keyscout.sources.tables import TableSource
+from keyscout.sources.tables import TableSource, open_all
 
 COUNTS_DDL = (
     "database_name string, schema_name string, table_name string, column_name string, "
@@ -58,51 +58,47 @@ def _chunks(items: list[str], size: int) -> list[list[str]]:
 
 def _table_counts(df: DataFrame, table_id: tuple[str, str, str], columns: list[str],
                   max_columns: int, approx_rsd: float | None) -> list[DataFrame]:
-    """Aggregates of one table: one row per requested column, from one scan per column group."""
-    present = set(df.columns)
-    readable = [c for c in columns if c in present]
-    missing = [c for c in columns if c not in present]
+    """Aggregates of one table: one row per requested column, from one scan per column group.
+
+    Each group is one global aggregate (a single row of counts) and one ``inline`` that turns that
+    row into one row per column. Both are written as SQL expressions, so building the plan costs
+    two calls into the JVM per group however many columns it has.
+    """
+    fields = {f.name: f.dataType for f in df.schema.fields}
+    readable = [c for c in columns if c in fields]
+    missing = [c for c in columns if c not in fields]
     value_type = "double" if approx_rsd is not None else "bigint"
-    value_name = "distinct_estimate" if approx_rsd is not None else "distinct_values"
-    ids = [F.lit(v).alias(n) for v, n in zip(table_id, TABLE_ID)]
+    value_name = "distinct_values" if approx_rsd is None else "distinct_estimate"
+    ids = ", ".join(f"{sql_string(v)} AS {n}" for v, n in zip(table_id, TABLE_ID))
+
+    def entry(column: str, value: str) -> str:
+        return (f"struct({ids}, {sql_string(column)} AS column_name, _rows AS total_rows, "
+                f"CAST({value} AS {value_type}) AS {value_name})")
+
+    def distinct(column: str) -> str:
+        ref = sql_identifier(column)
+        if approx_rsd is None:
+            return f"count(DISTINCT {ref})"
+        return f"hll_sketch_estimate(hll_sketch_agg({_sketchable(ref, fields[column])}, {_lg_config_k(approx_rsd)}))"
+
     out = []
-    groups = _chunks(readable, max(1, max_columns))
-    for gi, group in enumerate(groups):
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for i, c in enumerate(group):
-            col = quote_column(c)
-            if approx_rsd is None:
-                agg = F.count_distinct(col)
-            else:
-                agg = F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(col, df.schema[c].dataType),
-                                                             _lg_config_k(approx_rsd)))
-            aggs.append(agg.alias(f"_d{i}"))
-        entries = [
-            F.struct(F.lit(c).alias("column_name"), F.col(f"_d{i}").cast(value_type).alias(value_name))
-            for i, c in enumerate(group)
-        ]
+    for gi, group in enumerate(_chunks(readable, max(1, max_columns))):
+        aggs = ["count(1) AS _rows"] + [f"{distinct(c)} AS _d{i}" for i, c in enumerate(group)]
+        entries = [entry(c, f"_d{i}") for i, c in enumerate(group)]
         if gi == 0:
-            entries += [
-                F.struct(F.lit(c).alias("column_name"), F.lit(None).cast(value_type).alias(value_name))
-                for c in missing
-            ]
-        if not entries:
-            continue
-        agg_row = df.select(*[quote_column(c) for c in group]).agg(*aggs)
-        out.append(
-            agg_row.select(*ids, F.col("_rows").alias("total_rows"), F.explode(F.array(*entries)).alias("_e"))
-            .select(*TABLE_ID, "_e.column_name", "total_rows", f"_e.{value_name}")
-        )
+            entries += [entry(c, "NULL") for c in missing]
+        if entries:
+            out.append(df.selectExpr(*aggs).selectExpr(f"inline(array({', '.join(entries)}))"))
     return out
 
 
-def _sketchable(col, dtype) -> F.Column:
+def _sketchable(ref: str, dtype) -> str:
     """HLL sketches take integers, strings and bytes; other values are sketched by their exact text."""
     if isinstance(dtype, (LongType, IntegerType, StringType, BinaryType)):
-        return col
+        return ref
     if isinstance(dtype, (ShortType, ByteType)):
-        return col.cast("int")
-    return col.cast("string")
+        return f"CAST({ref} AS INT)"
+    return f"CAST({ref} AS STRING)"
 
 
 def _lg_config_k(rsd: float) -> int:
@@ -123,11 +119,11 @@ def profile_counts(spark: SparkSession, source: TableSource, columns: list[tuple
     is instead the estimate of a HyperLogLog sketch sized for that relative standard error.
     """
     parts: list[DataFrame] = []
-    for table_id, names in _group_by_table(columns).items():
-        df = source.open(*table_id)
-        if df is None:
-            continue
-        parts += _table_counts(df, table_id, names, max_columns_per_scan, approx_rsd)
+    tables = _group_by_table(columns)
+    opened = open_all(source, list(tables))
+    for table_id, names in tables.items():
+        if table_id in opened:
+            parts += _table_counts(opened[table_id], table_id, names, max_columns_per_scan, approx_rsd)
     if not parts:
         return spark.createDataFrame([], APPROX_DDL if approx_rsd is not None else COUNTS_DDL)
     return reduce(lambda a, b: a.unionByName(b), parts)
@@ -136,12 +132,9 @@ def profile_counts(spark: SparkSession, source: TableSource, columns: list[tuple
 def table_row_counts(spark: SparkSession, source: TableSource, tables: list[tuple[str, str, str]]) -> DataFrame:
     """Rows per readable table, repeats and rows with NULLs included."""
     parts = []
-    for table_id in dict.fromkeys(tables):
-        df = source.open(*table_id)
-        if df is None:
-            continue
+    for table_id, df in open_all(source, tables).items():
         parts.append(
-            df.select(F.lit(1).alias("_one")).agg(F.count(F.lit(1)).alias("total_rows"))
+            df.agg(F.count(F.lit(1)).alias("total_rows"))
             .select(*[F.lit(v).alias(n) for v, n in zip(table_id, TABLE_ID)], "total_rows")
         )
     if not parts:

@@ -15,6 +15,7 @@ run recomputes the edges from its own profile, so nothing is duplicated.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -59,17 +60,12 @@ def folder_estate(spark: SparkSession, folder: str, database: str) -> Estate:
     """An estate stored as Parquet files in one folder: the four metadata tables, plus one file
     per readable source table of ``database``, named by the table."""
     folder = folder.rstrip("/")
-
-    def read(name: str) -> DataFrame:
-        return spark.read.parquet(f"{folder}/{name}.parquet")
-
-    return Estate(
-        registry=read(REGISTRY_TABLE),
-        catalog=read(CATALOG_TABLE),
-        primary_keys=read(PRIMARY_KEYS_TABLE),
-        mappings=read(MAPPINGS_TABLE),
-        source=FolderSource(spark, folder, database),
-    )
+    names = [REGISTRY_TABLE, CATALOG_TABLE, PRIMARY_KEYS_TABLE, MAPPINGS_TABLE]
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        registry, catalog, primary_keys, mappings = pool.map(
+            lambda name: spark.read.parquet(f"{folder}/{name}.parquet"), names)
+    return Estate(registry=registry, catalog=catalog, primary_keys=primary_keys, mappings=mappings,
+                  source=FolderSource(spark, folder, database))
 
 
 def worklist_of(estate: Estate, config: DiscoveryConfig) -> DataFrame:

@@ -30,7 +30,7 @@ from keyscout.schemas import (
 )
 from keyscout.sources import fs
 from keyscout.sources.catalog import catalog_columns as catalog_columns_of
-from keyscout.sources.tables import preview_rows as preview, scan_table as scan
+from keyscout.sources.tables import open_all, preview_rows as preview, scan_table as scan
 from keyscout.sources.tsv import snapshot_tsv as snapshot
 from keyscout.streaming.key_profile import current_key_profile, file_stream, start_key_profile
 
@@ -133,8 +133,7 @@ def catalog_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def _readable_tables(e: Estate, database: str = FIELD_ESTATE_DATABASE) -> dict[tuple[str, str, str], DataFrame]:
     """Catalog tables of ``database`` that the source can open (metadata collected on the driver)."""
     ids = e.catalog.filter(F.col("database_name") == database).select(*TABLE_ID).distinct().collect()
-    opened = {tuple(r): e.source.open(*r) for r in sorted(tuple(r) for r in ids)}
-    return {k: v for k, v in opened.items() if v is not None}
+    return open_all(e.source, sorted(tuple(r) for r in ids))
 
 
 def catalog_columns(spark: SparkSession, data_dir: str) -> DataFrame:

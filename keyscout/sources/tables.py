@@ -15,12 +15,12 @@ JDBC databases are opened through :func:`keyscout.sources.jdbc.JdbcSource`.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from typing import Protocol
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from keyscout.sources import fs
 
 
 class TableSource(Protocol):
@@ -42,19 +42,11 @@ class FolderSource:
     def open(self, database: str, schema: str, table: str) -> DataFrame | None:
         if database != self.database or not table or "/" in table:
             return None
-        path = self.path_of(table)
-        if not fs.exists(self.spark, path):
-            return None
         try:
-            return self.spark.read.parquet(path)
+            return self.spark.read.parquet(self.path_of(table))
         except AnalysisException:
             return None
 
-    def tables(self, names: list[str]) -> dict[str, DataFrame]:
-        """The named tables that exist, opened."""
-        opened = {name: self.open(self.database, "", name) for name in names}
-        return {name: df for name, df in opened.items() if df is not None}
-
 
 class CatalogSource:
     """Tables registered in the Spark catalog."""
@@ -96,6 +88,22 @@ class ChainSource:
         return None
 
 
+def open_all(source: TableSource, table_ids: list[tuple[str, str, str]],
+             parallelism: int = 16) -> dict[tuple[str, str, str], DataFrame]:
+    """Open many tables at once; returns the ones that could be opened, in the given order.
+
+    Opening a table costs driver-side work (listing files, reading a Parquet footer or a JDBC
+    schema), so tables are opened from a small thread pool; Spark accepts concurrent submissions.
+    """
+    ids = list(dict.fromkeys(table_ids))
+    if len(ids) <= 1 or parallelism <= 1:
+        opened = [source.open(*t) for t in ids]
+    else:
+        with ThreadPoolExecutor(max_workers=min(parallelism, len(ids))) as pool:
+            opened = list(pool.map(lambda t: source.open(*t), ids))
+    return {t: df for t, df in zip(ids, opened) if df is not None}
+
+
 def scan_table(spark: SparkSession, source: str | DataFrame, columns: list[str] | None = None,
                fmt: str = "parquet") -> DataFrame:
     """Read the chosen columns of a stored table: a catalog name, a path or a DataFrame.
