@@ -24,13 +24,15 @@ def json_scalar(doc: Column | str, key: str, parsed: bool = False) -> Column:
     """Text of a top-level JSON scalar: strings as their text, numbers and booleans as JSON text.
 
     A missing key, JSON null, an object, an array, malformed JSON or a NULL document give NULL.
-    With ``parsed`` the argument is already a variant (see :func:`parse_json`).
+    ``doc`` is a column name; with ``parsed`` it already holds a variant (see :func:`parse_json`).
     """
-    variant = _as_col(doc) if parsed else parse_json(doc)
-    value = F.try_variant_get(variant, f"$.{key}", "variant")
-    kind = F.schema_of_variant(value)
-    is_container = kind.startswith("OBJECT") | kind.startswith("ARRAY")
-    return F.when(~is_container, F.try_variant_get(variant, f"$.{key}", "string"))
+    variant = sql_identifier(doc) if parsed else f"try_parse_json({sql_identifier(doc)})"
+    path = sql_string(f"$.{key}")
+    kind = f"schema_of_variant(try_variant_get({variant}, {path}, 'variant'))"
+    return F.expr(
+        f"CASE WHEN NOT (startswith({kind}, 'OBJECT') OR startswith({kind}, 'ARRAY')) "
+        f"THEN try_variant_get({variant}, {path}, 'string') END"
+    )
 
 
 def name_matches(col: Column | str, pattern: str) -> Column:

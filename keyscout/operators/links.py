@@ -8,19 +8,20 @@ PK) pair, so n same-named PKs give n*n rows, which is the intended result, not a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyscout.functions.text import sql_string
 from keyscout.schemas import EDGE_COLUMNS, PROFILE_COLUMNS
 
 
 def split_by_pk(profile: DataFrame, is_pk: int = 1) -> DataFrame:
     """The primary-key rows (``is_pk=1``) or the other rows (``is_pk=0``) of a profile."""
-    return profile.filter(F.col("is_pk") == is_pk)
+    return profile.filter(f"is_pk = {int(is_pk)}")
 
 
-def _match_name(col: Column, strip: str | None) -> Column:
-    return F.regexp_replace(col, strip, "") if strip else col
+def _match_name(col: str, strip: str | None) -> str:
+    return f"regexp_replace({col}, {sql_string(strip)}, '')" if strip else col
 
 
 def infer_links(profile: DataFrame, scope: str = "schema", match_key_strip: str | None = None) -> DataFrame:
@@ -34,13 +35,14 @@ def infer_links(profile: DataFrame, scope: str = "schema", match_key_strip: str
     if scope not in ("schema", "database"):
         raise ValueError(f"unknown link scope {scope!r}")
     left = profile.select(*PROFILE_COLUMNS)
-    right = split_by_pk(left).select(*[F.col(c).alias(c + "_pk") for c in PROFILE_COLUMNS])
-    cond = (left["database_name"] == right["database_name_pk"]) & (
-        _match_name(left["column_name"], match_key_strip) == _match_name(right["column_name_pk"], match_key_strip)
-    )
+    right = left.filter("is_pk = 1").selectExpr(*[f"{c} AS {c}_pk" for c in PROFILE_COLUMNS])
+    cond = [
+        "database_name = database_name_pk",
+        f"{_match_name('column_name', match_key_strip)} = {_match_name('column_name_pk', match_key_strip)}",
+    ]
     if scope == "schema":
-        cond = cond & (left["schema_name"] == right["schema_name_pk"])
-    return left.join(right, cond, "left").select(*EDGE_COLUMNS)
+        cond.append("schema_name = schema_name_pk")
+    return left.join(right, F.expr(" AND ".join(cond)), "left").select(*EDGE_COLUMNS)
 
 
 def infer_links_cross_schema(profile: DataFrame, match_key_strip: str | None = None) -> DataFrame:

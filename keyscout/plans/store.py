@@ -21,10 +21,11 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from keyscout.functions.text import sql_identifier as q, sql_string
 from keyscout.sources import fs
 
 _SUCCESS = "_SUCCESS"
@@ -54,11 +55,11 @@ class TableStore:
         """Path of the newest complete version, or None if the table is absent or dropped."""
         base = self.table_path(name)
         for version in reversed(self._versions(name)):
-            markers = fs.list_children(self.spark, f"{base}/{version}")
-            if _DROPPED in markers:
+            path = f"{base}/{version}"
+            if fs.exists(self.spark, f"{path}/{_DROPPED}"):
                 return None
-            if _SUCCESS in markers:
-                return f"{base}/{version}"
+            if fs.exists(self.spark, f"{path}/{_SUCCESS}"):
+                return path
         return None
 
     def exists(self, name: str) -> bool:
@@ -151,26 +152,22 @@ def upsert_changed(target: DataFrame, source: DataFrame, keys: list[str], compar
     :class:`DuplicateKeyError`.
     """
     columns = target.columns
-    t = target.select(*[F.col(c).alias(f"_t_{c}") for c in columns], F.lit(True).alias("_in_t"))
-    s = source.select(*[F.col(c).alias(f"_s_{c}") for c in columns], F.lit(True).alias("_in_s"))
+    t = target.selectExpr(*[f"{q(c)} AS {q('_t_' + c)}" for c in columns], "true AS _in_t")
+    s = source.selectExpr(*[f"{q(c)} AS {q('_s_' + c)}" for c in columns], "true AS _in_s")
     if check_duplicates:
-        per_key = Window.partitionBy(*[F.col(f"_s_{k}") for k in keys])
-        s = s.withColumn("_n_s", F.count(F.lit(1)).over(per_key))
-    cond = [t[f"_t_{k}"] == s[f"_s_{k}"] for k in keys]
+        s = s.selectExpr("*", f"count(1) OVER (PARTITION BY {', '.join(q('_s_' + k) for k in keys)}) AS _n_s")
+    cond = F.expr(" AND ".join(f"{q('_t_' + k)} = {q('_s_' + k)}" for k in keys))
     joined = t.join(s, cond, "full_outer")
-    same = F.lit(True)
-    for c in compare:
-        same = same & F.col(f"_t_{c}").eqNullSafe(F.col(f"_s_{c}"))
-    take_source = F.col("_in_t").isNull() | (F.col("_in_s").isNotNull() & ~same)
-    out = [F.when(take_source, F.col(f"_s_{c}")).otherwise(F.col(f"_t_{c}")).alias(c) for c in columns]
+    same = " AND ".join(f"{q('_t_' + c)} <=> {q('_s_' + c)}" for c in compare) or "true"
+    take_source = f"(_in_t IS NULL OR (_in_s IS NOT NULL AND NOT ({same})))"
+    out = [f"CASE WHEN {take_source} THEN {q('_s_' + c)} ELSE {q('_t_' + c)} END AS {q(c)}" for c in columns]
     if check_duplicates:
         first = columns.index(keys[0])
-        key_text = F.to_json(F.struct(*[F.col(f"_s_{k}").alias(k) for k in keys]))
-        out[first] = (
-            F.when(F.col("_n_s") > 1, F.raise_error(F.concat(F.lit(DUPLICATE_KEY_MESSAGE), key_text)))
-            .otherwise(out[first]).alias(columns[first])
-        )
-    return joined.select(*out)
+        key_text = "to_json(named_struct(" + ", ".join(f"{sql_string(k)}, {q('_s_' + k)}" for k in keys) + "))"
+        out[first] = (f"CASE WHEN _n_s > 1 THEN raise_error(concat({sql_string(DUPLICATE_KEY_MESSAGE)}, {key_text})) "
+                      f"WHEN {take_source} THEN {q('_s_' + columns[first])} ELSE {q('_t_' + columns[first])} END "
+                      f"AS {q(columns[first])}")
+    return joined.selectExpr(*out)
 
 
 def merge_into(store: TableStore, name: str, source: DataFrame, keys: list[str], compare: list[str],

@@ -28,7 +28,8 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     p = _path(spark, path)
     if not fs.exists(p):
         return []
-    return sorted(str(status.getPath().getName()) for status in fs.listStatus(p))
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(fs.listStatus(p))
+    return sorted(str(path).rstrip("/").rsplit("/", 1)[-1] for path in paths)
 
 
 def touch(spark: SparkSession, path: str) -> None:
