@@ -79,7 +79,11 @@ def _table_counts(df: DataFrame, table_id: tuple[str, str, str], columns: list[s
         ref = sql_identifier(column)
         if approx_rsd is None:
             return f"count(DISTINCT {ref})"
-        return f"hll_sketch_estimate(hll_sketch_agg({_sketchable(ref, fields[column])}, {_lg_config_k(approx_rsd)}))"
+        # The union of the sketch with itself is estimated from its buckets alone, which do not
+        # depend on the order in which values arrived; a plain sketch would use an order-dependent
+        # estimator when it was built in a single task.
+        sketch = f"hll_sketch_agg({_sketchable(ref, fields[column])}, {_lg_config_k(approx_rsd)})"
+        return f"hll_sketch_estimate(hll_union({sketch}, {sketch}))"
 
     out = []
     for gi, group in enumerate(_chunks(readable, max(1, max_columns))):
@@ -227,7 +231,8 @@ def approx_profile(key_columns: DataFrame, source: TableSource, rsd: float = 0.0
     sketches are merged, so the cost is one pass over the key columns whatever their cardinality,
     and hot values cost nothing extra. The default ``rsd`` of 1% gives k=14, so estimates stay well
     within a few percent of the exact count; small cardinalities are counted exactly, and an
-    all-NULL column gives exactly 0. Sketch merges are commutative, so row order does not matter.
+    all-NULL column gives exactly 0. Estimates are read from the sketch's buckets, which are the same
+    whatever the row order or partitioning.
     """
     spark = key_columns.sparkSession
     rows = collect_key_columns(key_columns)

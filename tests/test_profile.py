@@ -75,3 +75,16 @@ def test_approx_profile_within_tolerance(spark):
            profile.approx_profile(keys, FrameSource({("db", "s", "t"): df})).collect()}
     assert abs(got["AId"] - 7919) / 7919 < 0.05
     assert got["BId"] == 0.0
+
+
+def test_approx_profile_does_not_depend_on_row_order(spark):
+    base = spark.range(0, 30000).select((F.col("id") * 7919 % 100003).alias("AId"))
+    keys = _keys(spark, [("db", "s", "t", "AId", 0)])
+
+    def estimate(df):
+        return profile.approx_profile(keys, FrameSource({("db", "s", "t"): df})).collect()[0]["distinct_estimate"]
+
+    first = estimate(base)
+    assert estimate(base.orderBy(F.rand(1)).repartition(11)) == first
+    assert estimate(base.coalesce(1).orderBy(F.desc("AId"))) == first
+    assert abs(first - 30000) / 30000 < 0.05
