@@ -91,3 +91,35 @@ def findings_report(findings: DataFrame, order_by: list[str] = MAPPING_ID) -> Da
 def unmatched_key_columns(edges: DataFrame) -> DataFrame:
     """Profiled key columns that name no primary key in their scope, with their counts."""
     return edges.filter(F.col("column_name_pk").isNull()).select(*PROFILE_COLUMNS[:7])
+
+
+_CLASS_RANK = "CASE lookup_class WHEN 'STRONG' THEN 3 WHEN 'CANDIDATE' THEN 2 WHEN 'OTHER' THEN 1 END"
+
+
+def lookup_summary_by_table(edges: DataFrame) -> DataFrame:
+    """One line per profiled table: its size, key and declared-key column counts, how many columns
+    of other tables link to its keys, and the best class and flag of its keys (NULL class when the
+    table declares no profiled key). Two grouped aggregates joined on the table id."""
+    own = edges.groupBy("database_name", "schema_name", "table_name").agg(
+        F.expr("max(total_rows) AS total_rows"),
+        F.expr("CAST(count(DISTINCT column_name) AS BIGINT) AS key_columns"),
+        F.expr("CAST(count(DISTINCT CASE WHEN is_pk = 1 THEN column_name END) AS BIGINT) AS pk_columns"),
+    )
+    as_key = (
+        edges.filter("column_name_pk IS NOT NULL")
+        .groupBy("database_name_pk", "schema_name_pk", "table_name_pk")
+        .agg(
+            F.expr("max(" + _CLASS_RANK + ") AS _rank"),
+            F.expr("bool_or(is_lookup_flag) AS is_lookup"),
+            F.expr("CAST(count(DISTINCT CASE WHEN NOT (database_name = database_name_pk AND schema_name = "
+                   "schema_name_pk AND table_name = table_name_pk) THEN struct(database_name, schema_name, "
+                   "table_name, column_name) END) AS BIGINT) AS referencing_columns"),
+        )
+    )
+    cond = F.expr("database_name = database_name_pk AND schema_name = schema_name_pk AND table_name = table_name_pk")
+    return own.join(as_key, cond, "left").selectExpr(
+        "database_name", "schema_name", "table_name", "total_rows", "key_columns", "pk_columns",
+        "coalesce(referencing_columns, CAST(0 AS BIGINT)) AS referencing_columns",
+        "CASE _rank WHEN 3 THEN 'STRONG' WHEN 2 THEN 'CANDIDATE' WHEN 1 THEN 'OTHER' END AS lookup_class",
+        "coalesce(is_lookup, false) AS is_lookup",
+    )

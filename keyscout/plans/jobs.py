@@ -303,6 +303,11 @@ def unmatched_key_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.unmatched_key_columns(discover_lookups(spark, data_dir))
 
 
+def lookup_summary_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One review line per profiled table: size, key counts, inbound links and best lookup class."""
+    return audit.lookup_summary_by_table(discover_lookups(spark, data_dir))
+
+
 # ---------------------------------------------------------------- audits and messages
 
 def raise_alert(findings: DataFrame, logger: logging.Logger = log) -> str | None:

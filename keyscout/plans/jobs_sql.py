@@ -276,6 +276,30 @@ SELECT_CANDIDATES_SQL = _pipeline() + """SELECT database_name_pk, schema_name_pk
 FROM classified WHERE lookup_class = 'CANDIDATE' AND is_pk_pk = 1"""
 
 
+LOOKUP_SUMMARY_BY_TABLE_SQL = _pipeline() + """, own AS (
+  SELECT database_name, schema_name, table_name, max(total_rows) AS total_rows,
+         CAST(count(DISTINCT column_name) AS BIGINT) AS key_columns,
+         CAST(count(DISTINCT CASE WHEN is_pk = 1 THEN column_name END) AS BIGINT) AS pk_columns
+  FROM classified GROUP BY database_name, schema_name, table_name
+), as_key AS (
+  SELECT database_name_pk, schema_name_pk, table_name_pk,
+         max(CASE lookup_class WHEN 'STRONG' THEN 3 WHEN 'CANDIDATE' THEN 2 WHEN 'OTHER' THEN 1 END) AS r,
+         bool_or(is_lookup_flag) AS is_lookup,
+         CAST(count(DISTINCT CASE WHEN NOT (database_name = database_name_pk AND schema_name = schema_name_pk
+                                       AND table_name = table_name_pk)
+                             THEN (database_name, schema_name, table_name, column_name) END) AS BIGINT)
+           AS referencing_columns
+  FROM classified WHERE column_name_pk IS NOT NULL
+  GROUP BY database_name_pk, schema_name_pk, table_name_pk
+)
+SELECT o.database_name, o.schema_name, o.table_name, o.total_rows, o.key_columns, o.pk_columns,
+       coalesce(k.referencing_columns, CAST(0 AS BIGINT)) AS referencing_columns,
+       CASE k.r WHEN 3 THEN 'STRONG' WHEN 2 THEN 'CANDIDATE' WHEN 1 THEN 'OTHER' END AS lookup_class,
+       coalesce(k.is_lookup, false) AS is_lookup
+FROM own o LEFT JOIN as_key k
+  ON o.database_name = k.database_name_pk AND o.schema_name = k.schema_name_pk AND o.table_name = k.table_name_pk"""
+
+
 def _audit(same_schema: bool) -> str:
     return _pipeline(same_schema) + """SELECT c.database_name_pk AS database_name, c.schema_name_pk AS schema_name,
        c.table_name_pk AS table_name, c.column_name_pk AS column_name, m.data_to_add_into_pipeline

@@ -28,6 +28,7 @@ CASES = {
     "attach_counts": (jobs.attach_counts, sql.ATTACH_COUNTS_SQL),
     "lookup_scores": (jobs.lookup_scores, sql.LOOKUP_SCORES_SQL),
     "unmatched_key_columns": (jobs.unmatched_key_columns, sql.UNMATCHED_KEY_COLUMNS_SQL),
+    "lookup_summary_by_table": (jobs.lookup_summary_by_table, sql.LOOKUP_SUMMARY_BY_TABLE_SQL),
     "audit_missing_mappings": (jobs.audit_missing_mappings, sql.AUDIT_MISSING_MAPPINGS_SQL),
     "audit_mappings_strict": (jobs.audit_mappings_strict, sql.AUDIT_MAPPINGS_STRICT_SQL),
     "alert_summary": (jobs.alert_summary, sql.ALERT_SUMMARY_SQL),
