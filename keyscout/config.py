@@ -60,8 +60,9 @@ class DiscoveryConfig:
     table_name_pattern: str = _suffix_pattern(LOOKUP_TABLE_SUFFIXES)
     column_name_pattern: str = _suffix_pattern(LOOKUP_COLUMN_SUFFIXES)
     scoring: Scoring = field(default_factory=Scoring)
-    # Largest number of key columns counted in one scan; wider tables are split into groups.
-    max_columns_per_scan: int = 64
+    # Largest number of key columns counted in one scan. Catalyst's distinct-count rewrite emits
+    # rows as wide as the group, so wide tables are split into groups to bound shuffle row width.
+    max_columns_per_scan: int = 16
 
     def with_(self, **changes) -> "DiscoveryConfig":
         return replace(self, **changes)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyscout.sources import fs
+
 
 def number_rows(df: DataFrame, order: list, name: str = "row_no", start: int = 1) -> DataFrame:
     """Adds a consecutive number in the given order.
@@ -14,6 +16,7 @@ def number_rows(df: DataFrame, order: list, name: str = "row_no", start: int = 1
     over per-partition counts, one small row per partition) plus its position inside the
     partition. No partition ever holds more than its share of the rows.
     """
+    fs.work_root(df.sparkSession)  # makes sure a shared checkpoint folder is set
     sorted_df = df.orderBy(*order).checkpoint()
     tagged = sorted_df.withColumns({"_pid": F.spark_partition_id(), "_mono": F.monotonically_increasing_id()})
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

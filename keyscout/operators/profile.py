@@ -115,7 +115,7 @@ def _lg_config_k(rsd: float) -> int:
 
 
 def profile_counts(spark: SparkSession, source: TableSource, columns: list[tuple[str, str, str, str]],
-                   max_columns_per_scan: int = 64, approx_rsd: float | None = None) -> DataFrame:
+                   max_columns_per_scan: int = 16, approx_rsd: float | None = None) -> DataFrame:
     """Row count and distinct count of each listed key column of each readable table.
 
     ``columns`` holds ``(database, schema, table, column)`` ids. Unreadable tables give no rows
@@ -147,7 +147,7 @@ def table_row_counts(spark: SparkSession, source: TableSource, tables: list[tupl
 
 
 def column_distinct_counts(spark: SparkSession, source: TableSource, columns: list[tuple[str, str, str, str]],
-                           max_columns_per_scan: int = 64) -> DataFrame:
+                           max_columns_per_scan: int = 16) -> DataFrame:
     """Exact distinct non-NULL values per key column, one aggregate per table."""
     return profile_counts(spark, source, columns, max_columns_per_scan).select(*COLUMN_ID, "distinct_values")
 
@@ -207,7 +207,7 @@ def collect_key_columns(key_columns: DataFrame) -> list[tuple]:
 
 
 def profile_keys(key_columns: DataFrame, source: TableSource, load_ts: datetime,
-                 max_columns_per_scan: int = 64) -> DataFrame:
+                 max_columns_per_scan: int = 16) -> DataFrame:
     """The 8-column profile of every key column: counts from one aggregate per readable table,
     NULL counts for tables that cannot be read, and one load time on every row."""
     spark = key_columns.sparkSession

@@ -51,13 +51,19 @@ def delete_own(spark: SparkSession, path: str) -> None:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for intermediate and published tables of this session.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only when the session has none (a local test
-    session) does this create a fresh temporary folder and register it as the checkpoint folder.
+    It is the cluster's ``spark.checkpoint.dir``. Only a local-mode session without one (a test
+    or a laptop run) gets a fresh temporary folder; on a cluster a machine-local folder would not
+    survive the loss of an executor, so the setting is required there.
     """
     current = spark.sparkContext.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
+        if current:
+            spark.sparkContext.setCheckpointDir(current)
+            current = spark.sparkContext.getCheckpointDir() or current
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder (HDFS or an object store)")
         current = tempfile.mkdtemp(prefix="keyscout-")
         spark.sparkContext.setCheckpointDir(current)
     return str(current).rstrip("/")
