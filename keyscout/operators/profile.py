@@ -14,7 +14,7 @@ This is the only step that touches business rows, so it is built for volume:
   bounds the ``Expand`` fan-out per input row.
 * **Failure isolation.** A table the source cannot open gets NULL counts and the run goes on.
 
-The driver only handles the list of key-column names (metadata, one row per key column), which
+The Spark driver only handles the list of key-column names (metadata, one row per key column), which
 it needs in order to build one aggregate per table; business rows never reach Python.
 """
 
@@ -31,6 +31,7 @@ from pyspark.sql.types import BinaryType, ByteType, IntegerType, LongType, Short
 
 from keyscout.functions.text import sql_identifier, sql_string
 from keyscout.schemas import COLUMN_ID, KEY_CATALOG, PROFILE, PROFILE_COLUMNS, TABLE_ID
+from keyscout.sources import fs
 from keyscout.sources.tables import TableSource, open_all
 
 COUNTS_DDL = (
@@ -114,13 +115,31 @@ def _lg_config_k(rsd: float) -> int:
     return k
 
 
+def union_in_chunks(parts: list[DataFrame], chunk: int) -> DataFrame:
+    """Union of many small-result plans with a bounded plan size.
+
+    Up to ``chunk`` parts form one plan. Beyond that, every chunk is computed as one job and saved
+    with ``checkpoint()`` (to the session's shared checkpoint folder, which survives lost
+    executors), and the saved chunks are unioned; so listing thousands of tables never builds one
+    giant plan on the Spark driver.
+    """
+    if len(parts) <= chunk:
+        return reduce(lambda a, b: a.unionByName(b), parts)
+    fs.work_root(parts[0].sparkSession)
+    saved = [reduce(lambda a, b: a.unionByName(b), parts[i:i + chunk]).checkpoint()
+             for i in range(0, len(parts), chunk)]
+    return reduce(lambda a, b: a.unionByName(b), saved)
+
+
 def profile_counts(spark: SparkSession, source: TableSource, columns: list[tuple[str, str, str, str]],
-                   max_columns_per_scan: int = 16, approx_rsd: float | None = None) -> DataFrame:
+                   max_columns_per_scan: int = 16, approx_rsd: float | None = None,
+                   tables_per_job: int = 128) -> DataFrame:
     """Row count and distinct count of each listed key column of each readable table.
 
     ``columns`` holds ``(database, schema, table, column)`` ids. Unreadable tables give no rows
     (callers left-join, which turns them into NULL counts). With ``approx_rsd`` the distinct count
-    is instead the estimate of a HyperLogLog sketch sized for that relative standard error.
+    is instead the estimate of a HyperLogLog sketch sized for that relative standard error. At most
+    ``tables_per_job`` aggregates share one plan (see :func:`union_in_chunks`).
     """
     parts: list[DataFrame] = []
     tables = _group_by_table(columns)
@@ -130,7 +149,7 @@ def profile_counts(spark: SparkSession, source: TableSource, columns: list[tuple
             parts += _table_counts(opened[table_id], table_id, names, max_columns_per_scan, approx_rsd)
     if not parts:
         return spark.createDataFrame([], APPROX_DDL if approx_rsd is not None else COUNTS_DDL)
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    return union_in_chunks(parts, max(1, tables_per_job))
 
 
 def table_row_counts(spark: SparkSession, source: TableSource, tables: list[tuple[str, str, str]]) -> DataFrame:
@@ -202,7 +221,7 @@ def run_instant() -> datetime:
 
 
 def collect_key_columns(key_columns: DataFrame) -> list[tuple]:
-    """The key catalog on the driver: metadata only, one small row per key column."""
+    """The key catalog on the Spark driver: metadata only, one small row per key column."""
     return [tuple(r) for r in key_columns.select(*COLUMN_ID, "is_pk").collect()]
 
 

@@ -131,7 +131,7 @@ def catalog_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _readable_tables(e: Estate, database: str = FIELD_ESTATE_DATABASE) -> dict[tuple[str, str, str], DataFrame]:
-    """Catalog tables of ``database`` that the source can open (metadata collected on the driver)."""
+    """Catalog tables of ``database`` that the source can open (metadata collected on the Spark driver)."""
     ids = e.catalog.filter(F.col("database_name") == database).select(*TABLE_ID).distinct().collect()
     return open_all(e.source, sorted(tuple(r) for r in ids))
 

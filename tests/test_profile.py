@@ -88,3 +88,21 @@ def test_approx_profile_does_not_depend_on_row_order(spark):
     assert estimate(base.orderBy(F.rand(1)).repartition(11)) == first
     assert estimate(base.coalesce(1).orderBy(F.desc("AId"))) == first
     assert abs(first - 30000) / 30000 < 0.05
+
+
+def test_chunked_unions_give_the_same_counts(spark):
+    frames = {("db", "s", f"t{i}"): spark.range(0, 10 + i).selectExpr(f"id % {i + 2} AS AId") for i in range(5)}
+    cols = [("db", "s", f"t{i}", "AId") for i in range(5)]
+    one = profile.profile_counts(spark, FrameSource(frames), cols, tables_per_job=128)
+    chunked = profile.profile_counts(spark, FrameSource(frames), cols, tables_per_job=2)
+    expected = sorted(("db", "s", f"t{i}", "AId", 10 + i, i + 2) for i in range(5))
+    assert sorted(map(tuple, one.collect())) == expected == sorted(map(tuple, chunked.collect()))
+
+
+def test_catalog_source_opens_registered_tables(spark):
+    from keyscout.sources.tables import CatalogSource
+
+    spark.range(3).selectExpr("id AS XId").createOrReplaceGlobalTempView("keyscout_x")
+    source = CatalogSource(spark)
+    assert source.open("db", "global_temp", "keyscout_x").count() == 3
+    assert source.open("db", "global_temp", "missing_table") is None
