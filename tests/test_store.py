@@ -66,9 +66,12 @@ def test_ensure_columns_idempotent(spark, scratch):
 
 
 def test_tsv_round_trip(spark, scratch):
-    rows = [("d", "s", "t\tab", 'quo"te', 1, None, 3, OLD), ("d", "s,x", "", "c", None, 2, None, None)]
+    rows = [("d", "s", "t\tab", 'quo"te', 1, None, 3, OLD), ("d", "s,x", "", "c", None, 2, None, None),
+            ("back\\slash", "line\nbreak", " pad ", '"', 0, 0, 0, NEW)]
     df = spark.createDataFrame(rows, PROFILE)
     back = snapshot_tsv(df, scratch + "/p.tsv")
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
     text = "".join(open(p).read() for p in sorted(__import__("glob").glob(scratch.replace("file:", "") + "/p.tsv/part-*")))
-    assert "2025-07-01 00:00:00.000000 UTC" in text and '"t\tab"' in text
+    assert "2025-07-01 00:00:00.000000 UTC" in text and '"t\tab"' in text and '"s,x"' in text
+    assert text.splitlines()[0] == "\t".join(PROFILE.fieldNames())
+    assert text.count("database_name\t") == 1
