@@ -44,8 +44,10 @@ def flag_primary_keys(columns: DataFrame, primary_keys: DataFrame) -> DataFrame:
 
 def key_catalog(catalog: DataFrame, worklist: DataFrame, primary_keys: DataFrame,
                 key_pattern: str = r"(?i)id\z") -> DataFrame:
-    """Every key column of the listed tables with its PK flag, in the catalog's spelling."""
-    listed = restrict_to_worklist(catalog, worklist).select(*COLUMN_ID)
+    """Every key column of the listed tables with its PK flag, in the catalog's spelling.
+
+    Repeated catalog rows collapse, so each column id appears once (the profile's merge key)."""
+    listed = restrict_to_worklist(catalog, worklist).select(*COLUMN_ID).dropDuplicates(COLUMN_ID)
     return flag_primary_keys(select_key_columns(listed, key_pattern), primary_keys)
 
 

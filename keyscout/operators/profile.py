@@ -258,3 +258,27 @@ def approx_profile(key_columns: DataFrame, source: TableSource, rsd: float = 0.0
     keys = spark.createDataFrame(rows, KEY_CATALOG)
     counts = profile_counts(spark, source, [r[:4] for r in rows], max_columns_per_scan, approx_rsd=rsd)
     return keys.join(counts, COLUMN_ID, "left").select(*COLUMN_ID, "is_pk", "total_rows", "distinct_estimate")
+
+
+CHANGE_COLUMNS = ["is_pk", "total_rows", "distinct_values", "load_ts"]
+
+
+def profile_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Key columns whose profile differs between two profiles, for reviewing what a merge rewrote.
+
+    One row per column id that is new (``inserted``), gone (``removed``) or has a different flag
+    or count, NULL equal to NULL (``changed``), with the old and new values side by side; columns
+    whose flag and counts are unchanged are left out. One full outer join on the column id.
+    """
+    b = before.selectExpr(*[f"{c} AS _b_{c}" for c in PROFILE_COLUMNS])
+    a = after.selectExpr(*[f"{c} AS _a_{c}" for c in PROFILE_COLUMNS])
+    joined = b.join(a, F.expr(" AND ".join(f"_b_{c} = _a_{c}" for c in COLUMN_ID)), "full_outer")
+    same = " AND ".join(f"_b_{c} <=> _a_{c}" for c in ("is_pk", "total_rows", "distinct_values"))
+    change = (f"CASE WHEN _b_column_name IS NULL THEN 'inserted' WHEN _a_column_name IS NULL THEN 'removed' "
+              f"WHEN NOT ({same}) THEN 'changed' END")
+    return joined.selectExpr(
+        *[f"coalesce(_a_{c}, _b_{c}) AS {c}" for c in COLUMN_ID],
+        f"{change} AS change",
+        *[f"_b_{c} AS old_{c}" for c in CHANGE_COLUMNS],
+        *[f"_a_{c} AS new_{c}" for c in CHANGE_COLUMNS],
+    ).filter("change IS NOT NULL")

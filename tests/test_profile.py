@@ -106,3 +106,16 @@ def test_catalog_source_opens_registered_tables(spark):
     source = CatalogSource(spark)
     assert source.open("db", "global_temp", "keyscout_x").count() == 3
     assert source.open("db", "global_temp", "missing_table") is None
+
+
+def test_profile_changes(spark):
+    from keyscout.schemas import PROFILE
+
+    t1 = datetime(2025, 7, 1, tzinfo=timezone.utc)
+    before = spark.createDataFrame([("d", "s", "t", "AId", 1, 5, 5, t1), ("d", "s", "t", "BId", 0, 5, None, t1),
+                                    ("d", "s", "t", "GoneId", 0, 5, 1, t1)], PROFILE)
+    after = spark.createDataFrame([("d", "s", "t", "AId", 1, 5, 5, T0), ("d", "s", "t", "BId", 0, 5, 2, T0),
+                                   ("d", "s", "t", "NewId", 0, 6, 6, T0)], PROFILE)
+    got = {r["column_name"]: (r["change"], r["old_distinct_values"], r["new_distinct_values"])
+           for r in profile.profile_changes(before, after).collect()}
+    assert got == {"BId": ("changed", None, 2), "GoneId": ("removed", 1, None), "NewId": ("inserted", None, 6)}
