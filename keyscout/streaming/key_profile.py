@@ -6,10 +6,12 @@ distinct value, which is exactly what an exact distinct count needs, and it is c
 the stream, so a restart resumes from the last committed batch without counting a row twice or
 missing one. There is no watermark: late rows count like any other and nothing is dropped.
 
-Each micro-batch writes its updated pair counts to ``<updates>/batch_id=<n>`` with an overwrite,
-so a batch that is retried after a failure replaces its own output (idempotent, exactly-once).
-The current profile is read from those updates: the newest count of every pair, then per column
-the sum of counts (all rows read) and the number of non-NULL values (distinct values).
+Each micro-batch writes its updated pair counts to a new folder
+``<updates>/batch_id=<n>/attempt=<id>``; nothing is ever overwritten or deleted. A batch that is
+retried after a failure writes the same counts again, and the reader keeps, per pair, the count of
+the newest batch, so a repeated attempt never counts twice (exactly-once results). The current
+profile is then, per column, the sum of counts (all rows read) and the number of non-NULL values
+(distinct values).
 
 Values are compared as text, which is exact for integers, strings, booleans and time stamps.
 For very large state, set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.
@@ -17,6 +19,8 @@ For very large state, set ``spark.sql.streaming.stateStore.providerClass`` to th
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -41,7 +45,8 @@ def start_key_profile(stream: DataFrame, key_columns: list[str], updates_path: s
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{updates_path}/batch_id={batch_id}")
+        attempt = uuid.uuid4().hex[:12]
+        batch.write.mode("errorifexists").parquet(f"{updates_path}/batch_id={batch_id}/attempt={attempt}")
 
     writer = (
         counts.writeStream.outputMode("update")
@@ -58,6 +63,7 @@ def start_key_profile(stream: DataFrame, key_columns: list[str], updates_path: s
 def current_key_profile(spark: SparkSession, updates_path: str) -> DataFrame:
     """The profile as of the last committed batch: per column, rows read and distinct values."""
     updates = spark.read.parquet(updates_path)
+    # Attempts of one batch hold identical counts, so the newest batch's count is well defined.
     latest = updates.groupBy("column_name", "value").agg(F.max_by("n", "batch_id").alias("n"))
     return latest.groupBy("column_name").agg(
         F.sum("n").cast("bigint").alias("total_rows"),

@@ -8,7 +8,7 @@ MAPPING_DDL = ("database_pk string, schema_pk string, table_pk string, pk_name_i
 
 
 def _edges(spark):
-    """Two candidate edges of key db.s.T.TId, one strong edge of another key, one unmatched row."""
+    """Edges made up for the test: two candidate edges of key db.s.T.TId, one strong edge of another key, one unmatched row."""
     def edge(table, column, pk_table, cls):
         pk = (("db", "s", pk_table, "TId" if pk_table == "T" else "UId", 1, 5, 5, None) if pk_table
               else (None,) * 8)

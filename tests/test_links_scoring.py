@@ -8,7 +8,7 @@ from keyscout.schemas import PROFILE
 
 T0 = datetime(2026, 7, 2, tzinfo=timezone.utc)
 
-# A small profile whose counts give known scores.
+# A small profile whose counts give known scores; table names and counts are made up for the test.
 GOLDEN = [
     ("PlanType", "PlanTypeId", 1, 2, 2),
     ("Country", "CountryId", 1, 249, 249),
