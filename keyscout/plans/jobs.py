@@ -30,7 +30,7 @@ from keyscout.schemas import (
 )
 from keyscout.sources import fs
 from keyscout.sources.catalog import catalog_columns as catalog_columns_of
-from keyscout.sources.tables import open_all, preview_rows as preview, scan_table as scan
+from keyscout.sources.tables import FrameSource, open_all, preview_rows as preview, scan_table as scan
 from keyscout.sources.tsv import snapshot_tsv as snapshot
 from keyscout.streaming.key_profile import current_key_profile, file_stream, start_key_profile
 
@@ -155,22 +155,19 @@ def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- counts and profiles
 
-def _all_key_columns(e: Estate) -> list[tuple[str, str, str, str]]:
+def _all_counts(spark: SparkSession, e: Estate) -> DataFrame:
+    """Counts of every key column of the readable source tables (each table opened once)."""
     tables = _readable_tables(e)
     keys = catalog.select_key_columns(e.catalog.filter(F.col("database_name") == FIELD_ESTATE_DATABASE),
                                       CONFIG.key_pattern)
-    rows = keys.select(*COLUMN_ID).collect()
-    return sorted(tuple(r) for r in rows if tuple(r[:3]) in tables)
-
-
-def _all_counts(spark: SparkSession, e: Estate) -> DataFrame:
-    return profile.profile_counts(spark, e.source, _all_key_columns(e), CONFIG.max_columns_per_scan)
+    columns = sorted(tuple(r) for r in keys.select(*COLUMN_ID).collect() if tuple(r[:3]) in tables)
+    return profile.profile_counts(spark, FrameSource(tables), columns, CONFIG.max_columns_per_scan)
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of every readable source table."""
-    e = estate(spark, data_dir)
-    return profile.table_row_counts(spark, e.source, list(_readable_tables(e)))
+    tables = _readable_tables(estate(spark, data_dir))
+    return profile.table_row_counts(spark, FrameSource(tables), list(tables))
 
 
 def column_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,6 +178,7 @@ def column_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key catalog with table row counts and column distinct counts attached."""
     e = estate(spark, data_dir)
+    fs.work_root(spark)
     counts = _all_counts(spark, e).checkpoint()
     return profile.attach_counts(
         discovery.key_catalog_of(e, CONFIG),
@@ -208,7 +206,7 @@ def split_by_pk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Key profile with HyperLogLog++ distinct estimates (1% relative standard deviation)."""
+    """Key profile with HyperLogLog sketch estimates of the distinct counts (1% relative error)."""
     e = estate(spark, data_dir)
     return profile.approx_profile(discovery.key_catalog_of(e, CONFIG), e.source, rsd=0.01)
 
