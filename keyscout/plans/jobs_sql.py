@@ -38,17 +38,23 @@ CLEAN_CTE = f"""clean AS (
   WHERE database_name IS NOT NULL AND schema_name IS NOT NULL AND table_name IS NOT NULL
 )"""
 
-WORKLIST_CTE = f"""{REFS_CTE},
+def worklist_cte(enabled_only: bool = False) -> str:
+    enabled = " AND enabled IS TRUE" if enabled_only else ""
+    return f"""{REFS_CTE},
 {CLEAN_CTE},
 wl AS (
   SELECT DISTINCT database_name, schema_name, table_name FROM clean
-  WHERE source_type = 'sqlserver' AND table_type = 'extraction'
+  WHERE source_type = 'sqlserver' AND table_type = 'extraction'{enabled}
     AND database_name IN ('fieldops', 'fieldops_archive')
 )"""
 
+
+WORKLIST_CTE = worklist_cte()
+
 KEY_SUFFIX = "regexp_matches(column_name, '[iI][dD]$')"
 
-KEY_CATALOG_CTE = f"""{WORKLIST_CTE},
+def key_catalog_cte(enabled_only: bool = False) -> str:
+    return f"""{worklist_cte(enabled_only)},
 listed AS (
   SELECT c.* FROM column_catalog c
   WHERE EXISTS (SELECT 1 FROM wl w
@@ -65,6 +71,9 @@ kc AS (
   FROM listed l WHERE {KEY_SUFFIX.replace('column_name', 'l.column_name')}
 )"""
 
+
+KEY_CATALOG_CTE = key_catalog_cte()
+
 # Key columns of the estate's readable source tables, as named in their files.
 SOURCE_KEY_COLUMNS = {
     "work_order": ["WorkOrderId", "SiteId", "AssetId", "TechnicianId", "OrderStatusTypeId",
@@ -88,7 +97,8 @@ def counts_cte(tables: dict[str, list[str]], name: str = "cnt") -> str:
     return f"{name} AS (\n  " + "\n  UNION ALL ".join(parts) + "\n)"
 
 
-PROFILE_CTE = f"""{KEY_CATALOG_CTE},
+def profile_cte(enabled_only: bool = False) -> str:
+    return f"""{key_catalog_cte(enabled_only)},
 {counts_cte(SOURCE_KEY_COLUMNS)},
 prof AS (
   SELECT kc.database_name, kc.schema_name, kc.table_name, kc.column_name, kc.is_pk,
@@ -98,6 +108,9 @@ prof AS (
 )"""
 
 
+PROFILE_CTE = profile_cte()
+
+
 def edges_cte(same_schema: bool = True, name_expr: str = "{t}.column_name") -> str:
     schema = " AND p.schema_name = q.schema_name" if same_schema else ""
     left, right = name_expr.format(t="p"), name_expr.format(t="q")
@@ -162,8 +175,9 @@ classified AS (
 )"""
 
 
-def _pipeline(same_schema: bool = True) -> str:
-    return f"WITH {PROFILE_CTE},\n{edges_cte(same_schema)},\n{STATS_CTE},\n{scores_cte()},\n{CLASSIFIED_CTE}\n"
+def _pipeline(same_schema: bool = True, enabled_only: bool = False) -> str:
+    return (f"WITH {profile_cte(enabled_only)},\n{edges_cte(same_schema)},\n{STATS_CTE},\n{scores_cte()},\n"
+            f"{CLASSIFIED_CTE}\n")
 
 
 # ---------------------------------------------------------------- statements
@@ -351,3 +365,24 @@ PROFILE_EVENT_STREAM_SQL = " UNION ALL ".join(
     f"CAST(count(DISTINCT CAST(\"{c}\" AS VARCHAR)) AS BIGINT) AS distinct_values FROM order_event"
     for c in SOURCE_KEY_COLUMNS["order_event"]
 )
+
+
+# ---------------------------------------------------------------- without the run's load times
+# These jobs stamp rows with the instant their run starts, so they are compared on every other column.
+
+_EDGE_COLUMNS = ("database_name, schema_name, table_name, column_name, is_pk, total_rows, distinct_values, "
+                 "database_name_pk, schema_name_pk, table_name_pk, column_name_pk, is_pk_pk, total_rows_pk, "
+                 "distinct_values_pk")
+_METRICS = "pk_num_fk_columns, pk_size_class, pk_name_score, pk_avg_fk_ratio, pk_lookup_score"
+
+PROFILE_KEYS_WITHOUT_LOAD_TIMES_SQL = ATTACH_COUNTS_SQL
+INFER_LINKS_WITHOUT_LOAD_TIMES_SQL = f"WITH {PROFILE_CTE},\n{edges_cte(True)}\nSELECT {_EDGE_COLUMNS} FROM edges"
+INFER_LINKS_CROSS_SCHEMA_WITHOUT_LOAD_TIMES_SQL = (
+    f"WITH {PROFILE_CTE},\n{edges_cte(False)}\nSELECT {_EDGE_COLUMNS} FROM edges")
+SCORE_EDGES_WITHOUT_LOAD_TIMES_SQL = _pipeline() + f"SELECT {_EDGE_COLUMNS}, {_METRICS} FROM scored"
+DISCOVER_LOOKUPS_WITHOUT_LOAD_TIMES_SQL = (
+    _pipeline() + f"SELECT {_EDGE_COLUMNS}, {_METRICS}, is_lookup_flag, lookup_class FROM classified")
+DISCOVER_LOOKUPS_CROSS_SCHEMA_WITHOUT_LOAD_TIMES_SQL = (
+    _pipeline(False) + f"SELECT {_EDGE_COLUMNS}, {_METRICS}, is_lookup_flag, lookup_class FROM classified")
+DISCOVER_LOOKUPS_ENABLED_ONLY_WITHOUT_LOAD_TIMES_SQL = (
+    _pipeline(True, True) + f"SELECT {_EDGE_COLUMNS}, {_METRICS}, is_lookup_flag, lookup_class FROM classified")

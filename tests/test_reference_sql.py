@@ -60,6 +60,30 @@ def duck(folder):
     return con
 
 
+TIMED_CASES = {
+    "profile_keys": (jobs.profile_keys, sql.PROFILE_KEYS_WITHOUT_LOAD_TIMES_SQL),
+    "infer_links": (jobs.infer_links, sql.INFER_LINKS_WITHOUT_LOAD_TIMES_SQL),
+    "infer_links_cross_schema": (jobs.infer_links_cross_schema, sql.INFER_LINKS_CROSS_SCHEMA_WITHOUT_LOAD_TIMES_SQL),
+    "score_edges": (jobs.score_edges, sql.SCORE_EDGES_WITHOUT_LOAD_TIMES_SQL),
+    "discover_lookups": (jobs.discover_lookups, sql.DISCOVER_LOOKUPS_WITHOUT_LOAD_TIMES_SQL),
+    "discover_lookups_cross_schema": (jobs.discover_lookups_cross_schema,
+                                      sql.DISCOVER_LOOKUPS_CROSS_SCHEMA_WITHOUT_LOAD_TIMES_SQL),
+    "discover_lookups_enabled_only": (jobs.discover_lookups_enabled_only,
+                                      sql.DISCOVER_LOOKUPS_ENABLED_ONLY_WITHOUT_LOAD_TIMES_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(TIMED_CASES))
+def test_timed_job_matches_reference_sql(spark, folder, duck, name):
+    job, statement = TIMED_CASES[name]
+    df = job(spark, folder)
+    stamps = [c for c in df.columns if c.startswith("load_ts")]
+    assert stamps and df.select(*stamps).distinct().dropna().count() <= 1
+    got = Counter(tuple(_norm(v) for v in r) for r in df.drop(*stamps).collect())
+    want = Counter(tuple(_norm(v) for v in r) for r in duck.execute(statement).fetchall())
+    assert got == want
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_reference_sql(spark, folder, duck, name):
     job, statement = CASES[name]
