@@ -85,7 +85,7 @@ def findings_report(findings: DataFrame, order_by: list[str] = MAPPING_ID) -> Da
     order = [F.col(c).asc_nulls_first() for c in order_by] + [F.col("line")]
     body = number_rows(lines, order, name="line_no", start=2).select("line_no", "line")
     header = body.limit(1).select(F.lit(1).cast("bigint").alias("line_no"), F.lit(REPORT_HEADER).alias("line"))
-    return header.unionByName(body)
+    return header.unionByName(body).orderBy("line_no")
 
 
 def unmatched_key_columns(edges: DataFrame) -> DataFrame:

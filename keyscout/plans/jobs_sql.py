@@ -358,7 +358,8 @@ SELECT CAST(1 AS BIGINT) AS line_no,
 WHERE EXISTS (SELECT 1 FROM lines)
 UNION ALL
 SELECT CAST(1 + row_number() OVER (ORDER BY database_pk, schema_pk, table_pk, pk_name_id, line) AS BIGINT), line
-FROM lines"""
+FROM lines
+ORDER BY line_no"""
 
 PROFILE_EVENT_STREAM_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, CAST(count(*) AS BIGINT) AS total_rows, "
