@@ -80,3 +80,17 @@ def test_extract_worklist_end_to_end(spark):
     assert got == [("shop", "core", "PlanType")]
     empty = worklist.extract_worklist(spark.createDataFrame([], REGISTRY), config)
     assert empty.count() == 0 and empty.columns == ["database_name", "schema_name", "table_name"]
+
+
+def test_json_scalar_on_event_properties(spark, sf_small):
+    import duckdb
+
+    from keyscout.functions.text import json_scalar
+
+    path = f"{sf_small}/events.parquet"
+    got = sorted((r[0], r[1]) for r in spark.read.parquet(path).select("event_id", json_scalar("props", "k")).collect())
+    want = sorted(duckdb.sql(
+        f"SELECT event_id, CASE WHEN json_valid(props) THEN CASE WHEN json_type(props, '$.k') NOT IN "
+        f"('OBJECT', 'ARRAY', 'NULL') THEN json_extract_string(props, '$.k') END END FROM read_parquet('{path}')"
+    ).fetchall())
+    assert got == want and any(v is not None for _, v in got)
