@@ -62,5 +62,10 @@ def sql_string(value: str | None) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def project(df, columns: list[str]):
+    """``df`` with exactly ``columns`` in that order; no new projection when it already has them."""
+    return df if df.columns == list(columns) else df.selectExpr(*[sql_identifier(c) for c in columns])
+
+
 def _as_col(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col

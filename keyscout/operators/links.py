@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyscout.functions.text import sql_string
+from keyscout.functions.text import project, sql_string
 from keyscout.schemas import EDGE_COLUMNS, PROFILE_COLUMNS
 
 
@@ -34,7 +34,7 @@ def infer_links(profile: DataFrame, scope: str = "schema", match_key_strip: str
     """
     if scope not in ("schema", "database"):
         raise ValueError(f"unknown link scope {scope!r}")
-    left = profile.select(*PROFILE_COLUMNS)
+    left = project(profile, PROFILE_COLUMNS)
     right = left.filter("is_pk = 1").selectExpr(*[f"{c} AS {c}_pk" for c in PROFILE_COLUMNS])
     cond = [
         "database_name = database_name_pk",
@@ -42,7 +42,7 @@ def infer_links(profile: DataFrame, scope: str = "schema", match_key_strip: str
     ]
     if scope == "schema":
         cond.append("schema_name = schema_name_pk")
-    return left.join(right, F.expr(" AND ".join(cond)), "left").select(*EDGE_COLUMNS)
+    return project(left.join(right, F.expr(" AND ".join(cond)), "left"), EDGE_COLUMNS)
 
 
 def infer_links_cross_schema(profile: DataFrame, match_key_strip: str | None = None) -> DataFrame:

@@ -235,11 +235,8 @@ def profile_keys(key_columns: DataFrame, source: TableSource, load_ts: datetime,
     if not rows:
         return spark.createDataFrame([], PROFILE)
     counts = profile_counts(spark, source, [r[:4] for r in rows], max_columns_per_scan)
-    return (
-        keys.join(counts, COLUMN_ID, "left")
-        .withColumn("load_ts", F.lit(load_ts).cast("timestamp"))
-        .select(*PROFILE_COLUMNS)
-    )
+    stamp = F.lit(load_ts).cast("timestamp").alias("load_ts")
+    return keys.join(counts, COLUMN_ID, "left").select(*COLUMN_ID, "is_pk", "total_rows", "distinct_values", stamp)
 
 
 def approx_profile(key_columns: DataFrame, source: TableSource, rsd: float = 0.01,

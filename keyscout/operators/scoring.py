@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from keyscout.config import DiscoveryConfig, Scoring
 from keyscout.functions import scoring as fx
-from keyscout.functions.text import sql_identifier as q
+from keyscout.functions.text import project, sql_identifier as q
 from keyscout.schemas import (
     CLASSIFIED_EDGE_COLUMNS,
     COLUMN_ID,
@@ -124,8 +124,8 @@ def classify_lookups(scored: DataFrame, scoring: Scoring = Scoring()) -> DataFra
 
 def score_edges(edges: DataFrame, config: DiscoveryConfig) -> DataFrame:
     """Edges with the five metrics of their PK (NULL on unmatched rows)."""
-    return attach_scores(edges.select(*EDGE_COLUMNS), lookup_scores(edges, config))
+    return attach_scores(project(edges, EDGE_COLUMNS), lookup_scores(edges, config))
 
 
 def classify_edges(scored: DataFrame, config: DiscoveryConfig) -> DataFrame:
-    return classify_lookups(scored, config.scoring).select(*CLASSIFIED_EDGE_COLUMNS)
+    return project(classify_lookups(scored, config.scoring), CLASSIFIED_EDGE_COLUMNS)

@@ -22,6 +22,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from keyscout.config import DiscoveryConfig
+from keyscout.functions.text import project
 from keyscout.operators.catalog import key_catalog
 from keyscout.operators.links import infer_links
 from keyscout.operators.profile import profile_keys, run_instant
@@ -96,7 +97,7 @@ def classified_edges(profile: DataFrame, config: DiscoveryConfig) -> DataFrame:
 
 def publish_stage(profile: DataFrame, config: DiscoveryConfig, store: TableStore) -> DataFrame:
     """Compute the classified edges of a profile and replace the published table with them."""
-    return replace_table(store, EDGES_TABLE, classified_edges(profile, config).select(*CLASSIFIED_EDGES.fieldNames()))
+    return replace_table(store, EDGES_TABLE, project(classified_edges(profile, config), CLASSIFIED_EDGES.fieldNames()))
 
 
 def discover_lookups(estate: Estate, config: DiscoveryConfig, store: TableStore,
