@@ -22,7 +22,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
-
 class TableSource(Protocol):
     def open(self, database: str, schema: str, table: str) -> DataFrame | None: ...
 
