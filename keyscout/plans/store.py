@@ -37,12 +37,16 @@ class DuplicateKeyError(ValueError):
 
 
 class TableStore:
-    """Named, versioned Parquet tables under one root folder."""
+    """Named, versioned Parquet tables under one root folder.
+
+    One writer per table at a time: concurrent runs should use separate roots (the jobs do).
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._own_versions: dict[str, list[str]] = {}
+        self._last_stamp = 0
 
     # ----- paths and versions -----
     def table_path(self, name: str) -> str:
@@ -66,8 +70,9 @@ class TableStore:
         return self.current_version(name) is not None
 
     def _new_version_path(self, name: str) -> str:
-        stamp = f"{time.time_ns() // 1000:020d}"
-        path = f"{self.table_path(name)}/v{stamp}-{uuid.uuid4().hex[:8]}"
+        # Strictly increasing within this store, so a later write always sorts after an earlier one.
+        self._last_stamp = max(self._last_stamp + 1, time.time_ns() // 1000)
+        path = f"{self.table_path(name)}/v{self._last_stamp:020d}-{uuid.uuid4().hex[:8]}"
         self._own_versions.setdefault(name, []).append(path)
         return path
 
