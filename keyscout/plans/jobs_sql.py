@@ -387,3 +387,4 @@ DISCOVER_LOOKUPS_CROSS_SCHEMA_WITHOUT_LOAD_TIMES_SQL = (
     _pipeline(False) + f"SELECT {_EDGE_COLUMNS}, {_METRICS}, is_lookup_flag, lookup_class FROM classified")
 DISCOVER_LOOKUPS_ENABLED_ONLY_WITHOUT_LOAD_TIMES_SQL = (
     _pipeline(True, True) + f"SELECT {_EDGE_COLUMNS}, {_METRICS}, is_lookup_flag, lookup_class FROM classified")
+SPLIT_BY_PK_WITHOUT_LOAD_TIMES_SQL = f"WITH {PROFILE_CTE}\nSELECT * FROM prof WHERE is_pk = 1"
