@@ -47,11 +47,13 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(level=logging.INFO)
-    spark = SparkSession.builder.appName(f"keyscout-{args.command}").getOrCreate()
+    existing = SparkSession.getActiveSession()
+    spark = existing or SparkSession.builder.appName(f"keyscout-{args.command}").getOrCreate()
     try:
         return _run(spark, args)
     finally:
-        spark.stop()
+        if existing is None:
+            spark.stop()
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
