@@ -194,6 +194,19 @@ def profile_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(PROFILE_TABLE, PROFILE)
 
 
+def profile_keys_by_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key profile with at most two key columns counted per scan.
+
+    This is the mode for very wide tables: each group is its own narrow aggregate (with one column
+    per group there is no ``Expand`` at all), trading more scans of disjoint columns for smaller
+    shuffle rows. Counts are the same as with one scan per table.
+    """
+    config = CONFIG.with_(max_columns_per_scan=2)
+    store = new_store(spark, "profile")
+    discovery.profile_stage(estate(spark, data_dir), config, store, profile.run_instant())
+    return store.read(PROFILE_TABLE, PROFILE)
+
+
 def _staged_profile(spark: SparkSession, data_dir: str, config: DiscoveryConfig = CONFIG) -> DataFrame:
     e = estate(spark, data_dir)
     batch = profile.profile_keys(discovery.key_catalog_of(e, config), e.source, profile.run_instant(),

@@ -62,6 +62,7 @@ def duck(folder):
 
 TIMED_CASES = {
     "profile_keys": (jobs.profile_keys, sql.PROFILE_KEYS_WITHOUT_LOAD_TIMES_SQL),
+    "profile_keys_by_groups": (jobs.profile_keys_by_groups, sql.PROFILE_KEYS_WITHOUT_LOAD_TIMES_SQL),
     "infer_links": (jobs.infer_links, sql.INFER_LINKS_WITHOUT_LOAD_TIMES_SQL),
     "infer_links_cross_schema": (jobs.infer_links_cross_schema, sql.INFER_LINKS_CROSS_SCHEMA_WITHOUT_LOAD_TIMES_SQL),
     "score_edges": (jobs.score_edges, sql.SCORE_EDGES_WITHOUT_LOAD_TIMES_SQL),
