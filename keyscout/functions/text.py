@@ -15,24 +15,32 @@ def strip_outer_whitespace(col: Column | str) -> Column:
     return F.regexp_replace(_as_col(col), _OUTER_WHITESPACE, "")
 
 
+def strip_outer_whitespace_sql(ref: str) -> str:
+    """SQL text of :func:`strip_outer_whitespace` for a column reference."""
+    return f"regexp_replace({ref}, {sql_string(_OUTER_WHITESPACE)}, '')"
+
+
 def parse_json(doc: Column | str) -> Column:
     """A JSON document as a variant; malformed JSON or NULL give NULL."""
     return F.try_parse_json(_as_col(doc))
 
 
+def json_scalar_sql(doc: str, key: str, parsed: bool = False) -> str:
+    """SQL text of :func:`json_scalar`; ``doc`` is a column name."""
+    variant = sql_identifier(doc) if parsed else f"try_parse_json({sql_identifier(doc)})"
+    path = sql_string(f"$.{key}")
+    kind = f"schema_of_variant(try_variant_get({variant}, {path}, 'variant'))"
+    return (f"CASE WHEN NOT (startswith({kind}, 'OBJECT') OR startswith({kind}, 'ARRAY')) "
+            f"THEN try_variant_get({variant}, {path}, 'string') END")
+
+
 def json_scalar(doc: Column | str, key: str, parsed: bool = False) -> Column:
     """Text of a top-level JSON scalar: strings as their text, numbers and booleans as JSON text.
 
     A missing key, JSON null, an object, an array, malformed JSON or a NULL document give NULL.
     ``doc`` is a column name; with ``parsed`` it already holds a variant (see :func:`parse_json`).
     """
-    variant = sql_identifier(doc) if parsed else f"try_parse_json({sql_identifier(doc)})"
-    path = sql_string(f"$.{key}")
-    kind = f"schema_of_variant(try_variant_get({variant}, {path}, 'variant'))"
-    return F.expr(
-        f"CASE WHEN NOT (startswith({kind}, 'OBJECT') OR startswith({kind}, 'ARRAY')) "
-        f"THEN try_variant_get({variant}, {path}, 'string') END"
-    )
+    return F.expr(json_scalar_sql(doc, key, parsed))
 
 
 def name_matches(col: Column | str, pattern: str) -> Column:
@@ -45,6 +53,11 @@ def loose_name(col: Column | str) -> Column:
     return F.lower(F.rtrim(_as_col(col)))
 
 
+def loose_name_sql(ref: str) -> str:
+    """SQL text of :func:`loose_name`."""
+    return f"lower(rtrim({ref}))"
+
+
 def quote_column(name: str) -> Column:
     """A column reference for any name, including ones with dots, spaces or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

@@ -12,13 +12,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyscout.functions.text import loose_name, name_matches
+from keyscout.functions.text import loose_name_sql, sql_identifier, sql_string
 from keyscout.schemas import COLUMN_ID, TABLE_ID
 
 
 def select_key_columns(columns: DataFrame, pattern: str = r"(?i)id\z") -> DataFrame:
     """Catalog columns whose name marks them as keys (by default: ends in 'id', any case)."""
-    return columns.filter(name_matches("column_name", pattern))
+    return columns.filter(f"coalesce(column_name RLIKE {sql_string(pattern)}, false)")
 
 
 def restrict_to_worklist(catalog: DataFrame, worklist: DataFrame) -> DataFrame:
@@ -27,19 +27,18 @@ def restrict_to_worklist(catalog: DataFrame, worklist: DataFrame) -> DataFrame:
     A semi-join: each catalog row appears at most once however many entries match it, and it keeps
     the catalog's spelling. Entries with no catalog table drop out silently.
     """
-    keys = worklist.select(*[loose_name(c).alias(f"_w_{c}") for c in TABLE_ID]).distinct()
-    cond = reduce(lambda a, b: a & b, [loose_name(catalog[c]) == keys[f"_w_{c}"] for c in TABLE_ID])
+    keys = worklist.selectExpr(*[f"{loose_name_sql(c)} AS _w_{c}" for c in TABLE_ID]).distinct()
+    cond = F.expr(" AND ".join(f"{loose_name_sql(c)} = _w_{c}" for c in TABLE_ID))
     return catalog.join(keys, cond, "left_semi")
 
 
 def flag_primary_keys(columns: DataFrame, primary_keys: DataFrame) -> DataFrame:
     """Adds ``is_pk``: 1 when the exact column id is a declared PK member, else 0."""
-    pk = primary_keys.select(*COLUMN_ID).distinct().withColumn("_is_pk", F.lit(1))
-    return (
-        columns.join(pk, COLUMN_ID, "left")
-        .withColumn("is_pk", F.coalesce(F.col("_is_pk"), F.lit(0)).cast("bigint"))
-        .select(*columns.columns, "is_pk")
-    )
+    pk = primary_keys.selectExpr(*[f"{c} AS _p_{c}" for c in COLUMN_ID]).distinct()
+    cond = F.expr(" AND ".join(f"{c} = _p_{c}" for c in COLUMN_ID))
+    kept = [sql_identifier(c) for c in columns.columns]
+    return columns.join(pk, cond, "left").selectExpr(
+        *kept, "CAST(CASE WHEN _p_column_name IS NULL THEN 0 ELSE 1 END AS BIGINT) AS is_pk")
 
 
 def key_catalog(catalog: DataFrame, worklist: DataFrame, primary_keys: DataFrame,

@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyscout.config import DiscoveryConfig
-from keyscout.functions.text import json_scalar, parse_json, strip_outer_whitespace
+from keyscout.functions.text import json_scalar_sql, sql_identifier, sql_string, strip_outer_whitespace_sql
 from keyscout.schemas import TABLE_ID
 
 
 def filter_registry(registry: DataFrame, source_type: str, table_type: str, enabled_only: bool = False) -> DataFrame:
     """Rows of one source type and table type (exact, NULL fails); optionally enabled ones only."""
-    cond = (F.col("source_type") == source_type) & (F.col("table_type") == table_type)
+    cond = f"source_type = {sql_string(source_type)} AND table_type = {sql_string(table_type)}"
     if enabled_only:
-        cond = cond & F.col("enabled").eqNullSafe(True)
+        cond += " AND enabled <=> true"
     return registry.filter(cond)
 
 
@@ -29,26 +29,28 @@ def extract_table_refs(registry: DataFrame, json_col: str = "source_config",
 
     Each document is parsed once into a variant, then the three values are read from it.
     """
-    parsed = registry.select(F.col(json_col), parse_json(json_col).alias("_doc"))
-    return parsed.select(
-        F.col(json_col),
-        *[json_scalar("_doc", key, parsed=True).alias(name) for key, name in zip(keys, TABLE_ID)],
-    )
+    doc = sql_identifier(json_col)
+    parsed = registry.selectExpr(doc, f"try_parse_json({doc}) AS _doc")
+    return parsed.selectExpr(
+        doc, *[f"{json_scalar_sql('_doc', key, parsed=True)} AS {name}" for key, name in zip(keys, TABLE_ID)])
 
 
 def drop_incomplete_refs(refs: DataFrame, cols: list[str] = TABLE_ID) -> DataFrame:
     """Drop references with a NULL part; empty and blank strings stay."""
-    return refs.dropna(subset=cols).select(*cols)
+    return refs.filter(" AND ".join(f"{sql_identifier(c)} IS NOT NULL" for c in cols)).selectExpr(
+        *[sql_identifier(c) for c in cols])
 
 
 def normalize_refs(refs: DataFrame, cols: list[str] = TABLE_ID) -> DataFrame:
     """Strip outer white space of any kind from each part; inner white space and case stay."""
-    return refs.select(*[strip_outer_whitespace(c).alias(c) for c in cols])
+    return refs.selectExpr(*[f"{strip_outer_whitespace_sql(sql_identifier(c))} AS {sql_identifier(c)}" for c in cols])
 
 
 def allow_databases(refs: DataFrame, allowed: tuple[str, ...] | list[str]) -> DataFrame:
     """References to allow-listed databases only, compared exactly."""
-    return refs.filter(F.col("database_name").isin(list(allowed)))
+    if not allowed:
+        return refs.filter("false")
+    return refs.filter(f"database_name IN ({', '.join(sql_string(d) for d in allowed)})")
 
 
 def dedupe_refs(refs: DataFrame, cols: list[str] = TABLE_ID, ignore_case: bool = True) -> DataFrame:
