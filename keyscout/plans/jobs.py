@@ -42,10 +42,12 @@ FILE_SCHEMA = "files"
 
 
 def estate(spark: SparkSession, data_dir: str) -> Estate:
+    """The estate stored in ``data_dir``."""
     return folder_estate(spark, data_dir, FIELD_ESTATE_DATABASE)
 
 
 def new_store(spark: SparkSession, label: str) -> TableStore:
+    """A table store in a fresh folder under the session's shared checkpoint folder."""
     return TableStore(spark, fs.fresh_folder(spark, label))
 
 
@@ -67,14 +69,17 @@ def extract_table_refs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_incomplete_refs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry table ids with every part present (empty strings kept), repeats kept."""
     return worklist.drop_incomplete_refs(worklist.extract_table_refs(estate(spark, data_dir).registry))
 
 
 def normalize_refs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete registry table ids with outer white space of any kind stripped."""
     return worklist.normalize_refs(drop_incomplete_refs(spark, data_dir))
 
 
 def allow_databases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct cleaned table ids of the allow-listed databases (exact names)."""
     return worklist.allow_databases(normalize_refs(spark, data_dir).distinct(), CONFIG.allowed_databases)
 
 
@@ -86,27 +91,32 @@ def dedupe_refs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned, distinct list of tables to profile."""
     return discovery.worklist_of(estate(spark, data_dir), CONFIG)
 
 
 # ---------------------------------------------------------------- catalogs
 
 def select_key_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog columns whose name ends in 'id' in any case, across all databases."""
     cat = estate(spark, data_dir).catalog.select(*COLUMN_ID)
     return catalog.select_key_columns(cat, CONFIG.key_pattern)
 
 
 def restrict_to_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog rows of the work-list tables, matched ignoring case and trailing spaces."""
     e = estate(spark, data_dir)
     return catalog.restrict_to_worklist(e.catalog, discovery.worklist_of(e, CONFIG))
 
 
 def flag_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key columns of the whole catalog with their declared-key flag."""
     e = estate(spark, data_dir)
     return catalog.flag_primary_keys(select_key_columns(spark, data_dir), e.primary_keys)
 
 
 def key_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key columns of the work-list tables with their declared-key flag, without counting rows."""
     return discovery.key_catalog_of(estate(spark, data_dir), CONFIG)
 
 
@@ -122,11 +132,13 @@ def union_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def primary_key_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared key members present in the catalog, sorted by table and position."""
     e = estate(spark, data_dir)
     return catalog.primary_key_catalog(e.catalog, e.primary_keys)
 
 
 def catalog_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared key members of the estate's database, one row per member."""
     return catalog.catalog_primary_keys(estate(spark, data_dir).primary_keys, FIELD_ESTATE_DATABASE)
 
 
@@ -143,6 +155,7 @@ def catalog_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten catalog rows by database, schema, table and position."""
     cat = estate(spark, data_dir).catalog
     return preview(cat, COLUMN_ID + ["ordinal_position"], 10, TABLE_ID + ["ordinal_position"])
 
@@ -215,6 +228,7 @@ def _staged_profile(spark: SparkSession, data_dir: str, config: DiscoveryConfig
 
 
 def split_by_pk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The declared-key rows of a fresh key profile."""
     return links.split_by_pk(_staged_profile(spark, data_dir), 1)
 
 
@@ -240,18 +254,22 @@ def snapshot_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- links and scores
 
 def infer_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every profiled key column linked to the same-named keys of its database and schema."""
     return links.infer_links(_staged_profile(spark, data_dir), "schema")
 
 
 def infer_links_cross_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every profiled key column linked to the same-named keys of its database."""
     return links.infer_links_cross_schema(_staged_profile(spark, data_dir))
 
 
 def key_reference_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per declared key: largest counts, linked columns and mean coverage ratio."""
     return scoring.key_reference_stats(infer_links(spark, data_dir))
 
 
 def lookup_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per declared key: link count, coverage ratio, size class, name score and lookup score."""
     return scoring.lookup_scores(infer_links(spark, data_dir), CONFIG)
 
 
@@ -262,6 +280,7 @@ def name_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links with each key's five metrics written onto its edges."""
     edges = infer_links(spark, data_dir)
     return scoring.attach_scores(scoring.with_metric_columns(edges), scoring.lookup_scores(edges, CONFIG))
 
@@ -307,10 +326,12 @@ def discover_lookups_enabled_only(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def select_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key ids of the candidate lookup edges, one per edge."""
     return audit.select_candidates(discover_lookups(spark, data_dir))
 
 
 def unmatched_key_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiled key columns that name no key in their schema, with their counts."""
     return audit.unmatched_key_columns(discover_lookups(spark, data_dir))
 
 
@@ -375,18 +396,22 @@ def audit_report_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate edges (linked across schemas) whose mapping is absent or NULL."""
     return _missing_mappings(spark, data_dir, CONFIG.with_(link_scope="database"))[1]
 
 
 def audit_mappings_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct candidate keys (linked across schemas) whose mapping is absent, NULL or empty."""
     return _strict_findings(spark, data_dir, CONFIG.with_(link_scope="database"))[1]
 
 
 def alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one-line alert of the missing-mapping findings; no row when there are none."""
     return audit.alert_summary(_missing_mappings(spark, data_dir, CONFIG)[1])
 
 
 def findings_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbered lines of the strict findings report; none when there are no findings."""
     return audit.findings_report(_strict_findings(spark, data_dir, CONFIG)[1])
 
 
