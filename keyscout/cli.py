@@ -37,6 +37,8 @@ def _parser() -> argparse.ArgumentParser:
                          help="databases that may be profiled (exact names)")
         cmd.add_argument("--cross-schema", action="store_true", help="link keys across schemas of a database")
         cmd.add_argument("--enabled-only", action="store_true", help="use enabled registry rows only")
+        cmd.add_argument("--isolate-failures", action="store_true",
+                         help="count each table in its own job; a table whose scan fails gets NULL counts")
     sub.choices["audit"].add_argument("--strict", action="store_true",
                                       help="distinct keys; empty wish lists count as missing; write the text report")
     sub.choices["profile"].add_argument("--approx", action="store_true",
@@ -65,7 +67,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
 
     config = DiscoveryConfig(allowed_databases=tuple(args.allow),
                              link_scope="database" if args.cross_schema else "schema",
-                             enabled_only=args.enabled_only)
+                             enabled_only=args.enabled_only, isolate_failures=args.isolate_failures)
     estate = discovery.folder_estate(spark, args.estate, args.database)
     store = TableStore(spark, args.store or fs.fresh_folder(spark, "keyscout"))
 

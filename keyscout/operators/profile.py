@@ -20,8 +20,10 @@ it needs in order to build one aggregate per table; business rows never reach Py
 
 from __future__ import annotations
 
+import logging
 import math
 from collections import OrderedDict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from functools import reduce
 
@@ -34,6 +36,8 @@ from keyscout.schemas import COLUMN_ID, KEY_CATALOG, PROFILE, PROFILE_COLUMNS, T
 from keyscout.sources import fs
 from keyscout.sources.tables import TableSource, open_all
 
+log = logging.getLogger("keyscout")
+
 COUNTS_DDL = (
     "database_name string, schema_name string, table_name string, column_name string, "
     "total_rows bigint, distinct_values bigint"
@@ -133,25 +137,49 @@ def union_in_chunks(parts: list[DataFrame], chunk: int) -> DataFrame:
 
 def profile_counts(spark: SparkSession, source: TableSource, columns: list[tuple[str, str, str, str]],
                    max_columns_per_scan: int = 16, approx_rsd: float | None = None,
-                   tables_per_job: int = 128) -> DataFrame:
+                   tables_per_job: int = 128, isolate_failures: bool = False) -> DataFrame:
     """Row count and distinct count of each listed key column of each readable table.
 
     ``columns`` holds ``(database, schema, table, column)`` ids. Unreadable tables give no rows
     (callers left-join, which turns them into NULL counts). With ``approx_rsd`` the distinct count
     is instead the estimate of a HyperLogLog sketch sized for that relative standard error. At most
     ``tables_per_job`` aggregates share one plan (see :func:`union_in_chunks`).
+
+    With ``isolate_failures`` every table is counted by its own job (several run at once) and a
+    table whose scan fails, for example on a corrupt file, is left out (so it gets NULL counts)
+    while the others complete. Each job returns one small row per key column.
     """
-    parts: list[DataFrame] = []
+    ddl = APPROX_DDL if approx_rsd is not None else COUNTS_DDL
     tables = _group_by_table(columns)
     opened = open_all(source, list(tables))
-    for table_id, names in tables.items():
-        if table_id in opened:
-            parts += _table_counts(opened[table_id], table_id, names, max_columns_per_scan, approx_rsd)
+    per_table = [
+        _table_counts(opened[table_id], table_id, names, max_columns_per_scan, approx_rsd)
+        for table_id, names in tables.items() if table_id in opened
+    ]
+    if isolate_failures:
+        return spark.createDataFrame(_collect_isolated(per_table), ddl)
+    parts = [part for table_parts in per_table for part in table_parts]
     if not parts:
-        return spark.createDataFrame([], APPROX_DDL if approx_rsd is not None else COUNTS_DDL)
+        return spark.createDataFrame([], ddl)
     return union_in_chunks(parts, max(1, tables_per_job))
 
 
+def _collect_isolated(per_table: list[list[DataFrame]], parallelism: int = 8) -> list[tuple]:
+    """Run each table's aggregates as separate jobs; a table that fails contributes no rows."""
+    def run(parts: list[DataFrame]) -> list[tuple]:
+        # A failing scan must not stop the other tables.
+        try:
+            return [tuple(r) for part in parts for r in part.collect()]
+        except Exception as exc:
+            log.warning("table could not be counted, its counts stay NULL: %s", str(exc).splitlines()[0][:300])
+            return []
+
+    if not per_table:
+        return []
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(per_table))) as pool:
+        return [row for rows in pool.map(run, per_table) for row in rows]
+
+
 def table_row_counts(spark: SparkSession, source: TableSource, tables: list[tuple[str, str, str]]) -> DataFrame:
     """Rows per readable table, repeats and rows with NULLs included."""
     parts = []
@@ -226,7 +254,7 @@ def collect_key_columns(key_columns: DataFrame) -> list[tuple]:
 
 
 def profile_keys(key_columns: DataFrame, source: TableSource, load_ts: datetime,
-                 max_columns_per_scan: int = 16) -> DataFrame:
+                 max_columns_per_scan: int = 16, isolate_failures: bool = False) -> DataFrame:
     """The 8-column profile of every key column: counts from one aggregate per readable table,
     NULL counts for tables that cannot be read, and one load time on every row."""
     spark = key_columns.sparkSession
@@ -234,7 +262,8 @@ def profile_keys(key_columns: DataFrame, source: TableSource, load_ts: datetime,
     keys = spark.createDataFrame(rows, KEY_CATALOG)
     if not rows:
         return spark.createDataFrame([], PROFILE)
-    counts = profile_counts(spark, source, [r[:4] for r in rows], max_columns_per_scan)
+    counts = profile_counts(spark, source, [r[:4] for r in rows], max_columns_per_scan,
+                            isolate_failures=isolate_failures)
     stamp = F.lit(load_ts).cast("timestamp").alias("load_ts")
     return keys.join(counts, COLUMN_ID, "left").select(*COLUMN_ID, "is_pk", "total_rows", "distinct_values", stamp)
 

@@ -83,7 +83,8 @@ def profile_stage(estate: Estate, config: DiscoveryConfig, store: TableStore, lo
     """Profile the listed tables, stage the batch and merge it into the stored profile.
 
     Returns the staged batch (this run's rows, read back from storage)."""
-    batch = profile_keys(key_catalog_of(estate, config), estate.source, load_ts, config.max_columns_per_scan)
+    batch = profile_keys(key_catalog_of(estate, config), estate.source, load_ts, config.max_columns_per_scan,
+                         config.isolate_failures)
     staged = stage_table(store, batch, f"{PROFILE_TABLE}__staging")
     merge_into(store, PROFILE_TABLE, staged, COLUMN_ID, PROFILE_COMPARE, PROFILE, staged=True)
     return staged

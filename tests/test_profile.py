@@ -119,3 +119,13 @@ def test_profile_changes(spark):
     got = {r["column_name"]: (r["change"], r["old_distinct_values"], r["new_distinct_values"])
            for r in profile.profile_changes(before, after).collect()}
     assert got == {"BId": ("changed", None, 2), "GoneId": ("removed", 1, None), "NewId": ("inserted", None, 6)}
+
+
+def test_isolated_counting_survives_a_failing_scan(spark):
+    good = spark.range(0, 10).selectExpr("id % 3 AS AId")
+    bad = spark.range(0, 10).selectExpr("CASE WHEN id = 7 THEN raise_error('corrupt block') ELSE id END AS BId")
+    source = FrameSource({("db", "s", "good"): good, ("db", "s", "bad"): bad})
+    keys = _keys(spark, [("db", "s", "good", "AId", 0), ("db", "s", "bad", "BId", 0)])
+    got = {r["column_name"]: (r["total_rows"], r["distinct_values"])
+           for r in profile.profile_keys(keys, source, T0, isolate_failures=True).collect()}
+    assert got == {"AId": (10, 3), "BId": (None, None)}
