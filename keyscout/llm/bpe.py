@@ -11,11 +11,14 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+from pyspark.sql import types as T
 
-BLOCK = 1 << 16
+BLOCK = 1 << 14
+# How byte-level BPE splits text before merging: contractions, words, numbers, marks and white space.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _REST = re.compile(r"(?<=\S)\s")
 
 
@@ -48,55 +51,76 @@ def lookahead(merges: Iterable[tuple[str, str]]) -> int:
 
 
 class Transducer:
-    """Encodes text block by block and hands out tokens as soon as no further text can change them."""
+    """Encodes text block by block and hands out tokens as soon as no further text can change them.
+
+    Reads a byte-level BPE file of the ``tokenizers`` library and gives the same ids.
+    """
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             known = json.load(file)
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in known["model"]["merges"]]
-        self.encoder = Tokenizer.from_file(path)
-        self.encoder.no_truncation()
-        self.encoder.no_padding()
+        letters, vocab = byte_letters(), known["model"]["vocab"]
         self.lookahead = lookahead(merges)
-        letters = byte_letters()
-        self.pieces = {i: bytes(letters[c] for c in token) for token, i in known["model"]["vocab"].items()}
-        self.pieces |= {t["id"]: t["content"].encode() for t in known.get("added_tokens", [])}
-        self.special = max((len(t["content"]) for t in known.get("added_tokens", [])), default=0)
-
-    def encode(self, text: str, block: int = BLOCK) -> Iterator[list[int]]:
-        """Token ids in runs. No more than a few blocks are held at a time."""
+        tokens = [*letters, *dict.fromkeys(a + b for a, b in merges)]
+        ranks = {bytes(letters[c] for c in token): rank for rank, token in enumerate(tokens)}
+        special = {t["content"]: len(ranks) + i for i, t in enumerate(known.get("added_tokens", []))}
+        self.encoder = tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        added = {t["content"]: t["id"] for t in known.get("added_tokens", [])}
+        self.ids = np.array([*[vocab[t] for t in tokens], *[added[t] for t in special]], "<u4")
+        self.pieces = [*ranks, *[t.encode() for t in special]]
+        self.special = max(map(len, special), default=0)
+
+    def _ranks(self, text: str) -> list[int]:
+        return self.encoder.encode(text, allowed_special="all")
+
+    def ranks(self, text: str, block: int = BLOCK) -> Iterator[list[int]]:
+        """Tokens in runs, by rank. No more than a few blocks are held at a time."""
         at = 0
         while len(text) - at > 2 * block:
             # Between a visible character and white space there is always a token boundary.
             cut = _REST.search(text, at + block, at + 2 * block)
             if cut:
-                yield self.encoder.encode(text[at : cut.start()], add_special_tokens=False).ids
+                yield self._ranks(text[at : cut.start()])
                 at = cut.start()
                 continue
-            held = self.encoder.encode(text[at : at + 2 * block], add_special_tokens=False)
-            stable = 2 * block - max(self.lookahead, self.special)
-            # Tokens may end inside a character; cut where one ends and the next begins. An apostrophe
-            # that begins a block could be read as a contraction.
-            ends = [i + 1 for i, (own, then) in enumerate(zip(held.offsets, held.offsets[1:]))
-                    if own[1] <= min(stable, then[0]) and text[at + then[0]] != "'"]
-            if stable <= 0 or not ends:
+            held, size = text[at : at + 2 * block].encode(), 0
+            found, used, stable = self._ranks(text[at : at + 2 * block]), 0, 0
+            for i, rank in enumerate(found):
+                size += len(self.pieces[rank])
+                if size > len(held) - max(self.lookahead, self.special):
+                    break
+                # Cut between characters, and never before an apostrophe, which could then begin a contraction.
+                if held[size] & 0xC0 != 0x80 and held[size] != 0x27:
+                    used, stable = i + 1, size
+            if not used:
                 block *= 2
                 continue
-            yield held.ids[: ends[-1]]
-            at += held.offsets[ends[-1]][0]
+            yield found[:used]
+            at += len(held[:stable].decode())
         if at < len(text):
-            yield self.encoder.encode(text[at:], add_special_tokens=False).ids
+            yield self._ranks(text[at:])
 
-    def decode(self, runs: Iterable[list[int]]) -> Iterator[str]:
-        """Text in runs; characters split between tokens are held until complete.
+    def encode(self, text: str, block: int = BLOCK) -> Iterator[np.ndarray]:
+        """Token ids in runs, as little-endian unsigned 32-bit integers."""
+        for run in self.ranks(text, block):
+            yield self.ids[run]
+
+    def text(self, runs: Iterable[list[int]]) -> Iterator[str]:
+        """Text in runs from tokens by rank; characters split between tokens are held until complete.
 
         Bytes that aren't UTF-8 become U+FFFD.
         """
         state = codecs.getincrementaldecoder("utf-8")("replace")
-        for ids in runs:
-            yield state.decode(b"".join([self.pieces[i] for i in ids]))
+        for run in runs:
+            yield state.decode(b"".join([self.pieces[i] for i in run]))
         yield state.decode(b"", True)
 
+    def decode(self, ids: Iterable[np.ndarray]) -> Iterator[str]:
+        """Text in runs from token ids; an unknown id raises ``KeyError``."""
+        rank = {int(i): r for r, i in enumerate(self.ids)}
+        return self.text([rank[int(i)] for i in run] for run in ids)
+
 
 _LOADED: dict[str, Transducer] = {}
 
@@ -104,7 +128,6 @@ _LOADED: dict[str, Transducer] = {}
 def _transducer(name: str) -> Transducer:
     """One per Python worker."""
     if name not in _LOADED:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         _LOADED[name] = Transducer(SparkFiles.get(name))
     return _LOADED[name]
 
@@ -129,11 +152,12 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
         transducer = _transducer(name)
         for batch in batches:
             for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
-                runs = [[i for run in transducer.encode(x.as_py() or "") for i in run] for x in part.column(at)]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(runs, pa.list_(pa.int32()))], names=[*kept, "ids"])
+                runs = [[np.zeros(0, "<u4"), *transducer.encode(x.as_py() or "")] for x in part.column(at)]
+                ids = pa.array([np.concatenate(r).astype(np.int32) for r in runs], pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays([*part.columns, ids], names=[*kept, "ids"])
 
     kept_docs = docs.select(*[f"`{c}`" for c in kept])
-    return kept_docs.mapInArrow(run, kept_docs.schema.add("ids", "array<int>"))
+    return kept_docs.mapInArrow(run, T.StructType([*kept_docs.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType()))]))
 
 
 def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -153,12 +177,12 @@ def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
 
                 def seen(text: str) -> Iterator[list[int]]:
                     nonlocal count
-                    for run in transducer.encode(text):
+                    for run in transducer.ranks(text):
                         count += len(run)
-                        id_hash.update(np.array(run, "<u4").tobytes())
+                        id_hash.update(transducer.ids[run].tobytes())
                         yield run
 
-                for piece in transducer.decode(seen(value.as_py() or "")):
+                for piece in transducer.text(seen(value.as_py() or "")):
                     text_hash.update(piece.encode())
                 counts.append(count)
                 ids.append(id_hash.hexdigest())

@@ -43,7 +43,7 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
         "word_chars": F.length("_text").cast("bigint") - bare(" \t\n\x0b\x0c\r"),
         "n_symbols": bare("#*$%&|<>"),
         "_marks": F.length(F.regexp_replace("_text", r"[\p{L}\p{N}\s]+", "")),
-        "_lines": F.expr(rf"transform(filter(split(_text, '\n', -1), x -> x rlike '[^\\x20\\x09-\\x0D]'), x -> xxhash64(x))"),
+        "_lines": F.expr(r"transform(filter(split(_text, '\n', -1), x -> x rlike '[^\\x20\\x09-\\x0D]'), x -> xxhash64(x))"),
         "_windows": F.expr(f"transform(slice(_words, 1, greatest(size(_words) - {WINDOW - 1}, 0)), (w, i) -> xxhash64(slice(_words, i + 1, {WINDOW})))"),
     })
     # Only texts with a repeated window are sorted; equal windows then stand side by side.
@@ -55,9 +55,10 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
         "OR (j < size(_sorted) - 1 AND _sorted[least(j + 1, size(_sorted) - 1)].h = e.h)), e -> e.i))"))
     steps = steps.withColumns({
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint"),
+        # The row number, always 0 or more, keeps Spark from copying all steps into later filters.
         "n_repeat_words": F.expr(
-            f"coalesce(aggregate(transform(_starts, (p, j) -> CASE WHEN j = size(_starts) - 1 THEN {WINDOW} "
-            f"ELSE least({WINDOW}, _starts[least(j + 1, size(_starts) - 1)] - p) END), 0L, (a, x) -> a + x), 0L)"),
+            f"if(monotonically_increasing_id() < 0, 0L, coalesce(aggregate(transform(_starts, (p, j) -> CASE WHEN j = size(_starts) - 1 THEN {WINDOW} "
+            f"ELSE least({WINDOW}, _starts[least(j + 1, size(_starts) - 1)] - p) END), 0L, (a, x) -> a + x), 0L))"),
     })
     words = F.greatest("n_words", F.lit(1))
     steps = steps.withColumns({
