@@ -8,28 +8,26 @@ from keyscout.schemas import PROFILE
 
 T0 = datetime(2026, 7, 2, tzinfo=timezone.utc)
 
-# A small profile whose counts give known scores; table names and counts are made up for the test.
+# Invented tables; the scores follow by hand from 0.4 size + 0.3 log10(1 + links) + 0.2 name + 0.1 coverage.
 GOLDEN = [
-    ("PlanType", "PlanTypeId", 1, 2, 2),
-    ("Country", "CountryId", 1, 249, 249),
-    ("Agent", "AgentId", 1, 99092, 99092),
-    ("Account", "AccountId", 1, 127022, 127022),
-    ("Account", "PlanTypeId", 0, 127022, 2),
-    ("Account", "TierId", 0, 127022, 0),
-    ("PayMethod", "PayMethodId", 1, 127012, 127012),
-    ("PayMethodUser", "PayMethodId", 1, 172251, 111305),
-    ("PayMethodUser", "RoleTypeId", 1, 172251, 6),
-    ("AuditLog", "AuditLogId", 1, 10568622, 10568622),
+    ("CrewType", "CrewTypeId", 1, 40, 40),
+    ("Depot", "DepotId", 1, 800, 800),
+    ("Van", "VanId", 1, 20000, 20000),
+    ("Van", "CrewTypeId", 0, 20000, 30),
+    ("Van", "DepotId", 0, 20000, 400),
+    ("Van", "SpareId", 0, 20000, 0),
+    ("Trip", "TripId", 1, 2000000, 2000000),
+    ("Trip", "VanId", 0, 2000000, 15000),
 ]
 EXPECTED = {
-    ("PlanType", "PlanTypeId"): (2, "SMALL", 1, 1.0, 0.84313637641589867, True, "STRONG"),
-    ("Country", "CountryId"): (1, "SMALL", 0, 1.0, 0.5903089986991944, False, "CANDIDATE"),
-    ("Agent", "AgentId"): (1, "MEDIUM", 0, 1.0, 0.43030899869919437, False, "OTHER"),
-    ("Account", "AccountId"): (1, "MEDIUM", 0, 1.0, 0.19030899869919438, False, "OTHER"),
-    ("PayMethod", "PayMethodId"): (2, "MEDIUM", 1, 0.93816725978647686, 0.43695310239454643, False, "OTHER"),
-    ("PayMethodUser", "PayMethodId"): (2, "MEDIUM", 0, 1.0705583756345178, 0.24313637641589872, False, "OTHER"),
-    ("PayMethodUser", "RoleTypeId"): (1, "MEDIUM", 1, 1.0, 0.39030899869919433, False, "OTHER"),
-    ("AuditLog", "AuditLogId"): (1, "LARGE", 0, 1.0, 0.19030899869919438, False, "OTHER"),
+    # 0.4 + 0.3 * 0.4771212547196624 + 0.2 + 0.1 * (1 + 30 / 40) / 2
+    ("CrewType", "CrewTypeId"): (2, "SMALL", 1, 0.875, 0.8306363764158987, True, "STRONG"),
+    # 0.4 + 0.3 * 0.4771212547196624 + 0.1 * (1 + 400 / 800) / 2
+    ("Depot", "DepotId"): (2, "SMALL", 0, 0.75, 0.6181363764158987, True, "CANDIDATE"),
+    # 0.4 * 0.6 + 0.3 * 0.4771212547196624 + 0.1 * (1 + 15000 / 20000) / 2
+    ("Van", "VanId"): (2, "MEDIUM", 0, 0.875, 0.4706363764158987, False, "OTHER"),
+    # 0.3 * 0.3010299956639812 + 0.1
+    ("Trip", "TripId"): (1, "LARGE", 0, 1.0, 0.1903089986991944, False, "OTHER"),
 }
 
 
@@ -44,10 +42,10 @@ def _classified(spark, rows, config=DiscoveryConfig()):
 
 def test_golden_profile_scores(spark):
     out = _classified(spark, GOLDEN).collect()
-    assert len(out) == 12
+    assert len(out) == 8
     for r in out:
         if r["column_name_pk"] is None:
-            assert (r["table_name"], r["column_name"]) == ("Account", "TierId")
+            assert (r["table_name"], r["column_name"]) == ("Van", "SpareId")
             assert (r["pk_lookup_score"], r["is_lookup_flag"], r["lookup_class"]) == (None, False, "OTHER")
             continue
         exp = EXPECTED[(r["table_name_pk"], r["column_name_pk"])]
