@@ -73,11 +73,13 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
 
     if args.command == "profile":
         if args.approx:
-            out = profile.approx_profile(discovery.key_catalog_of(estate, config), estate.source)
+            estimates = profile.approx_profile(discovery.key_catalog_of(estate, config), estate.source)
+            store.write("key_profile_estimates", estimates)
+            out = store.read("key_profile_estimates")
         else:
             discovery.profile_stage(estate, config, store, profile.run_instant())
             out = store.read(discovery.PROFILE_TABLE)
-        out.show(50, truncate=False)
+        out.show(max(1, out.count()), truncate=False)  # one row per key column
         return 0
 
     edges = discovery.discover_lookups(estate, config, store)

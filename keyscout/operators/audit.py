@@ -53,23 +53,16 @@ def audit_mappings_strict(edges: DataFrame, mappings: DataFrame) -> DataFrame:
     )
 
 
-def alert_summary(findings: DataFrame, max_entries: int | None = None) -> DataFrame:
+def alert_summary(findings: DataFrame) -> DataFrame:
     """One row holding the alert message, or no row when there are no findings.
 
     Entries are the dotted column ids, sorted in binary order, repeats kept, joined with ', '.
-    With ``max_entries`` the message lists only the first entries and says how many were left out.
     """
     entry = F.concat_ws(".", *[F.col(c) for c in COLUMN_ID])
     agg = findings.select(entry.alias("_e")).agg(
         F.sort_array(F.collect_list("_e")).alias("_entries"), F.count(F.lit(1)).alias("_n")
     )
-    entries = F.col("_entries")
-    if max_entries is not None:
-        shown = F.concat_ws(", ", F.slice(entries, 1, max_entries))
-        rest = F.col("_n") - F.lit(max_entries)
-        body = F.when(rest > 0, F.concat(shown, F.lit(", ... and "), rest.cast("string"), F.lit(" more"))).otherwise(shown)
-    else:
-        body = F.concat_ws(", ", entries)
+    body = F.concat_ws(", ", "_entries")
     return agg.filter(F.col("_n") > 0).select(F.concat(F.lit(ALERT_PREFIX), body).alias("message"))
 
 

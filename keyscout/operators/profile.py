@@ -88,7 +88,11 @@ def _table_counts(df: DataFrame, table_id: tuple[str, str, str], columns: list[s
         # depend on the order in which values arrived; a plain sketch would use an order-dependent
         # estimator when it was built in a single task.
         sketch = f"hll_sketch_agg({_sketchable(ref, fields[column])}, {_lg_config_k(approx_rsd)})"
-        return f"hll_sketch_estimate(hll_union({sketch}, {sketch}))"
+        estimate = f"hll_sketch_estimate(hll_union({sketch}, {sketch}))"
+        if isinstance(fields[column], (StringType, BinaryType)):
+            # Sketches skip empty values, which count as one more.
+            estimate += f" + CAST(coalesce(max(octet_length({ref}) = 0), false) AS INT)"
+        return estimate
 
     out = []
     for gi, group in enumerate(_chunks(readable, max(1, max_columns))):
@@ -210,7 +214,7 @@ def attach_counts(key_columns: DataFrame, row_counts: DataFrame, distinct_counts
     )
 
 
-_INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
+_INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
 
 
 def _text_to_long(col: str) -> F.Column:

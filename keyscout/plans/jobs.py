@@ -418,13 +418,13 @@ def findings_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- table housekeeping
 
 def drop_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run discovery, then drop its intermediate tables and a table that never existed.
+    """Run discovery, then drop its result, its intermediate tables and a table that never existed.
 
     Returns one row per table named: whether it existed and whether it exists afterwards.
     """
     store = new_store(spark, "drop")
     discovery.discover_lookups(estate(spark, data_dir), CONFIG, store)
-    names = [f"{PROFILE_TABLE}__staging", "edges", EDGES_TABLE + "__never_written"]
+    names = [f"{PROFILE_TABLE}__staging", EDGES_TABLE, EDGES_TABLE + "__never_written"]
     existed = drop_tables(store, names)
     rows = [(n, bool(existed[n]), store.exists(n)) for n in names]
     return spark.createDataFrame(rows, "table_name string, existed boolean, exists_after boolean")

@@ -15,12 +15,17 @@ JDBC databases are opened through :func:`keyscout.sources.jdbc.JdbcSource`.
 
 from __future__ import annotations
 
+import logging
+import re
 from concurrent.futures import ThreadPoolExecutor
 from typing import Protocol
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 
 class TableSource(Protocol):
     def open(self, database: str, schema: str, table: str) -> DataFrame | None: ...
@@ -42,8 +47,10 @@ class FolderSource:
         if database != self.database or not table or "/" in table:
             return None
         try:
-            return self.spark.read.parquet(self.path_of(table))
-        except AnalysisException:
+            # A table name is not a path pattern.
+            return self.spark.read.parquet(re.sub(r"([\[\]{}*?\\])", r"\\\1", self.path_of(table)))
+        except (PySparkException, Py4JJavaError) as error:
+            log.warning("cannot read table %s.%s.%s: %s", database, schema, table, error)
             return None
 
 

@@ -129,3 +129,22 @@ def test_isolated_counting_survives_a_failing_scan(spark):
     got = {r["column_name"]: (r["total_rows"], r["distinct_values"])
            for r in profile.profile_keys(keys, source, T0, isolate_failures=True).collect()}
     assert got == {"AId": (10, 3), "BId": (None, None)}
+
+
+def test_damaged_and_bracketed_tables_are_not_misread(spark, scratch):
+    from keyscout.sources.tables import FolderSource
+
+    spark.range(3).write.parquet(f"{scratch}/a1.parquet")
+    spark.range(5).write.parquet(f"{scratch}/b[2].parquet")
+    # A made-up damaged file.
+    spark.createDataFrame([("not a table",)], "value string").coalesce(1).write.text(f"{scratch}/bad.parquet")
+    source = FolderSource(spark, scratch, "shop")
+    assert source.open("shop", "core", "a[12]") is None and source.open("shop", "core", "bad") is None
+    assert source.open("shop", "core", "b[2]").count() == 5
+
+
+def test_counts_reject_a_trailing_line_break(spark):
+    from keyscout.operators.profile import _text_to_long
+
+    rows = spark.createDataFrame([("5\n",), (" 5 ",)], "n string").select(_text_to_long("n").alias("n")).collect()
+    assert [r.n for r in rows] == [None, 5]
