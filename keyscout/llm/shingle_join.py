@@ -20,6 +20,8 @@ BLOCK = 1024
 BLOCK_SHINGLES = 1_000_000
 COLUMNS = 4096
 RARE = 6
+PARITY_BITS = 1024
+GROUP = 4096
 
 
 @dataclass(frozen=True)
@@ -48,26 +50,35 @@ def _set_keys(values: np.ndarray, owners: np.ndarray, n: int) -> tuple[np.ndarra
 
 
 def shingle_sets(docs: DataFrame, rule: SimilarityRule) -> DataFrame:
-    """``doc_id, n_shingles, key_a, key_b``: the size of each document's set and its digest."""
+    """``doc_id, n_shingles, key_a, key_b, parity``: the size of each document's set and its digest.
+
+    Bit i of ``parity`` says whether an odd number of shingles hash to i. Two sets differ in at
+    least as many shingles as their parities differ in bits.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys = [np.zeros(0, np.int64)], [np.zeros((2, 0), np.uint64)]
+            sizes, keys, parity = [np.zeros(0, np.int64)], [np.zeros((2, 0), np.uint64)], np.zeros((batch.num_rows, PARITY_BITS // 64), np.uint64)
             for first, last, values, owners in _sets(batch.column(1), rule.words):
                 sizes.append(np.bincount(owners, minlength=last - first))
                 keys.append(np.stack(_set_keys(values, owners, last - first)))
+                bit = bytetext.mix(values ^ np.uint64(0x3C3C3C3C3C3C3C3C)) % np.uint64(PARITY_BITS)
+                np.bitwise_xor.at(parity, (owners + first, (bit // np.uint64(64)).astype(np.int64)), np.uint64(1) << (bit % np.uint64(64)))
             a, b = np.concatenate(keys, axis=1).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(sizes)), pa.array(a), pa.array(b)],
-                                             names=["doc_id", "n_shingles", "key_a", "key_b"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(np.concatenate(sizes)), pa.array(a), pa.array(b), pa.array([row.tobytes() for row in parity], pa.binary())],
+                names=["doc_id", "n_shingles", "key_a", "key_b", "parity"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, n_shingles bigint, key_a bigint, key_b bigint")
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, n_shingles bigint, key_a bigint, key_b bigint, parity binary")
 
 
-def candidates(docs: DataFrame, rule: SimilarityRule) -> DataFrame:
-    """``a, b``: links that join all documents with a common signature.
+def candidates(docs: DataFrame, sets: DataFrame, rule: SimilarityRule) -> DataFrame:
+    """``a, b``: links that join all documents with a common signature that could be similar.
 
     Every task leaves out sets that it has seen in the same batch, so a group of copies sends few
-    signatures. Sorted signatures then meet in one partition, and each document is linked to the
-    first one with the same signature: as many links as documents, not as pairs.
+    signatures. Sorted signatures then meet in one partition, and those of a single document drop
+    out. For the others the parities in ``sets`` rule out most pairs that differ in too much. What is
+    left is returned as a spanning forest: as many links as documents, not as pairs. A signature of
+    more than ``GROUP`` documents links all of them without that test.
     """
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,21 +93,71 @@ def candidates(docs: DataFrame, rule: SimilarityRule) -> DataFrame:
                 found, sets = signatures(values[used], owners[used], last - first, rule.percent)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(ids[first:last][sets])], names=["signature", "doc_id"])
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, leader = None, None
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, single = None, False  # the last row, and whether it began its group
         for batch in batches:
             if not batch.num_rows:
                 continue
-            key, ids = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            start = np.concatenate([[now is None or key[0] != now], key[1:] != key[:-1]])
-            at = np.maximum.accumulate(np.where(start, np.arange(len(key)), -1))
-            first = np.where(at >= 0, ids[at], ids[0] if leader is None else leader)
-            now, leader = key[-1], first[-1]
-            pairs = np.unique(np.stack([first, ids], axis=1)[first != ids], axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+            key, ids = (batch.column(i).to_numpy() for i in range(2))
+            before = key[:1] if last is None else np.array([last[0]])
+            start = np.concatenate([[last is None or key[0] != before[0]], key[1:] != key[:-1]])
+            begun = np.concatenate([[single], start[:-1]])
+            earlier = np.concatenate([ids[:1] if last is None else [last[1]], ids[:-1]])
+            second = ~start & begun
+            last, single = (key[-1], ids[-1]), bool(start[-1])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([key[~start], key[second]])), pa.array(np.concatenate([ids[~start], earlier[second]]))],
+                                             names=["signature", "doc_id"])
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, common = None, None  # rows of the last signature so far; a very common signature and its first document
+        for batch in batches:
+            key, ids = (batch.column(i).to_numpy() for i in range(2))
+            if common is not None:
+                more = key == common[0]
+                yield _links(np.full(more.sum(), common[1]), ids[more])
+                batch = batch.filter(pa.array(~more))
+            table = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch], batch.schema)
+            if not table.num_rows:
+                continue
+            key = table.column(0).to_numpy()
+            done = int(np.searchsorted(key, key[-1]))
+            yield _possible(table.slice(0, done), rule.percent)
+            held = table.slice(done)
+            if held.num_rows > GROUP:
+                ids = held.column(1).to_numpy()
+                yield _links(np.full(len(ids), ids[0]), ids)
+                common, held = (key[-1], ids[0]), None
+        if held is not None:
+            yield _possible(held, rule.percent)
 
     signed = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(sign, "signature bigint, doc_id bigint")
-    return signed.repartition("signature").sortWithinPartitions("signature", "doc_id").mapInArrow(link, "a bigint, b bigint").distinct()
+    found = signed.repartition("signature").sortWithinPartitions("signature").mapInArrow(shared, "signature bigint, doc_id bigint")
+    known = found.join(sets.select("doc_id", "n_shingles", "parity"), "doc_id").select("signature", "doc_id", "n_shingles", "parity")
+    return known.repartition("signature").sortWithinPartitions("signature").mapInArrow(link, "a bigint, b bigint").distinct()
+
+
+def _links(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(a[a != b], pa.int64()), pa.array(b[a != b], pa.int64())], names=["a", "b"])
+
+
+def _possible(rows: pa.Table, percent: int) -> pa.RecordBatch:
+    """Joins the rows of each signature whose sizes and parities allow a link."""
+    n = rows.num_rows
+    if not n:
+        return _links(np.zeros(0, np.int64), np.zeros(0, np.int64))
+    key, ids, size = (rows.column(i).to_numpy() for i in range(3))
+    parity = np.frombuffer(b"".join(rows.column(3).to_pylist()), np.uint64).reshape(n, -1)
+    root, step, left = np.arange(n), 1, np.arange(n - 1)
+    while len(left):
+        left = left[left + step < n]
+        left = left[key[left] == key[left + step]]
+        apart = left[root[left] != root[left + step]]
+        differ = np.bitwise_count(parity[apart] ^ parity[apart + step]).sum(1, dtype=np.int64)
+        near = apart[differ * (100 + percent) <= (size[apart] + size[apart + step]) * (100 - percent)]
+        if len(near):
+            root = roots(n, np.concatenate([near, np.arange(n)]), np.concatenate([near + step, root]))
+        step += 1
+    return _links(ids[root], ids)
 
 
 def _shared(values: np.ndarray, owners: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -188,10 +249,10 @@ def similar_documents(docs: DataFrame, rule: SimilarityRule | None = None) -> Da
     into families, and within a family every pair of sets is compared exactly, block by block.
     """
     rule = rule or SimilarityRule()
-    sets = saved(shingle_sets(docs, rule), "shingle-sets")
+    sets = found = saved(shingle_sets(docs, rule), "shingle-sets")
     first = sets.filter("n_shingles > 0").groupBy("key_a", "key_b").agg(F.min("doc_id").alias("leader"))
     sets = saved(sets.join(first, ["key_a", "key_b"], "left").select("doc_id", "n_shingles", F.coalesce("leader", "doc_id").alias("leader")), "set-leaders")
-    pairs = candidates(docs, rule)
+    pairs = candidates(docs, found, rule)
     for end in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("doc_id").alias(end), F.col("leader").alias(f"_{end}")), end)
     families = components(pairs.select(F.col("_a").alias("a"), F.col("_b").alias("b")))
