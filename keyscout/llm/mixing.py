@@ -69,8 +69,10 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: int = MOST_
     rows = rows.withColumn("_more", F.lit(0).cast("bigint"))
     per_source = Window.partitionBy("source_no")
     for turn in range(rounds):
-        taken = rows.groupBy("source_no").agg(F.sum((F.col("copies") + F.col("_more")) * F.col("size")).alias("_taken"))
-        rows = rows.join(taken, "source_no").withColumn("_gap", F.col("target") - F.col("_taken"))
+        # Rows are dealt by source and part, never by source alone.
+        taken = rows.groupBy("source_no", "_part").agg(F.sum((F.col("copies") + F.col("_more")) * F.col("size")).alias("_taken"))
+        taken = taken.withColumn("_taken", F.sum("_taken").over(per_source))
+        rows = rows.join(taken, ["source_no", "_part"]).withColumn("_gap", F.col("target") - F.col("_taken"))
         able = (F.col("_more") == 0) & (F.col("copies") < most) & (F.col("size") > 0) & (F.col("size") <= F.col("_gap"))
         rows = rows.withColumn("_try", F.when(able, F.col("size")).otherwise(0))
         parts = rows.groupBy("source_no", "_part").agg(F.sum("_try").alias("_sum"))
