@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyscout.llm import bytetext
+from keyscout.llm.bytetext import mix
 from keyscout.llm.components import components
 from keyscout.llm.signatures import signatures
 from keyscout.llm.storage import saved
@@ -20,7 +21,7 @@ BLOCK = 1024
 BLOCK_SHINGLES = 1_000_000
 COLUMNS = 4096
 RARE = 6
-PARITY_BITS = 1024
+LEAST_PARITY = 128
 GROUP = 4096
 
 
@@ -44,11 +45,24 @@ def _sets(column: pa.Array, words: int) -> Iterator[tuple[int, int, np.ndarray,
 def _set_keys(values: np.ndarray, owners: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """128 bits that are equal for equal sets."""
     keys = np.zeros((2, n), np.uint64)
-    np.add.at(keys[0], owners, bytetext.mix(values))
-    np.add.at(keys[1], owners, bytetext.mix(values ^ np.uint64(0xA5A5A5A5A5A5A5A5)))
+    np.add.at(keys[0], owners, mix(values))
+    np.add.at(keys[1], owners, mix(values ^ np.uint64(0xA5A5A5A5A5A5A5A5)))
     return keys[0], keys[1]
 
 
+def _parities(values: np.ndarray, owners: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The parity bits of all sets one after the other, as bytes, and how many bytes each set has.
+
+    A set gets a power of two of bits that isn't below its size. Halves of such bits can be laid
+    over each other, so sets of different sizes can still be compared.
+    """
+    bits = np.left_shift(1, np.ceil(np.log2(np.maximum(sizes, LEAST_PARITY))).astype(np.int64))
+    first = np.cumsum(bits) - bits
+    at = mix(values ^ np.uint64(0x3C3C3C3C3C3C3C3C)) & (bits[owners] - 1).astype(np.uint64)
+    odd = np.bincount(first[owners] + at.astype(np.int64), minlength=int(bits.sum())) & 1
+    return np.packbits(odd.astype(np.uint8)), bits // 8
+
+
 def shingle_sets(docs: DataFrame, rule: SimilarityRule) -> DataFrame:
     """``doc_id, n_shingles, key_a, key_b, parity``: the size of each document's set and its digest.
 
@@ -57,16 +71,14 @@ def shingle_sets(docs: DataFrame, rule: SimilarityRule) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, parity = [np.zeros(0, np.int64)], [np.zeros((2, 0), np.uint64)], np.zeros((batch.num_rows, PARITY_BITS // 64), np.uint64)
             for first, last, values, owners in _sets(batch.column(1), rule.words):
-                sizes.append(np.bincount(owners, minlength=last - first))
-                keys.append(np.stack(_set_keys(values, owners, last - first)))
-                bit = bytetext.mix(values ^ np.uint64(0x3C3C3C3C3C3C3C3C)) % np.uint64(PARITY_BITS)
-                np.bitwise_xor.at(parity, (owners + first, (bit // np.uint64(64)).astype(np.int64)), np.uint64(1) << (bit % np.uint64(64)))
-            a, b = np.concatenate(keys, axis=1).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.concatenate(sizes)), pa.array(a), pa.array(b), pa.array([row.tobytes() for row in parity], pa.binary())],
-                names=["doc_id", "n_shingles", "key_a", "key_b", "parity"])
+                sizes = np.bincount(owners, minlength=last - first)
+                a, b = (key.view(np.int64) for key in _set_keys(values, owners, last - first))
+                parity, lengths = _parities(values, owners, sizes)
+                ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+                parity = pa.Array.from_buffers(pa.binary(), last - first, [None, pa.py_buffer(ends), pa.py_buffer(parity)])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), pa.array(sizes), pa.array(a), pa.array(b), parity],
+                                                 names=["doc_id", "n_shingles", "key_a", "key_b", "parity"])
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, n_shingles bigint, key_a bigint, key_b bigint, parity binary")
 
@@ -76,9 +88,10 @@ def candidates(docs: DataFrame, sets: DataFrame, rule: SimilarityRule) -> DataFr
 
     Every task leaves out sets that it has seen in the same batch, so a group of copies sends few
     signatures. Sorted signatures then meet in one partition, and those of a single document drop
-    out. For the others the parities in ``sets`` rule out most pairs that differ in too much. What is
-    left is returned as a spanning forest: as many links as documents, not as pairs. A signature of
-    more than ``GROUP`` documents links all of them without that test.
+    out. Documents that share a passage share many signatures; each set of documents that meets
+    goes on only once. There the parities in ``sets`` rule out most pairs that differ in too much.
+    What is left is returned as a spanning forest: as many links as documents, not as pairs. A
+    signature of more than ``GROUP`` documents links all of them without that test.
     """
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,19 +107,27 @@ def candidates(docs: DataFrame, sets: DataFrame, rule: SimilarityRule) -> DataFr
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(ids[first:last][sets])], names=["signature", "doc_id"])
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, single = None, False  # the last row, and whether it began its group
+        key, ids, common = np.zeros(0, np.int64), np.zeros(0, np.int64), None
         for batch in batches:
             if not batch.num_rows:
                 continue
-            key, ids = (batch.column(i).to_numpy() for i in range(2))
-            before = key[:1] if last is None else np.array([last[0]])
-            start = np.concatenate([[last is None or key[0] != before[0]], key[1:] != key[:-1]])
-            begun = np.concatenate([[single], start[:-1]])
-            earlier = np.concatenate([ids[:1] if last is None else [last[1]], ids[:-1]])
-            second = ~start & begun
-            last, single = (key[-1], ids[-1]), bool(start[-1])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([key[~start], key[second]])), pa.array(np.concatenate([ids[~start], earlier[second]]))],
-                                             names=["signature", "doc_id"])
+            new = batch.column(0).to_numpy()
+            if common is not None:
+                more = int(np.searchsorted(new, common, "right"))
+                yield _meetings(new[:more], batch.column(1).to_numpy()[:more], common)
+                batch, new = batch.slice(more), new[more:]
+                if not len(new):
+                    continue
+                common = None
+            key, ids = np.concatenate([key, new]), np.concatenate([ids, batch.column(1).to_numpy()])
+            done = int(np.searchsorted(key, key[-1]))
+            yield _meetings(key[:done], ids[:done])
+            key, ids = key[done:], ids[done:]
+            if len(key) > GROUP:
+                common = key[-1]
+                yield _meetings(key, ids, common)
+                key, ids = key[:0], ids[:0]
+        yield _meetings(key, ids)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, common = None, None  # rows of the last signature so far; a very common signature and its first document
@@ -131,7 +152,7 @@ def candidates(docs: DataFrame, sets: DataFrame, rule: SimilarityRule) -> DataFr
             yield _possible(held, rule.percent)
 
     signed = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(sign, "signature bigint, doc_id bigint")
-    found = signed.repartition("signature").sortWithinPartitions("signature").mapInArrow(shared, "signature bigint, doc_id bigint")
+    found = signed.repartition("signature").sortWithinPartitions("signature").mapInArrow(shared, "signature bigint, doc_id bigint").distinct()
     known = found.join(sets.select("doc_id", "n_shingles", "parity"), "doc_id").select("signature", "doc_id", "n_shingles", "parity")
     return known.repartition("signature").sortWithinPartitions("signature").mapInArrow(link, "a bigint, b bigint").distinct()
 
@@ -140,20 +161,68 @@ def _links(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a[a != b], pa.int64()), pa.array(b[a != b], pa.int64())], names=["a", "b"])
 
 
+def _meetings(key: np.ndarray, ids: np.ndarray, common: int | None = None) -> pa.RecordBatch:
+    """The documents of each signature that has more than one, under a number made from their ids.
+
+    Equal groups of documents thus get one number. A ``common`` signature keeps its own, since its
+    documents aren't all at hand.
+    """
+    if common is not None:
+        key = np.full(len(ids), common)
+    elif len(key):
+        start = np.concatenate([[True], key[1:] != key[:-1]])
+        group = np.cumsum(start) - 1
+        total = np.zeros(group[-1] + 1, np.uint64)
+        np.add.at(total, group, mix(ids.view(np.uint64)))
+        several = np.bincount(group)[group] > 1
+        key, ids = total[group][several].view(np.int64), ids[several]
+        order = np.lexsort((ids, key))
+        key, ids = key[order], ids[order]
+        fresh = np.ones(len(key), bool)
+        fresh[1:] = (key[1:] != key[:-1]) | (ids[1:] != ids[:-1])
+        key, ids = key[fresh], ids[fresh]
+    return pa.RecordBatch.from_arrays([pa.array(key, pa.int64()), pa.array(ids, pa.int64())], names=["signature", "doc_id"])
+
+
+def _overlaid(column: pa.ChunkedArray) -> tuple[np.ndarray, dict[int, tuple[np.ndarray, np.ndarray]]]:
+    """The length of every parity in words, and per length all parities that aren't shorter, laid
+    over themselves down to it: the place of each row, and the words."""
+    parts = column.to_pylist()
+    words = np.array([len(p) // 8 for p in parts])
+    levels, rows, held = {}, np.zeros(0, np.int64), np.zeros((0, 2 * int(words.max())), np.uint64)
+    length = int(words.max())
+    while length >= words.min():
+        held = held[:, :length] ^ held[:, length:]
+        here = np.flatnonzero(words == length)
+        rows = np.concatenate([rows, here])
+        held = np.concatenate([held, np.frombuffer(b"".join(parts[i] for i in here), np.uint64).reshape(-1, length)])
+        place = np.zeros(len(parts), np.int64)
+        place[rows] = np.arange(len(rows))
+        levels[length] = place, held
+        length //= 2
+    return words, levels
+
+
 def _possible(rows: pa.Table, percent: int) -> pa.RecordBatch:
     """Joins the rows of each signature whose sizes and parities allow a link."""
     n = rows.num_rows
     if not n:
         return _links(np.zeros(0, np.int64), np.zeros(0, np.int64))
     key, ids, size = (rows.column(i).to_numpy() for i in range(3))
-    parity = np.frombuffer(b"".join(rows.column(3).to_pylist()), np.uint64).reshape(n, -1)
+    words, levels = _overlaid(rows.column(3))
     root, step, left = np.arange(n), 1, np.arange(n - 1)
     while len(left):
         left = left[left + step < n]
         left = left[key[left] == key[left + step]]
-        apart = left[root[left] != root[left + step]]
-        differ = np.bitwise_count(parity[apart] ^ parity[apart + step]).sum(1, dtype=np.int64)
-        near = apart[differ * (100 + percent) <= (size[apart] + size[apart + step]) * (100 - percent)]
+        one = left[root[left] != root[left + step]]
+        one = one[100 * np.minimum(size[one], size[one + step]) >= percent * np.maximum(size[one], size[one + step])]
+        differ, level = np.zeros(len(one), np.int64), np.minimum(words[one], words[one + step])
+        for length in np.unique(level):
+            place, held = levels[int(length)]
+            mine = np.flatnonzero(level == length)
+            for few in np.array_split(mine, len(mine) * int(length) // 4_000_000 + 1):
+                differ[few] = np.bitwise_count(held[place[one[few]]] ^ held[place[one[few] + step]]).sum(1, dtype=np.int64)
+        near = one[differ * (100 + percent) <= (size[one] + size[one + step]) * (100 - percent)]
         if len(near):
             root = roots(n, np.concatenate([near, np.arange(n)]), np.concatenate([near + step, root]))
         step += 1
