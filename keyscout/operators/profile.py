@@ -175,7 +175,7 @@ def _collect_isolated(per_table: list[list[DataFrame]], parallelism: int = 8) ->
         try:
             return [tuple(r) for part in parts for r in part.collect()]
         except Exception as exc:
-            log.warning("table could not be counted, its counts stay NULL: %s", str(exc).splitlines()[0][:300])
+            log.warning("table could not be counted, its counts stay NULL: %s", exc)
             return []
 
     if not per_table:

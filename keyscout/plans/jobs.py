@@ -437,7 +437,8 @@ EVENT_TABLE = "order_event"
 
 def profile_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the event table through the stateful key profile and return the final profile."""
-    stream = file_stream(spark, data_dir.rstrip("/"), f"{EVENT_TABLE}.parquet")
+    root, name = data_dir.rstrip("/"), f"{EVENT_TABLE}.parquet"
+    stream = file_stream(spark, f"{root}/{name}") if fs.is_folder(spark, f"{root}/{name}") else file_stream(spark, root, name)
     keys = [c for c in stream.columns if c.lower().endswith("id")]
     folder = fs.fresh_folder(spark, "event-profile")
     query = start_key_profile(stream, keys, f"{folder}/updates", f"{folder}/checkpoint")

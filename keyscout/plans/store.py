@@ -18,6 +18,7 @@ version per change is cheap even when the profiled tables hold petabytes.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 
@@ -53,7 +54,7 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def _versions(self, name: str) -> list[str]:
-        return [c for c in fs.list_children(self.spark, self.table_path(name)) if c.startswith("v")]
+        return [c for c in fs.list_children(self.spark, self.table_path(name)) if re.match(r"v\d+-", c)]
 
     def current_version(self, name: str) -> str | None:
         """Path of the newest complete version, or None if the table is absent or dropped."""
@@ -70,8 +71,9 @@ class TableStore:
         return self.current_version(name) is not None
 
     def _new_version_path(self, name: str) -> str:
-        # Strictly increasing within this store, so a later write always sorts after an earlier one.
-        self._last_stamp = max(self._last_stamp + 1, time.time_ns() // 1000)
+        # After every version there is, also those written by a machine whose clock is ahead.
+        newest = max((int(v[1:].split("-")[0]) for v in self._versions(name)), default=0)
+        self._last_stamp = max(self._last_stamp + 1, newest + 1, time.time_ns() // 1000)
         path = f"{self.table_path(name)}/v{self._last_stamp:020d}-{uuid.uuid4().hex[:8]}"
         self._own_versions.setdefault(name, []).append(path)
         return path
@@ -167,11 +169,10 @@ def upsert_changed(target: DataFrame, source: DataFrame, keys: list[str], compar
     take_source = f"(_in_t IS NULL OR (_in_s IS NOT NULL AND NOT ({same})))"
     out = [f"CASE WHEN {take_source} THEN {q('_s_' + c)} ELSE {q('_t_' + c)} END AS {q(c)}" for c in columns]
     if check_duplicates:
-        first = columns.index(keys[0])
         key_text = "to_json(named_struct(" + ", ".join(f"{sql_string(k)}, {q('_s_' + k)}" for k in keys) + "))"
-        out[first] = (f"CASE WHEN _n_s > 1 THEN raise_error(concat({sql_string(DUPLICATE_KEY_MESSAGE)}, {key_text})) "
-                      f"WHEN {take_source} THEN {q('_s_' + columns[first])} ELSE {q('_t_' + columns[first])} END "
-                      f"AS {q(columns[first])}")
+        # A filter stays in the plan whichever columns are read.
+        joined = joined.filter(f"CASE WHEN _n_s > 1 THEN CAST(raise_error(concat({sql_string(DUPLICATE_KEY_MESSAGE)}, {key_text})) "
+                               f"AS BOOLEAN) ELSE true END")
     return joined.selectExpr(*out)
 
 
@@ -201,7 +202,7 @@ def merge_into(store: TableStore, name: str, source: DataFrame, keys: list[str],
 
 def _duplicate_detail(text: str) -> str:
     start = text.index(DUPLICATE_KEY_MESSAGE)
-    return text[start:].splitlines()[0][:500]
+    return text[start:].splitlines()[0]
 
 
 def replace_table(store: TableStore, name: str, df: DataFrame) -> DataFrame:

@@ -22,6 +22,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(_fs(spark, path).exists(_path(spark, path)))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    return exists(spark, path) and bool(_fs(spark, path).getFileStatus(_path(spark, path)).isDirectory())
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the direct children of a directory; empty if it does not exist."""
     fs = _fs(spark, path)
@@ -83,6 +87,7 @@ __all__ = [
     "delete_own",
     "exists",
     "fresh_folder",
+    "is_folder",
     "list_children",
     "local_path",
     "mkdirs",

@@ -75,3 +75,22 @@ def test_tsv_round_trip(spark, scratch):
     assert "2025-07-01 00:00:00.000000 UTC" in text and '"t\tab"' in text and '"s,x"' in text
     assert text.splitlines()[0] == "\t".join(PROFILE.fieldNames())
     assert text.count("database_name\t") == 1
+
+
+def test_write_after_one_from_a_clock_ahead(spark, scratch, monkeypatch):
+    now = st.time.time_ns()
+    monkeypatch.setattr(st.time, "time_ns", lambda: now + 3600 * 10**9)
+    st.TableStore(spark, scratch).write("t", spark.range(1))
+    monkeypatch.setattr(st.time, "time_ns", lambda: now)
+    later = st.TableStore(spark, scratch)
+    later.write("t", spark.range(2))
+    assert later.read("t").count() == 2
+
+
+def test_repeated_key_fails_whichever_columns_are_read(spark):
+    target = spark.createDataFrame([(1, 1, "x", OLD)], DDL)
+    source = spark.createDataFrame([(2, 1, "x", NEW), (2, 3, "x", NEW)], DDL)
+    merged = st.upsert_changed(target, source, ["k"], ["a"])
+    for read in (merged.count, merged.select("a").collect):
+        with pytest.raises(Exception, match="repeats key"):
+            read()

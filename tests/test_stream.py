@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from keyscout.plans import jobs
 from keyscout.streaming.key_profile import current_key_profile, file_stream, start_key_profile
 
 
@@ -22,3 +23,9 @@ def test_stream_profile_resumes_without_double_counting(spark, scratch, sf_small
     total = events.count()
     expected = {c: (total, events.select(c).dropna().distinct().count()) for c in keys}
     assert got == expected
+
+
+def test_event_table_as_a_folder_of_files(spark, scratch, sf_small):
+    events = spark.read.parquet(f"{sf_small}/order_event.parquet")
+    events.repartition(3).write.parquet(f"{scratch}/order_event.parquet")
+    assert sorted(jobs.profile_event_stream(spark, scratch).collect()) == sorted(jobs.profile_event_stream(spark, sf_small).collect())
