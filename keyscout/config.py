@@ -64,8 +64,8 @@ class DiscoveryConfig:
     # rows as wide as the group, so wide tables are split into groups to bound shuffle row width.
     max_columns_per_scan: int = 16
     # Count each table in its own job so that a table whose scan fails gets NULL counts instead
-    # of failing the run (costs one job per table instead of one job for all).
-    isolate_failures: bool = False
+    # of failing the run. Without it all tables share one job, and one damaged block stops it.
+    isolate_failures: bool = True
 
     def with_(self, **changes) -> "DiscoveryConfig":
         return replace(self, **changes)

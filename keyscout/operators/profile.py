@@ -12,7 +12,8 @@ This is the only step that touches business rows, so it is built for volume:
   :func:`approx_profile` is the separate, sketch-based option for very large tables.
 * **Wide tables** are split into groups of at most ``max_columns_per_scan`` key columns, which
   bounds the ``Expand`` fan-out per input row.
-* **Failure isolation.** A table the source cannot open gets NULL counts and the run goes on.
+* **Failure isolation.** A table that cannot be opened, or whose scan fails, gets NULL counts and
+  the run goes on.
 
 The Spark driver only handles the list of key-column names (metadata, one row per key column), which
 it needs in order to build one aggregate per table; business rows never reach Python.
@@ -258,7 +259,7 @@ def collect_key_columns(key_columns: DataFrame) -> list[tuple]:
 
 
 def profile_keys(key_columns: DataFrame, source: TableSource, load_ts: datetime,
-                 max_columns_per_scan: int = 16, isolate_failures: bool = False) -> DataFrame:
+                 max_columns_per_scan: int = 16, isolate_failures: bool = True) -> DataFrame:
     """The 8-column profile of every key column: counts from one aggregate per readable table,
     NULL counts for tables that cannot be read, and one load time on every row."""
     spark = key_columns.sparkSession

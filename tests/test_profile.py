@@ -49,7 +49,7 @@ def test_wide_tables_split_and_partitioning_do_not_change_counts(spark):
 def test_one_scan_per_table_with_key_columns_only(spark, sf_small):
     df = spark.read.parquet(f"{sf_small}/work_order.parquet")
     keys = _keys(spark, [("fieldops", "maint", "work_order", c, 0) for c in ("WorkOrderId", "SiteId", "IsValid")])
-    out = profile.profile_keys(keys, FrameSource({("fieldops", "maint", "work_order"): df}), T0)
+    out = profile.profile_keys(keys, FrameSource({("fieldops", "maint", "work_order"): df}), T0, isolate_failures=False)
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 1
     assert "Description" not in plan and "CreatedAt" not in plan
@@ -127,7 +127,7 @@ def test_isolated_counting_survives_a_failing_scan(spark):
     source = FrameSource({("db", "s", "good"): good, ("db", "s", "bad"): bad})
     keys = _keys(spark, [("db", "s", "good", "AId", 0), ("db", "s", "bad", "BId", 0)])
     got = {r["column_name"]: (r["total_rows"], r["distinct_values"])
-           for r in profile.profile_keys(keys, source, T0, isolate_failures=True).collect()}
+           for r in profile.profile_keys(keys, source, T0).collect()}
     assert got == {"AId": (10, 3), "BId": (None, None)}
 
 
