@@ -9,7 +9,8 @@ that calls :func:`main`.
 
 With ``--store`` the profile and the published edges live in that folder across runs, so each run
 merges into the previous profile (unchanged rows keep their load time) and replaces the published
-edges only when the new ones are complete. Without it, a fresh folder under
+edges only when the new ones are complete. ``audit`` checks the edges that the store has published,
+as they are, and discovers them only where there are none. Without a store, a fresh folder under
 ``spark.checkpoint.dir`` is used.
 """
 
@@ -27,7 +28,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="keyscout", description="Key profiling and lookup-table discovery.")
     sub = parser.add_subparsers(dest="command", required=True)
     for name, text in (("discover", "profile, link, score and classify; publish the edges"),
-                       ("audit", "discover, then report candidates without a usable mapping"),
+                       ("audit", "report candidates without a usable mapping, from the store's published edges if it has any"),
                        ("profile", "profile the registered tables only")):
         cmd = sub.add_parser(name, help=text)
         cmd.add_argument("estate", help="folder with the registry, catalogs, mappings and source tables")
@@ -80,7 +81,10 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
         out.show(max(1, out.count()), truncate=False)  # one row per key column
         return 0
 
-    edges = discovery.discover_lookups(estate, config, store)
+    if args.command == "audit" and store.exists(discovery.EDGES_TABLE):
+        edges = store.read(discovery.EDGES_TABLE)  # no source table is opened
+    else:
+        edges = discovery.discover_lookups(estate, config, store)
     if args.command == "discover":
         edges.groupBy("lookup_class").count().orderBy("lookup_class").show()
         print(f"published: {store.current_version(discovery.EDGES_TABLE)}")

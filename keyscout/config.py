@@ -60,12 +60,9 @@ class DiscoveryConfig:
     table_name_pattern: str = _suffix_pattern(LOOKUP_TABLE_SUFFIXES)
     column_name_pattern: str = _suffix_pattern(LOOKUP_COLUMN_SUFFIXES)
     scoring: Scoring = field(default_factory=Scoring)
-    # Largest number of key columns counted in one scan. Catalyst's distinct-count rewrite emits
-    # rows as wide as the group, so wide tables are split into groups to bound shuffle row width.
-    max_columns_per_scan: int = 16
-    # Count each table in its own job so that a table whose scan fails gets NULL counts instead
-    # of failing the run. Without it all tables share one job, and one damaged block stops it.
-    isolate_failures: bool = True
+    # Most key columns of a table counted in one scan; None counts all at once. A limit keeps
+    # fewer values on the shuffle disks at a time, but reads the table once per group of columns.
+    max_columns_per_scan: int | None = None
 
     def with_(self, **changes) -> "DiscoveryConfig":
         return replace(self, **changes)

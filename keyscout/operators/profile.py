@@ -2,16 +2,15 @@
 
 This is the only step that touches business rows, so it is built for volume:
 
-* **One scan per table.** All key columns of a table are counted in one aggregate. Catalyst
-  rewrites several ``count(DISTINCT c)`` into one ``Expand`` followed by a two-level hash
-  aggregate, so the table is read once and only its key columns reach the scan's read schema.
+* **One scan per table.** All key columns of a table are counted in one pass, however many there
+  are, and only they reach the scan's read schema.
+* **Narrow rows.** Each value travels as its column's number and the value itself, so a row is
+  equally short for two key columns and for two hundred.
 * **Map-side de-duplication.** The partial aggregate removes repeated values inside each task
   before the shuffle, so a hot value (say a third of all rows) costs one row per task, never a
   skewed partition.
 * **Exact counts.** Ratios of these counts feed thresholds, so they are never approximated here;
   :func:`approx_profile` is the separate, sketch-based option for very large tables.
-* **Wide tables** are split into groups of at most ``max_columns_per_scan`` key columns, which
-  bounds the ``Expand`` fan-out per input row.
 * **Failure isolation.** A table that cannot be opened, or whose scan fails, gets NULL counts and
   the run goes on.
 
@@ -26,15 +25,16 @@ import math
 from collections import OrderedDict
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, ByteType, IntegerType, LongType, ShortType, StringType
+from pyspark.sql.types import (
+    BinaryType, BooleanType, ByteType, DataType, DateType, DoubleType, FloatType, IntegerType, IntegralType, LongType,
+    ShortType, StringType, TimestampType,
+)
 
 from keyscout.functions.text import sql_identifier, sql_string
 from keyscout.schemas import COLUMN_ID, KEY_CATALOG, PROFILE, PROFILE_COLUMNS, TABLE_ID
-from keyscout.sources import fs
 from keyscout.sources.tables import TableSource, open_all
 
 log = logging.getLogger("keyscout")
@@ -58,52 +58,73 @@ def _group_by_table(columns: list[tuple[str, str, str, str]]) -> "OrderedDict[tu
     return tables
 
 
-def _chunks(items: list[str], size: int) -> list[list[str]]:
+def _chunks(items: list[str], size: int | None) -> list[list[str]]:
+    size = size or max(1, len(items))
     return [items[i:i + size] for i in range(0, len(items), size)] or [[]]
 
 
-def _table_counts(df: DataFrame, table_id: tuple[str, str, str], columns: list[str],
-                  max_columns: int, approx_rsd: float | None) -> list[DataFrame]:
-    """Aggregates of one table: one row per requested column, from one scan per column group.
+def _number_and_text(ref: str, dtype: DataType) -> tuple[str, str]:
+    """A value as a whole number or else as text; different values of one type stay different."""
+    if isinstance(dtype, (BooleanType, IntegralType)):
+        return f"CAST({ref} AS BIGINT)", "NULL"
+    if isinstance(dtype, DateType):
+        return f"CAST(unix_date({ref}) AS BIGINT)", "NULL"
+    if isinstance(dtype, TimestampType):
+        return f"unix_micros({ref})", "NULL"
+    if isinstance(dtype, (FloatType, DoubleType)):
+        return "NULL", f"CAST({ref} + 0D AS STRING)"  # makes -0 and 0 one value
+    if isinstance(dtype, BinaryType):
+        return "NULL", f"hex({ref})"
+    return "NULL", f"CAST({ref} AS STRING)"
+
+
+def _entries(table_id: tuple[str, str, str], columns: list[tuple[str, str, str]], value: str) -> str:
+    """SQL that makes one row per ``(column, rows, distinct)`` of a table, the last two being SQL."""
+    ids = ", ".join(f"{sql_string(v)} AS {n}" for v, n in zip(table_id, TABLE_ID))
+    rows = [f"struct({ids}, {sql_string(c)} AS column_name, {n} AS total_rows, {d} AS {value})" for c, n, d in columns]
+    return f"inline(array({', '.join(rows)}))"
 
-    Each group is one global aggregate (a single row of counts) and one ``inline`` that turns that
-    row into one row per column. Both are written as SQL expressions, so building the plan costs
-    two calls into the JVM per group however many columns it has.
+
+def table_counts(df: DataFrame, table_id: tuple[str, str, str], columns: list[str]) -> DataFrame:
+    """Exact counts of one table, from one scan: one row per requested column.
+
+    A column that the table lacks has a NULL distinct count. An empty table gives zeros.
     """
     fields = {f.name: f.dataType for f in df.schema.fields}
     readable = [c for c in columns if c in fields]
-    missing = [c for c in columns if c not in fields]
-    value_type = "double" if approx_rsd is not None else "bigint"
-    value_name = "distinct_values" if approx_rsd is None else "distinct_estimate"
-    ids = ", ".join(f"{sql_string(v)} AS {n}" for v, n in zip(table_id, TABLE_ID))
-
-    def entry(column: str, value: str) -> str:
-        return (f"struct({ids}, {sql_string(column)} AS column_name, _rows AS total_rows, "
-                f"CAST({value} AS {value_type}) AS {value_name})")
+    values = [_number_and_text(sql_identifier(c), fields[c]) for c in readable] or [("NULL", "NULL")]
+    pairs = ", ".join(f"struct({i} AS _c, CAST({n} AS BIGINT) AS _n, CAST({t} AS STRING) AS _t)" for i, (n, t) in enumerate(values))
+    found = df.selectExpr(f"inline(array({pairs}))").groupBy("_c", "_n", "_t").agg(F.count(F.lit(1)).alias("_rows"))
+    found = found.groupBy("_c").agg(F.sum("_rows").alias("r"), F.expr("count_if(_n IS NOT NULL OR _t IS NOT NULL)").alias("d"))
+    # One small map, so that an empty table still gives its rows.
+    found = found.agg(F.map_from_entries(F.collect_list(F.struct("_c", F.struct("r", "d")))).alias("_m"))
+    place = {c: i for i, c in enumerate(readable)}
+    return found.selectExpr(_entries(table_id, [
+        (c, "coalesce(_m[0].r, 0L)", f"coalesce(_m[{place[c]}].d, 0L)" if c in place else "CAST(NULL AS BIGINT)")
+        for c in columns], "distinct_values"))
+
+
+def table_estimates(df: DataFrame, table_id: tuple[str, str, str], columns: list[str], rsd: float) -> DataFrame:
+    """Like :func:`table_counts`, with sketch estimates of the distinct counts."""
+    fields = {f.name: f.dataType for f in df.schema.fields}
+    size = _lg_config_k(rsd)
 
-    def distinct(column: str) -> str:
+    def estimate(column: str) -> str:
+        if column not in fields:
+            return "CAST(NULL AS DOUBLE)"
         ref = sql_identifier(column)
-        if approx_rsd is None:
-            return f"count(DISTINCT {ref})"
         # The union of the sketch with itself is estimated from its buckets alone, which do not
         # depend on the order in which values arrived; a plain sketch would use an order-dependent
         # estimator when it was built in a single task.
-        sketch = f"hll_sketch_agg({_sketchable(ref, fields[column])}, {_lg_config_k(approx_rsd)})"
-        estimate = f"hll_sketch_estimate(hll_union({sketch}, {sketch}))"
+        sketch = f"hll_sketch_agg({_sketchable(ref, fields[column])}, {size})"
+        found = f"hll_sketch_estimate(hll_union({sketch}, {sketch}))"
         if isinstance(fields[column], (StringType, BinaryType)):
             # Sketches skip empty values, which count as one more.
-            estimate += f" + CAST(coalesce(max(octet_length({ref}) = 0), false) AS INT)"
-        return estimate
+            found += f" + CAST(coalesce(max(octet_length({ref}) = 0), false) AS INT)"
+        return f"CAST({found} AS DOUBLE)"
 
-    out = []
-    for gi, group in enumerate(_chunks(readable, max(1, max_columns))):
-        aggs = ["count(1) AS _rows"] + [f"{distinct(c)} AS _d{i}" for i, c in enumerate(group)]
-        entries = [entry(c, f"_d{i}") for i, c in enumerate(group)]
-        if gi == 0:
-            entries += [entry(c, "NULL") for c in missing]
-        if entries:
-            out.append(df.selectExpr(*aggs).selectExpr(f"inline(array({', '.join(entries)}))"))
-    return out
+    found = df.selectExpr("count(1) AS _rows", *[f"{estimate(c)} AS _d{i}" for i, c in enumerate(columns)])
+    return found.selectExpr(_entries(table_id, [(c, "_rows", f"_d{i}") for i, c in enumerate(columns)], "distinct_estimate"))
 
 
 def _sketchable(ref: str, dtype) -> str:
@@ -117,56 +138,36 @@ def _sketchable(ref: str, dtype) -> str:
 
 def _lg_config_k(rsd: float) -> int:
     """Smallest sketch size (log2 of its buckets) whose relative standard error is at most ``rsd``
-    (about 1.04 / sqrt(2^k)), within the range the sketches support."""
-    k = 4
-    while k < 21 and 1.04 / math.sqrt(2 ** k) > rsd:
-        k += 1
-    return k
-
-
-def union_in_chunks(parts: list[DataFrame], chunk: int) -> DataFrame:
-    """Union of many small-result plans with a bounded plan size.
-
-    Up to ``chunk`` parts form one plan. Beyond that, every chunk is computed as one job and saved
-    with ``checkpoint()`` (to the session's shared checkpoint folder, which survives lost
-    executors), and the saved chunks are unioned; so listing thousands of tables never builds one
-    giant plan on the Spark driver.
-    """
-    if len(parts) <= chunk:
-        return reduce(lambda a, b: a.unionByName(b), parts)
-    fs.work_root(parts[0].sparkSession)
-    saved = [reduce(lambda a, b: a.unionByName(b), parts[i:i + chunk]).checkpoint()
-             for i in range(0, len(parts), chunk)]
-    return reduce(lambda a, b: a.unionByName(b), saved)
+    (about 1.04 / sqrt(2^k)); an error that no sketch reaches is refused."""
+    for k in range(4, 22):
+        if 1.04 / math.sqrt(2 ** k) <= rsd:
+            return k
+    raise ValueError(f"sketches reach a relative error of {1.04 / math.sqrt(2 ** 21):.5f} at best, not {rsd}; count exactly instead")
 
 
 def profile_counts(spark: SparkSession, source: TableSource, columns: list[tuple[str, str, str, str]],
-                   max_columns_per_scan: int = 16, approx_rsd: float | None = None,
-                   tables_per_job: int = 128, isolate_failures: bool = False) -> DataFrame:
+                   max_columns_per_scan: int | None = None, approx_rsd: float | None = None) -> DataFrame:
     """Row count and distinct count of each listed key column of each readable table.
 
-    ``columns`` holds ``(database, schema, table, column)`` ids. Unreadable tables give no rows
-    (callers left-join, which turns them into NULL counts). With ``approx_rsd`` the distinct count
-    is instead the estimate of a HyperLogLog sketch sized for that relative standard error. At most
-    ``tables_per_job`` aggregates share one plan (see :func:`union_in_chunks`).
+    ``columns`` holds ``(database, schema, table, column)`` ids. Every table is counted by its own
+    job, several at once, which returns one small row per key column. A table that cannot be
+    opened or whose scan fails gives no rows, while the others complete (callers left-join, which
+    turns them into NULL counts). With ``approx_rsd`` the distinct count is instead the estimate of
+    a HyperLogLog sketch sized for that relative standard error.
 
-    With ``isolate_failures`` every table is counted by its own job (several run at once) and a
-    table whose scan fails, for example on a corrupt file, is left out (so it gets NULL counts)
-    while the others complete. Each job returns one small row per key column.
+    ``max_columns_per_scan`` limits how many columns' values lie on the shuffle disks at one time,
+    at the price of one scan for each group of columns.
     """
-    ddl = APPROX_DDL if approx_rsd is not None else COUNTS_DDL
     tables = _group_by_table(columns)
     opened = open_all(source, list(tables))
-    per_table = [
-        _table_counts(opened[table_id], table_id, names, max_columns_per_scan, approx_rsd)
-        for table_id, names in tables.items() if table_id in opened
-    ]
-    if isolate_failures:
-        return spark.createDataFrame(_collect_isolated(per_table), ddl)
-    parts = [part for table_parts in per_table for part in table_parts]
-    if not parts:
-        return spark.createDataFrame([], ddl)
-    return union_in_chunks(parts, max(1, tables_per_job))
+    per_table = []
+    for table_id, names in tables.items():
+        if table_id in opened:
+            groups = _chunks(names, max_columns_per_scan)
+            per_table.append([
+                table_counts(opened[table_id], table_id, group) if approx_rsd is None
+                else table_estimates(opened[table_id], table_id, group, approx_rsd) for group in groups])
+    return spark.createDataFrame(_collect_isolated(per_table), COUNTS_DDL if approx_rsd is None else APPROX_DDL)
 
 
 def _collect_isolated(per_table: list[list[DataFrame]], parallelism: int = 8) -> list[tuple]:
@@ -187,19 +188,13 @@ def _collect_isolated(per_table: list[list[DataFrame]], parallelism: int = 8) ->
 
 def table_row_counts(spark: SparkSession, source: TableSource, tables: list[tuple[str, str, str]]) -> DataFrame:
     """Rows per readable table, repeats and rows with NULLs included."""
-    parts = []
-    for table_id, df in open_all(source, tables).items():
-        parts.append(
-            df.agg(F.count(F.lit(1)).alias("total_rows"))
-            .select(*[F.lit(v).alias(n) for v, n in zip(table_id, TABLE_ID)], "total_rows")
-        )
-    if not parts:
-        return spark.createDataFrame([], "database_name string, schema_name string, table_name string, total_rows bigint")
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    counts = [[df.agg(F.count(F.lit(1))).select(*[F.lit(v) for v in table_id], "*")]
+              for table_id, df in open_all(source, tables).items()]
+    return spark.createDataFrame(_collect_isolated(counts), "database_name string, schema_name string, table_name string, total_rows bigint")
 
 
 def column_distinct_counts(spark: SparkSession, source: TableSource, columns: list[tuple[str, str, str, str]],
-                           max_columns_per_scan: int = 16) -> DataFrame:
+                           max_columns_per_scan: int | None = None) -> DataFrame:
     """Exact distinct non-NULL values per key column, one aggregate per table."""
     return profile_counts(spark, source, columns, max_columns_per_scan).select(*COLUMN_ID, "distinct_values")
 
@@ -259,7 +254,7 @@ def collect_key_columns(key_columns: DataFrame) -> list[tuple]:
 
 
 def profile_keys(key_columns: DataFrame, source: TableSource, load_ts: datetime,
-                 max_columns_per_scan: int = 16, isolate_failures: bool = True) -> DataFrame:
+                 max_columns_per_scan: int | None = None) -> DataFrame:
     """The 8-column profile of every key column: counts from one aggregate per readable table,
     NULL counts for tables that cannot be read, and one load time on every row."""
     spark = key_columns.sparkSession
@@ -267,14 +262,12 @@ def profile_keys(key_columns: DataFrame, source: TableSource, load_ts: datetime,
     keys = spark.createDataFrame(rows, KEY_CATALOG)
     if not rows:
         return spark.createDataFrame([], PROFILE)
-    counts = profile_counts(spark, source, [r[:4] for r in rows], max_columns_per_scan,
-                            isolate_failures=isolate_failures)
+    counts = profile_counts(spark, source, [r[:4] for r in rows], max_columns_per_scan)
     stamp = F.lit(load_ts).cast("timestamp").alias("load_ts")
     return keys.join(counts, COLUMN_ID, "left").select(*COLUMN_ID, "is_pk", "total_rows", "distinct_values", stamp)
 
 
-def approx_profile(key_columns: DataFrame, source: TableSource, rsd: float = 0.01,
-                   max_columns_per_scan: int = 256) -> DataFrame:
+def approx_profile(key_columns: DataFrame, source: TableSource, rsd: float = 0.01) -> DataFrame:
     """Like :func:`profile_keys`, but distinct counts are HyperLogLog sketch estimates.
 
     No value is shuffled: each task builds a small sketch per column (about 2^k bytes) and only
@@ -287,7 +280,7 @@ def approx_profile(key_columns: DataFrame, source: TableSource, rsd: float = 0.0
     spark = key_columns.sparkSession
     rows = collect_key_columns(key_columns)
     keys = spark.createDataFrame(rows, KEY_CATALOG)
-    counts = profile_counts(spark, source, [r[:4] for r in rows], max_columns_per_scan, approx_rsd=rsd)
+    counts = profile_counts(spark, source, [r[:4] for r in rows], approx_rsd=rsd)
     return keys.join(counts, COLUMN_ID, "left").select(*COLUMN_ID, "is_pk", "total_rows", "distinct_estimate")
 
 

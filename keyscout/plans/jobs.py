@@ -210,9 +210,8 @@ def profile_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_keys_by_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key profile with at most two key columns counted per scan.
 
-    This is the mode for very wide tables: each group is its own narrow aggregate (with one column
-    per group there is no ``Expand`` at all), trading more scans of disjoint columns for smaller
-    shuffle rows. Counts are the same as with one scan per table.
+    This is the mode for clusters short of disk: only two columns' values are shuffled at a time,
+    at the price of more scans of disjoint columns. Counts are the same as with one scan per table.
     """
     config = CONFIG.with_(max_columns_per_scan=2)
     store = new_store(spark, "profile")

@@ -1,17 +1,17 @@
 """A key profile kept current while rows arrive, with Structured Streaming.
 
-Every arriving row is turned into one ``(column_name, value)`` pair per key column and counted in
-a stateful streaming aggregation grouped by that pair. The state holds one small entry per
-distinct value, which is exactly what an exact distinct count needs, and it is checkpointed with
-the stream, so a restart resumes from the last committed batch without counting a row twice or
-missing one. There is no watermark: late rows count like any other and nothing is dropped.
-
-Each micro-batch writes its updated pair counts to a new folder
-``<updates>/batch_id=<n>/attempt=<id>``; nothing is ever overwritten or deleted. A batch that is
-retried after a failure writes the same counts again, and the reader keeps, per pair, the count of
-the newest batch, so a repeated attempt never counts twice (exactly-once results). The current
-profile is then, per column, the sum of counts (all rows read) and the number of non-NULL values
-(distinct values).
+Every arriving row is turned into one ``(column_name, value)`` pair per key column, and a stateful
+streaming aggregation keeps, for each pair, the first and the last micro-batch that held it. The
+state holds one small entry per distinct value, which is exactly what an exact distinct count needs,
+and it is checkpointed with the stream, so a restart resumes from the last committed batch without
+counting a row twice or missing one. There is no watermark: late rows count like any other and
+nothing is dropped.
+
+Each micro-batch writes one row per key column, with the rows read so far and the number of values
+that no earlier batch held, to a new folder ``<updates>/batch_id=<n>/attempt=<id>``; nothing is ever
+overwritten or deleted. A batch that is retried after a failure writes the same numbers again, and
+the reader takes each batch once (exactly-once results). Reading the current profile thus costs a
+few rows per batch, however many values there are.
 
 Values are compared as text, which is exact for integers, strings, booleans and time stamps.
 For very large state, set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.
@@ -25,28 +25,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keyscout.functions.text import quote_column
+from keyscout.functions.text import quote_column, sql_string
 
 
 def key_value_pairs(stream: DataFrame, key_columns: list[str]) -> DataFrame:
-    """One ``(column_name, value)`` row per key column of each input row; NULL values included."""
+    """One ``(column_name, value)`` row per key column of each input row, NULL values included,
+    and one without a column name, which counts the row itself."""
     pairs = [
         F.struct(F.lit(c).alias("column_name"), quote_column(c).cast("string").alias("value"))
         for c in key_columns
     ]
-    return stream.select(F.explode(F.array(*pairs)).alias("_p")).select("_p.column_name", "_p.value")
+    row = F.struct(F.lit(None).cast("string").alias("column_name"), F.lit(None).cast("string").alias("value"))
+    return stream.select(F.explode(F.array(row, *pairs)).alias("_p")).select("_p.column_name", "_p.value")
 
 
 def start_key_profile(stream: DataFrame, key_columns: list[str], updates_path: str, checkpoint_path: str,
                       available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Start the stateful counting query. ``available_now`` processes everything present and stops."""
-    counts = key_value_pairs(stream, key_columns).groupBy("column_name", "value").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    # Within a micro-batch the current time is one fixed value, also when the batch is retried.
+    seen = key_value_pairs(stream, key_columns).withColumn("_at", F.current_timestamp())
+    counts = seen.groupBy("column_name", "value").agg(
+        F.count(F.lit(1)).alias("n"), F.min("_at").alias("first_at"), F.max("_at").alias("last_at"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        new = [f"count_if(column_name = {sql_string(c)} AND value IS NOT NULL AND first_at = last_at) AS _d{i}"
+               for i, c in enumerate(key_columns)]
+        rows = [f"struct({sql_string(c)} AS column_name, _rows AS total_rows, _d{i} AS new_values)" for i, c in enumerate(key_columns)]
+        found = batch.selectExpr("max(n) FILTER (WHERE column_name IS NULL) AS _rows", *new)
         attempt = uuid.uuid4().hex[:12]
-        batch.write.mode("errorifexists").parquet(f"{updates_path}/batch_id={batch_id}/attempt={attempt}")
+        found.selectExpr(f"inline(array({', '.join(rows)}))").write.mode("errorifexists").parquet(
+            f"{updates_path}/batch_id={batch_id}/attempt={attempt}")
 
     writer = (
         counts.writeStream.outputMode("update")
@@ -63,11 +71,11 @@ def start_key_profile(stream: DataFrame, key_columns: list[str], updates_path: s
 def current_key_profile(spark: SparkSession, updates_path: str) -> DataFrame:
     """The profile as of the last committed batch: per column, rows read and distinct values."""
     updates = spark.read.parquet(updates_path)
-    # Attempts of one batch hold identical counts, so the newest batch's count is well defined.
-    latest = updates.groupBy("column_name", "value").agg(F.max_by("n", "batch_id").alias("n"))
-    return latest.groupBy("column_name").agg(
-        F.sum("n").cast("bigint").alias("total_rows"),
-        F.count("value").cast("bigint").alias("distinct_values"),
+    # Attempts of one batch hold the same numbers.
+    batches = updates.groupBy("column_name", "batch_id").agg(F.max("total_rows").alias("total_rows"), F.max("new_values").alias("new_values"))
+    return batches.groupBy("column_name").agg(
+        F.max("total_rows").alias("total_rows"),
+        F.sum("new_values").alias("distinct_values"),
     )
 
 

@@ -1,9 +1,10 @@
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from keyscout.operators import profile
-from keyscout.schemas import KEY_CATALOG, PROFILE_COLUMNS
+from keyscout.schemas import KEY_CATALOG
 from keyscout.sources.tables import FrameSource
 
 T0 = datetime(2026, 7, 2, tzinfo=timezone.utc)
@@ -48,13 +49,32 @@ def test_wide_tables_split_and_partitioning_do_not_change_counts(spark):
 
 def test_one_scan_per_table_with_key_columns_only(spark, sf_small):
     df = spark.read.parquet(f"{sf_small}/work_order.parquet")
-    keys = _keys(spark, [("fieldops", "maint", "work_order", c, 0) for c in ("WorkOrderId", "SiteId", "IsValid")])
-    out = profile.profile_keys(keys, FrameSource({("fieldops", "maint", "work_order"): df}), T0, isolate_failures=False)
+    out = profile.table_counts(df, ("fieldops", "maint", "work_order"), ["WorkOrderId", "SiteId", "IsValid"])
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 1
     assert "Description" not in plan and "CreatedAt" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert out.columns == PROFILE_COLUMNS
+
+
+def test_a_wide_table_is_read_once(spark, scratch):
+    names = [f"c{k}Id" for k in range(36)]
+    spark.range(0, 500).select(*[(F.col("id") % (k + 1)).alias(c) for k, c in enumerate(names)]).write.parquet(f"{scratch}/wide")
+    out = profile.table_counts(spark.read.parquet(f"{scratch}/wide"), ("db", "s", "t"), names)
+    assert out._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+    assert [(r["total_rows"], r["distinct_values"]) for r in out.collect()] == [(500, k + 1) for k in range(36)]
+
+
+def test_values_of_every_type_are_told_apart(spark):
+    df = spark.sql("""SELECT * FROM VALUES
+        (0D, true, DATE'2024-01-01', TIMESTAMP'2024-01-01 00:00:00.000001', 1.50BD, X'00', ''),
+        (-0D, false, DATE'2024-01-02', TIMESTAMP'2024-01-01 00:00:00.000002', 1.5BD, X'', ' '),
+        (double('NaN'), NULL, NULL, NULL, NULL, NULL, NULL),
+        (double('NaN'), true, DATE'2024-01-01', TIMESTAMP'2024-01-01 00:00:00.000001', 2BD, X'0000', 'NULL') AS t(a, b, c, d, e, f, g)""")
+    got = profile.table_counts(df, ("db", "s", "t"), list(df.columns) + ["absent"]).collect()
+    expected = df.selectExpr(*[f"count(DISTINCT {c})" for c in df.columns]).collect()[0]
+    assert [r["distinct_values"] for r in got] == [*expected, None]
+    assert {r["total_rows"] for r in got} == {4}
+    assert [r["total_rows"] for r in profile.table_counts(df, ("db", "s", "t"), ["absent"]).collect()] == [4]
 
 
 def test_conform_profile_reads_integers_only(spark):
@@ -90,13 +110,16 @@ def test_approx_profile_does_not_depend_on_row_order(spark):
     assert abs(first - 30000) / 30000 < 0.05
 
 
-def test_chunked_unions_give_the_same_counts(spark):
-    frames = {("db", "s", f"t{i}"): spark.range(0, 10 + i).selectExpr(f"id % {i + 2} AS AId") for i in range(5)}
-    cols = [("db", "s", f"t{i}", "AId") for i in range(5)]
-    one = profile.profile_counts(spark, FrameSource(frames), cols, tables_per_job=128)
-    chunked = profile.profile_counts(spark, FrameSource(frames), cols, tables_per_job=2)
-    expected = sorted(("db", "s", f"t{i}", "AId", 10 + i, i + 2) for i in range(5))
-    assert sorted(map(tuple, one.collect())) == expected == sorted(map(tuple, chunked.collect()))
+def test_many_tables_are_counted_side_by_side(spark):
+    frames = {("db", "s", f"t{i}"): spark.range(0, 10 + i).selectExpr(f"id % {i + 2} AS AId") for i in range(12)}
+    cols = [("db", "s", f"t{i}", "AId") for i in range(12)]
+    counts = profile.profile_counts(spark, FrameSource(frames), cols)
+    assert sorted(map(tuple, counts.collect())) == sorted(("db", "s", f"t{i}", "AId", 10 + i, i + 2) for i in range(12))
+
+
+def test_an_error_that_no_sketch_reaches_is_refused(spark):
+    with pytest.raises(ValueError, match="count exactly"):
+        profile.table_estimates(spark.range(3), ("db", "s", "t"), ["id"], 1e-5)
 
 
 def test_catalog_source_opens_registered_tables(spark):

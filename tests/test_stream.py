@@ -23,6 +23,9 @@ def test_stream_profile_resumes_without_double_counting(spark, scratch, sf_small
     total = events.count()
     expected = {c: (total, events.select(c).dropna().distinct().count()) for c in keys}
     assert got == expected
+    # Each batch leaves one row per key column, whatever it read.
+    written = spark.read.parquet(f"{scratch}/updates").groupBy("batch_id").count().collect()
+    assert len(written) >= 2 and {r["count"] for r in written} == {len(keys)}
 
 
 def test_event_table_as_a_folder_of_files(spark, scratch, sf_small):
