@@ -84,9 +84,8 @@ def _name(value: str, key: str) -> str:
         known, n = "array(" + ", ".join(map(_sql, names.split())) + ")", len(names.split())
         turn = f"(1 + pmod(xxhash64({key}, {_sql(label)}), {n - 1}))"
         choices.append(f"WHEN array_contains({known}, w) THEN {known}[cast((array_position({known}, w) - 1 + {turn}) % {n} AS int)]")
-    title = f"replace({_sql(TITLES)}, '|', ' ')"
     word = f"CASE WHEN i = 0 THEN w {' '.join(choices)} ELSE {_reshaped('w', _sql('name'), key)} END"
-    return f"array_join(transform(split({value}, ' '), (w, i) -> {word}), ' ')" if title else value
+    return f"array_join(transform(split({value}, ' '), (w, i) -> {word}), ' ')"
 
 
 def surrogate(value: str, key: str) -> str:
