@@ -60,6 +60,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: int = MOST_
 
     Returns ``doc_id, source, size, source_size, target, copies``.
     """
+    docs = saved(docs.select("doc_id", "source", "size"), "mix-sizes")  # texts are read and counted once
     targets = saved(balanced_rates(source_targets(docs, weights, most)), "mix-targets")
     rows = docs.select("doc_id", F.col("source").alias("_source"), "size").join(
         targets, F.col("_source").eqNullSafe(F.col("source"))).drop("_source")
