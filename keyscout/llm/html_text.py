@@ -29,63 +29,98 @@ _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|di
 _RAW_END = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "textarea", "title", "noscript", "iframe")}
 
 
-def lines(page: str) -> tuple[list[str], list[bool]]:
-    """The page without markup, one line per block, and whether each line lies in an article.
+class Page:
+    """A page without markup, one line per block.
 
-    Boilerplate elements leave ``WINDOW`` empty lines, so that no window reaches across them.
+    ``lines`` holds each line's text, its innermost article and its innermost marked element, as
+    numbers from 1, or 0 for none. ``articles`` and ``marked`` hold the number around each.
+    Articles and boilerplate have ``WINDOW`` empty lines around them, so that no window reaches across.
     """
-    out: list[str] = []
-    inside: list[bool] = []
-    line: list[str] = []
-    main = depth = at = 0
-    dropped = ""
-
-    def close() -> None:
-        text = " ".join(html.unescape("".join(line)).split())
-        if text:
-            out.append(text)
-            inside.append(main > 0)
-        line.clear()
-
-    def gap() -> None:
-        close()
-        out.extend([""] * WINDOW)
-        inside.extend([False] * WINDOW)
 
-    while at < len(page):
-        tag = _TOKEN.search(page, at)
-        if not dropped:
-            line.append(page[at : tag.start() if tag else len(page)])
-        if not tag:
-            break
-        at = tag.end()
-        if not tag[2]:
-            continue
-        name, ends = tag[2].lower(), bool(tag[1])
-        if dropped:  # wait for the end of the dropped element, whatever it holds
-            if name == dropped and not tag[3].endswith("/"):
-                depth += -1 if ends else 1
-                if not depth:
-                    dropped = ""
-            continue
-        if not ends and name not in VOID and not tag[3].endswith("/"):
-            noise = name in DROPPED or bool(_HIDDEN.search(tag[3])) or (
-                name not in ("html", "body") and any(_NOISE.search(a or b or c) for a, b, c in _NAMED.findall(tag[3])))
-            if noise:
-                gap()
-                if name in _RAW_END:
-                    end = _RAW_END[name].search(page, at)
-                    at = end.end() if end else len(page)
-                else:
-                    dropped, depth = name, 1
+    def __init__(self, page: str) -> None:
+        self.lines: list[tuple[str, int, int]] = []
+        self.articles, self.marked = [0], [0]
+        self._line: list[str] = []
+        # Open elements, and for each its article, its marked element and whether it is dropped.
+        self._open: list[str] = []
+        self._states: list[tuple[int, int, bool]] = [(0, 0, False)]
+        at = 0
+        while at < len(page):
+            tag = _TOKEN.search(page, at)
+            if not self._states[-1][2]:
+                self._line.append(page[at : tag.start() if tag else len(page)])
+            if not tag:
+                break
+            at = tag.end()
+            if not tag[2]:
                 continue
-        if name in MAIN:
-            gap()
-            main = max(0, main + (-1 if ends else 1))
-        elif name not in INLINE:
-            close()
-    close()
-    return out, inside
+            name = tag[2].lower()
+            if tag[1]:
+                self._end(name)
+            elif self._start(name, tag[3]) and name in _RAW_END:
+                end = _RAW_END[name].search(page, at)
+                at = end.end() if end else len(page)
+                self._cut(len(self._open) - 1)
+        self._close()
+
+    def _close(self) -> None:
+        text = " ".join(html.unescape("".join(self._line)).split())
+        if text:
+            self.lines.append((text, *self._states[-1][:2]))
+        self._line.clear()
+
+    def _gap(self) -> None:
+        self._close()
+        self.lines.extend([("", 0, 0)] * WINDOW)
+
+    def _cut(self, n: int) -> None:
+        """Ends all open elements from the ``n``-th on."""
+        if self._states[n] != self._states[-1]:
+            self._gap()
+        del self._open[n:], self._states[n + 1 :]
+
+    def _start(self, name: str, attributes: str) -> bool:
+        """Opens an element; true if its content is dropped."""
+        article, mark, dropped = self._states[-1]
+        if name not in INLINE and not dropped:
+            self._close()
+        if name in VOID or attributes.endswith("/"):
+            return False
+        if not dropped:
+            dropped = name in DROPPED or bool(_HIDDEN.search(attributes))
+            if not dropped and (name not in ("html", "body") and any(_NOISE.search(a or b or c) for a, b, c in _NAMED.findall(attributes))):
+                self.marked.append(mark)
+                mark = len(self.marked) - 1
+            if not dropped and name in MAIN:
+                self.articles.append(article)
+                article = len(self.articles) - 1
+        state = (article, mark, dropped)
+        if state != self._states[-1]:
+            self._gap()
+        self._open.append(name)
+        self._states.append(state)
+        return dropped
+
+    def _end(self, name: str) -> None:
+        """Ends the innermost element of this name, and those in it that were left open."""
+        if name not in INLINE and not self._states[-1][2]:
+            self._close()
+        if name not in self._open:
+            return
+        for i in range(len(self._open) - 1, -1, -1):
+            if self._open[i] == name:
+                return self._cut(i)
+            if name in INLINE and self._open[i] not in INLINE:
+                return
+
+
+def _around(numbers: list[int], i: int) -> set[int]:
+    """``i``, all that lies around it, and 0."""
+    found = {0}
+    while i:
+        found.add(i)
+        i = numbers[i]
+    return found
 
 
 def main_text(page: str | None) -> str:
@@ -94,11 +129,11 @@ def main_text(page: str | None) -> str:
     The lengths of the lines in a sliding window are summed. A stretch of text begins at the first
     line where the sum leaves zero and ends where it is zero again; it surges if its highest sum
     reaches ``SURGE`` characters. All surging stretches are kept, or the longest if none surges.
-    If the page marks an article, only lines inside count. Without any text the result is empty.
+    A shorter stretch is kept too if the article right around it holds a kept one. Without any
+    text the result is empty.
     """
-    found, inside = lines(page or "")
-    if any(inside):
-        found = [text if ok else "" for text, ok in zip(found, inside)]
+    parsed = Page(page or "")
+    found = [text if not mark else "" for text, _, mark in parsed.lines]
     sizes = [len(text) for text in found]
     stretches: list[tuple[int, int, int, int]] = []  # first line, end, highest window, length
     first, high, window = None, 0, 0
@@ -112,8 +147,10 @@ def main_text(page: str | None) -> str:
             first = None
     if not stretches:
         return ""
-    surging = [s for s in stretches if s[2] >= SURGE or any(inside)] or [max(stretches, key=lambda s: s[3])]
-    return "\n".join(text for a, b, _, _ in surging for text in found[a:b] if text)
+    surging = {s for s in stretches if s[2] >= SURGE} or {max(stretches, key=lambda s: s[3])}
+    told = set().union(*(_around(parsed.articles, parsed.lines[s[0]][1]) for s in surging)) - {0}
+    kept = [s for s in stretches if s in surging or parsed.lines[s[0]][1] in told]
+    return "\n".join(text for a, b, _, _ in kept for text in found[a:b] if text)
 
 
 def extract(pages: DataFrame) -> DataFrame:

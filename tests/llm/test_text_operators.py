@@ -122,6 +122,12 @@ def test_main_text():
     assert html_text.main_text("<p>" + "a b " * 40 + "</p><nav>Menu</nav><div><a>x</a></div>") == "a b " * 39 + "a b"
 
 
+def test_main_text_outside_articles():
+    story = "a b " * 39 + "a b"
+    assert html_text.main_text(f"<div><h1>Head</h1><p>{story}</p></div><article>Teaser</article><article>Other</article>") == f"Head\n{story}"
+    assert html_text.main_text(f"<article><p>{story}</p><aside>See</aside>End</article><article>Teaser</article>") == f"{story}\nEnd"
+
+
 def test_languages_on_held_out_texts(spark):
     draw = np.random.default_rng(1)
     parts = {"aa": "ka lo mi tu ran".split(), "bb": "sch ung ein ver ß".split(), "cc": "eau oi tion é que".split()}
