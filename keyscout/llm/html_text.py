@@ -12,15 +12,29 @@ from pyspark.sql import DataFrame
 WINDOW = 3
 SURGE = 40
 # Elements whose content is never main text.
-DROPPED = frozenset("head script style noscript template svg math iframe object canvas nav header footer aside form button select textarea dialog menu".split())
+DROPPED = frozenset("head script style noscript template svg math iframe object canvas nav header footer aside button select textarea dialog menu".split())
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that run on in a line of text; all others start a new line.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 MAIN = frozenset({"article", "main"})
-# Words in a class, id or role that mark boilerplate.
+# Start tags that end an open element whose end tag may be left out: the elements, and those that shield them.
+_CELLS, _GROUPS, _TABLE = frozenset({"td", "th"}), frozenset({"thead", "tbody", "tfoot"}), frozenset({"table"})
+_ENDS = {
+    "li": (frozenset({"li"}), frozenset({"ul", "ol", "menu"})),
+    **dict.fromkeys(("dt", "dd"), (frozenset({"dt", "dd"}), frozenset({"dl"}))),
+    **dict.fromkeys(_CELLS, (_CELLS, _TABLE | {"tr"})),
+    "tr": (frozenset({"tr"}), _TABLE),
+    **dict.fromkeys(_GROUPS, (_GROUPS, _TABLE)),
+}
+_END_P = frozenset(
+    "address article aside blockquote center details dialog dir div dl dd dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+    "header hgroup hr li main menu nav ol p pre search section summary table ul".split())
+_IN_HEAD = frozenset("base link meta noscript script style template title".split())
+_TABLE_PARTS = _CELLS | _GROUPS | _TABLE | {"tr", "caption"}
+# Words in a class, id or role that mark boilerplate, unless they tell what a page has or lacks.
 _NOISE = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|contentinfo|complementary|cookies?|consent|disqus|footer|"
+    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|contentinfo|complementary|cookies?|consent|disqus|footer|"
     r"masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|"
     r"sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
@@ -34,12 +48,13 @@ class Page:
 
     ``lines`` holds each line's text, its innermost article and its innermost marked element, as
     numbers from 1, or 0 for none. ``articles`` and ``marked`` hold the number around each.
-    Articles and boilerplate have ``WINDOW`` empty lines around them, so that no window reaches across.
+    ``headed`` are the marked elements with an article or a first heading. Articles and boilerplate
+    have ``WINDOW`` empty lines around them, so that no window reaches across.
     """
 
     def __init__(self, page: str) -> None:
         self.lines: list[tuple[str, int, int]] = []
-        self.articles, self.marked = [0], [0]
+        self.articles, self.marked, self.headed = [0], [0], set()
         self._line: list[str] = []
         # Open elements, and for each its article, its marked element and whether it is dropped.
         self._open: list[str] = []
@@ -81,6 +96,22 @@ class Page:
 
     def _start(self, name: str, attributes: str) -> bool:
         """Opens an element; true if its content is dropped."""
+        if self._open and self._open[-1] == "head" and name not in _IN_HEAD:
+            self._cut(len(self._open) - 1)
+        if name in _END_P:
+            for i in range(len(self._open) - 1, -1, -1):
+                if self._open[i] == "p":
+                    self._cut(i)
+                if i >= len(self._open) or self._open[i] not in INLINE:
+                    break
+        if name in _ENDS:
+            ended, shields = _ENDS[name]
+            for i in range(len(self._open) - 1, -1, -1):
+                if self._open[i] in ended:
+                    self._cut(i)
+                    break
+                if self._open[i] in shields:
+                    break
         article, mark, dropped = self._states[-1]
         if name not in INLINE and not dropped:
             self._close()
@@ -88,12 +119,14 @@ class Page:
             return False
         if not dropped:
             dropped = name in DROPPED or bool(_HIDDEN.search(attributes))
-            if not dropped and (name not in ("html", "body") and any(_NOISE.search(a or b or c) for a, b, c in _NAMED.findall(attributes))):
+            if not dropped and (name == "form" or name not in ("html", "body") and any(_NOISE.search(a or b or c) for a, b, c in _NAMED.findall(attributes))):
                 self.marked.append(mark)
                 mark = len(self.marked) - 1
             if not dropped and name in MAIN:
                 self.articles.append(article)
                 article = len(self.articles) - 1
+            if not dropped and (name in MAIN or name == "h1"):
+                self.headed.add(mark)
         state = (article, mark, dropped)
         if state != self._states[-1]:
             self._gap()
@@ -110,7 +143,7 @@ class Page:
         for i in range(len(self._open) - 1, -1, -1):
             if self._open[i] == name:
                 return self._cut(i)
-            if name in INLINE and self._open[i] not in INLINE:
+            if name in INLINE and self._open[i] not in INLINE or self._open[i] in (_TABLE if name in _TABLE_PARTS else _CELLS):
                 return
 
 
@@ -123,6 +156,24 @@ def _around(numbers: list[int], i: int) -> set[int]:
     return found
 
 
+def _unmarked(page: Page) -> set[int]:
+    """The marked elements that are no boilerplate but hold the page's text, and 0.
+
+    Some pages have a mark on what lies around everything, or are one large form. So the marked
+    element with the most text counts as unmarked if no unmarked article has text, and if it has
+    more text than all that is unmarked; four times more if it has neither article nor heading,
+    as long discussions below a text do.
+    """
+    size, told = [0] * len(page.marked), 0
+    for text, article, mark in page.lines:
+        size[mark] += len(text)
+        told += len(text) if article and not mark else 0
+    if len(size) == 1 or told >= SURGE:
+        return {0}
+    most = max(range(1, len(size)), key=lambda m: size[m] * (4 if m in page.headed else 1))
+    return _around(page.marked, most) if size[most] > size[0] * (1 if most in page.headed else 4) else {0}
+
+
 def main_text(page: str | None) -> str:
     """The text between the surges and dives of the page's line lengths.
 
@@ -133,7 +184,8 @@ def main_text(page: str | None) -> str:
     text the result is empty.
     """
     parsed = Page(page or "")
-    found = [text if not mark else "" for text, _, mark in parsed.lines]
+    shown = _unmarked(parsed)
+    found = [text if mark in shown else "" for text, _, mark in parsed.lines]
     sizes = [len(text) for text in found]
     stretches: list[tuple[int, int, int, int]] = []  # first line, end, highest window, length
     first, high, window = None, 0, 0

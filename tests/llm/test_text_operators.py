@@ -128,6 +128,21 @@ def test_main_text_outside_articles():
     assert html_text.main_text(f"<article><p>{story}</p><aside>See</aside>End</article><article>Teaser</article>") == f"{story}\nEnd"
 
 
+def test_main_text_inside_marked_elements():
+    story = "a b " * 39 + "a b"
+    side = "<div class=sidebar>" + "Other pages. " * 5 + "</div>"
+    for wrapper in ("div class='page has-sidebar'", "div class='page-widget'", "form id=all"):
+        assert html_text.main_text(f"<{wrapper}><article><p>{story}</p></article>{side}</{wrapper.split()[0]}>") == story
+    assert html_text.main_text(f"<div><p>{story}</p></div><div class=comments>{'I disagree. ' * 40}</div>") == story
+
+
+def test_main_text_after_elements_without_end_tag():
+    story = "a b " * 39 + "a b"
+    for left_open in ("<p class=notice>Cookies<p>{}</p>", "<ul><li class=menu-item>Home<li>{}</ul>", "<table><tr><td class=menu>Home<td>{}</table>",
+                      "<table><tr class=menu><td>Home<tr><td>{}</table>", "<div><p class=notice>Cookies</div>{}"):
+        assert html_text.main_text(left_open.format(story) + f"<p>{story}</p>") == f"{story}\n{story}"
+
+
 def test_languages_on_held_out_texts(spark):
     draw = np.random.default_rng(1)
     parts = {"aa": "ka lo mi tu ran".split(), "bb": "sch ung ein ver ß".split(), "cc": "eau oi tion é que".split()}
