@@ -13,6 +13,13 @@ GIVEN_NAMES = {
     "male, Cyrillic": "Антон Борис Виктор Денис Иван Максим Олег Павел Роман Юрий",
 }
 TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra|Господин|Госпожа"
+# Letters of names that change places with letters of their own line, besides A to Z: 36 at most.
+ALPHABETS = [
+    "àáâãäåæçèéêëìíîïñòóôõöøùúûüýœ",
+    "ąćčďđęěğłńňőřśşšťůűźżžāēīūģķļņ",
+    "абвгдежзийклмнопрстуфхцчшщъыьэюяёіїє",
+    "αβγδεζηθικλμνξοπρστυφχψωάέήίόύώ",
+]
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 # The kinds in the order in which they are tried at each place of a text.
 PATTERNS = {
@@ -21,11 +28,14 @@ PATTERNS = {
     "address": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?![\d]|\.\d)",
     "phone": r"(?<![\d.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]\d{3}[ .-]\d{4}(?!\d)|(?<!\d)\+\d{9,15}(?!\d)",
     "number": r"(?<![\d.])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{3}-\d{2}-\d{4})(?!\d)",
-    "name": rf"(?<![\p{{L}}])(?:{TITLES})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
+    "name": rf"(?<![\p{{L}}])(?:{TITLES})\.?(?: (?:{TITLES})\.?)* \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
 }
 FOUND = "|".join(f"(?:{p})" for p in PATTERNS.values())
-_MAYBE = rf"[0-9@]|(?:{TITLES})\.? \p{{Lu}}"
+_TITLE = rf"^(?:{TITLES})\.?$"
+_NAMED = rf"(?:{TITLES})\.? \p{{Lu}}"
+_MAYBE = rf"[0-9@]|{_NAMED}"
 _LATIN, _DIGITS26 = "abcdefghijklmnopqrstuvwxyz", "0123456789abcdefghijklmnop"
+_DIGITS36 = "0123456789" + _LATIN
 ROUNDS = 6
 
 
@@ -41,33 +51,42 @@ def _shuffled(number: str, low: str, high: str, tweak: str, key: str) -> str:
         f"struct(s.l AS l, (s.r + pmod(xxhash64({key}, i, s.l, {tweak}), {high})) % {high} AS r)), s -> s.l * {high} + s.r)")
 
 
-def _run(tweak: str, key: str) -> str:
+def _run(tweak: str, key: str, scripts: bool) -> str:
     """The surrogate of ``run``: digits for digits and letters for letters, as many and in the same case."""
-    def sized(base: int) -> tuple[str, str]:
+    def sized(base: object) -> tuple[str, str]:
         return (f"cast(round(pow({base}, length(run) DIV 2)) AS bigint)",
                 f"cast(round(pow({base}, length(run) - length(run) DIV 2)) AS bigint)")
 
+    def letters(alphabet: str, digits: str, base: object) -> str:
+        number = f"cast(conv(translate(lower(run), {alphabet}, '{digits}'), {base}, 10) AS bigint)"
+        made = f"translate(lpad(lower(conv(cast({_shuffled(number, *sized(base), tweak, key)} AS string), 10, {base})), length(run), '0'), '{digits}', {alphabet})"
+        return f"transform(array({made}), x -> CASE WHEN run = lower(run) THEN x WHEN run = upper(run) THEN upper(x) ELSE initcap(x) END)[0]"
+
     digits = f"lpad(cast({_shuffled('cast(run AS bigint)', *sized(10), tweak, key)} AS string), length(run), '0')"
-    number = f"cast(conv(translate(lower(run), '{_LATIN}', '{_DIGITS26}'), 26, 10) AS bigint)"
-    letters = f"translate(lpad(lower(conv(cast({_shuffled(number, *sized(26), tweak, key)} AS string), 10, 26)), length(run), '0'), '{_DIGITS26}', '{_LATIN}')"
-    cased = f"CASE WHEN run = lower(run) THEN {letters} WHEN run = upper(run) THEN upper({letters}) ELSE initcap({letters}) END"
-    return f"CASE WHEN run rlike '^[0-9]' THEN {digits} WHEN run rlike '^[A-Za-z]' THEN {cased} ELSE run END"
+    others = "run"
+    if scripts:
+        own = f"filter(array({', '.join(map(_sql, ALPHABETS))}), x -> locate(lower(left(run, 1)), x) > 0)"
+        others = f"coalesce(get(transform({own}, abc -> {letters('abc', _DIGITS36, 'length(abc)')}), 0), run)"
+    return f"CASE WHEN run rlike '^[0-9]' THEN {digits} WHEN run rlike '^[A-Za-z]' THEN {letters(_sql(_LATIN), _DIGITS26, 26)} ELSE {others} END"
 
 
-def _chain(runs: str, kind: str, key: str) -> str:
+def _chain(runs: str, kind: str, key: str, scripts: bool) -> str:
     """Replaces run after run, each depending on the runs before it, and reverses their order."""
     return (
         f"aggregate({runs}, struct(cast(array() AS array<string>) AS made, xxhash64({key}, {kind}) AS seen), (a, run) -> "
-        f"struct(concat(array({_run('a.seen', key)}), a.made) AS made, xxhash64(a.seen, lower(run)) AS seen), a -> a.made)")
+        f"struct(concat(array({_run('a.seen', key, scripts)}), a.made) AS made, xxhash64(a.seen, lower(run)) AS seen), a -> a.made)")
 
 
-def _reshaped(value: str, kind: str, key: str) -> str:
+def _reshaped(value: str, kind: str, key: str, scripts: bool = False) -> str:
     """A keyed permutation of all strings of one form: a forward and a backward chain of runs.
 
-    Different strings get different surrogates, the same string always the same.
+    Different strings get different surrogates, the same string always the same. Letters of
+    ``ALPHABETS`` stay as they are unless ``scripts`` is set.
     """
-    runs = f"regexp_extract_all({value}, '[0-9]{{1,18}}|[A-Za-z]{{1,13}}|[^0-9A-Za-z]+', 0)"
-    return f"array_join({_chain(_chain(runs, kind, key), kind, key)}, '')"
+    more = [abc + abc.upper() for abc in ALPHABETS] if scripts else []
+    parts = ["[0-9]{1,18}", "[A-Za-z]{1,13}", *[f"[{abc}]{{1,12}}" for abc in more], f"[^0-9A-Za-z{''.join(more)}]+"]
+    runs = f"regexp_extract_all({value}, '{'|'.join(parts)}', 0)"
+    return f"array_join({_chain(_chain(runs, kind, key, scripts), kind, key, scripts)}, '')"
 
 
 def _address(value: str, key: str) -> str:
@@ -78,14 +97,14 @@ def _address(value: str, key: str) -> str:
 
 
 def _name(value: str, key: str) -> str:
-    """Title and form of the name stay; a known given name becomes another one of its gender and script."""
+    """Titles and form of the name stay; a known given name becomes another one of its gender and script."""
     choices = []
     for label, names in GIVEN_NAMES.items():
         known, n = "array(" + ", ".join(map(_sql, names.split())) + ")", len(names.split())
         turn = f"(1 + pmod(xxhash64({key}, {_sql(label)}), {n - 1}))"
         choices.append(f"WHEN array_contains({known}, w) THEN {known}[cast((array_position({known}, w) - 1 + {turn}) % {n} AS int)]")
-    word = f"CASE WHEN i = 0 THEN w {' '.join(choices)} ELSE {_reshaped('w', _sql('name'), key)} END"
-    return f"array_join(transform(split({value}, ' '), (w, i) -> {word}), ' ')"
+    word = f"CASE WHEN w rlike {_sql(_TITLE)} THEN w {' '.join(choices)} ELSE {_reshaped('w', _sql('name'), key, scripts=True)} END"
+    return f"array_join(transform(split({value}, ' '), w -> {word}), ' ')"
 
 
 def surrogate(value: str, key: str) -> str:
@@ -108,9 +127,20 @@ def surrogate(value: str, key: str) -> str:
         f"WHEN {match['number']} THEN {_reshaped(value, _sql('number'), key)} ELSE {_name(value, key)} END")
 
 
+def _with_names(found: str) -> str:
+    """SQL for a pattern that also finds the names in the entities ``found`` where they stand
+    without a title, or NULL if there are none."""
+    names = f"filter({found}, e -> e rlike {_sql('^' + PATTERNS['name'] + '$')})"
+    words = f"array_distinct(filter(flatten(transform({names}, e -> split(e, ' '))), w -> NOT w rlike {_sql(_TITLE)}))"
+    bare = f"concat('(?:', array_join({words}, '|'), ')')"
+    return (f"CASE WHEN size({words}) > 0 THEN concat({_sql(FOUND + '|' + r'(?<!\p{L})')}, {bare}, "
+            f"'(?: ', {bare}, {_sql(r')?(?!\p{L})')}) END")
+
+
 def replace_entities(docs: DataFrame, key: str, text: str = "text", count: str = "n_replaced") -> DataFrame:
     """Replaces e-mail addresses, secrets, IP addresses, phone, card and identity numbers, and
-    names after a title, in the whole text of every document, and adds how many there were.
+    names after a title, in the whole text of every document, and adds how many there were. A name
+    that stands after a title once is replaced everywhere in its document.
 
     The surrogate is a function of the key and the entity alone, so one entity has the same
     surrogate everywhere, without a table of entities. For all kinds but secrets it is a
@@ -121,8 +151,10 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text", count: str =
     kept = [c for c in docs.columns if c.lower() != count.lower()]
     found = docs.select(*[f"`{c}`" for c in kept]).withColumn(
         "_found", F.when(F.col(text).rlike(_MAYBE), F.regexp_extract_all(text, F.lit(FOUND), F.lit(0))))
+    found = found.withColumn("_pattern", F.when(F.col(text).rlike(_NAMED), F.expr(_with_names("_found"))))
+    found = found.withColumn("_found", F.when(F.col("_pattern").isNull(), F.col("_found")).otherwise(F.regexp_extract_all(text, F.col("_pattern"), F.lit(0))))
     found = found.withColumn("_made", F.expr(f"transform(_found, e -> {surrogate('e', _sql(key))})"))
-    found = found.withColumn("_rest", F.when(F.size("_found") > 0, F.split(text, FOUND, -1)))
+    found = found.withColumn("_rest", F.when(F.size("_found") > 0, F.when(F.col("_pattern").isNull(), F.split(text, FOUND, -1)).otherwise(F.split(text, F.col("_pattern"), -1))))
     filled = F.expr("array_join(transform(_rest, (part, i) -> if(i = 0, part, concat(_made[greatest(i - 1, 0)], part))), '')")
     value: Column = F.when(F.size("_found") > 0, filled).otherwise(F.col(text))
     out = [value.alias(c) if c == text else F.col(f"`{c}`") for c in kept]

@@ -112,6 +112,20 @@ def test_surrogates_keep_form_and_entities_apart(spark):
     assert pii.collisions(many, "key").filter("n_entities > 1").count() == 0
 
 
+def test_names_of_all_scripts_are_replaced_wherever_they_stand(spark):
+    # All persons here are made up for the test.
+    texts = ["Господин Сергей Петров и Господин Иван Петров. Петров молчит.", "Mr Hans Keller left. Keller said so, Hans Keller too; Kellerman stays.",
+             "Frau Jürgens-Amt, Herr Dr Müller, Mr Παπαδάκη", "Anna and Keller without a title"]
+    docs = spark.createDataFrame([(i, t, None, None, "x") for i, t in enumerate(texts)], SCHEMA)
+    found = {r.doc_id: r for r in pii.replace_entities(docs, "key").collect()}
+    cyrillic = re.match(r"Господин (\w{6}) (\w{6}) и Господин (\w+) (\w{6})\. (\w{6}) молчит\.$", found[0].text)
+    assert cyrillic[1] != "Сергей" and cyrillic[2] == cyrillic[4] == cyrillic[5] != "Петров" and cyrillic[3] != "Иван"
+    latin = re.match(r"Mr (\w+) (\w+) left\. (\w+) said so, (\w+) (\w+) too; Kellerman stays\.$", found[1].text)
+    assert latin[2] == latin[3] == latin[5] != "Keller" and latin[1] == latin[4] != "Hans"
+    assert not re.search("Jürgens|Müller|Παπαδάκη|ü.*ü", found[2].text) and "Herr Dr " in found[2].text
+    assert found[3].text == texts[3] and [found[i].n_replaced for i in range(4)] == [3, 3, 3, 0]
+
+
 def test_main_text():
     page = ("<html><head><title>T</title><script>var a='<p>no</p>';</script></head><body><nav><a>Home</a></nav>"
             "<div class='cookie-notice'>We use cookies</div><article><h1>Head &amp;\n line</h1><p>Short.</p><p><b>Long " + "text " * 30 + "<br>More</p>"
