@@ -21,19 +21,25 @@ ALPHABETS = [
     "αβγδεζηθικλμνξοπρστυφχψωάέήίόύώ",
 ]
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+_KEY = r"(?:sk|pk|ghp|AKIA|xox[a-z])[-_A-Za-z0-9]"
+_GAP = r"[ \u00a0\u202f()./-]{0,2}"
 # The kinds in the order in which they are tried at each place of a text.
 PATTERNS = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*+@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}",
-    "secret": r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64}|(?:sk|pk|ghp|AKIA|xox[a-z])[-_A-Za-z0-9]{16,})(?![A-Za-z0-9])",
+    "secret": rf"(?<![A-Za-z0-9])(?:[0-9a-f]{{32,64}}|[0-9A-F]{{32,64}}|{_KEY}{{16,}})(?![A-Za-z0-9])",
     "address": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?![\d]|\.\d)",
-    "phone": r"(?<![\d.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]\d{3}[ .-]\d{4}(?!\d)|(?<!\d)\+\d{9,15}(?!\d)",
     "number": r"(?<![\d.])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{3}-\d{2}-\d{4})(?!\d)",
+    # Ten digits as 3-3-4; a country code and digits in groups of any size; or a leading 0 and such groups, but no date.
+    "phone": r"(?<![\d.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]\d{3}[ .-]\d{4}(?!\d)"
+             rf"|(?<!\d)(?:\+|00)[1-9](?:{_GAP}\d){{7,14}}(?!\d)"
+             rf"|(?<![\p{{L}}\d])(?<!\d[.,/:-])(?!\d\d[./-]\d\d[./-]\d\d(?:\d\d)?(?![\d./-]))\(?0[1-9](?:{_GAP}\d){{7,10}}(?!\d)",
     "name": rf"(?<![\p{{L}}])(?:{TITLES})\.?(?: (?:{TITLES})\.?)* \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
 }
 FOUND = "|".join(f"(?:{p})" for p in PATTERNS.values())
 _TITLE = rf"^(?:{TITLES})\.?$"
 _NAMED = rf"(?:{TITLES})\.? \p{{Lu}}"
-_MAYBE = rf"[0-9@]|{_NAMED}"
+# Matches every text in which FOUND matches.
+_MAYBE = rf"[0-9@]|{_NAMED}|{_KEY}{{16}}|[a-f]{{32}}|[A-F]{{32}}"
 _LATIN, _DIGITS26 = "abcdefghijklmnopqrstuvwxyz", "0123456789abcdefghijklmnop"
 _DIGITS36 = "0123456789" + _LATIN
 ROUNDS = 6
@@ -119,12 +125,12 @@ def surrogate(value: str, key: str) -> str:
         f"ELSE concat({_reshaped(f'regexp_replace({host}, {_sql(r'[.][^.]+$')}, {_sql('')})', _sql('host'), key)}, regexp_extract({host}, {_sql(r'[.][^.]+$')}, 0)) END)")
     hexed = f"left(sha2(concat({key}, lower({value})), 256), length({value}))"
     secret = f"CASE WHEN {value} rlike '^[0-9a-f]+$' THEN {hexed} WHEN {value} rlike '^[0-9A-F]+$' THEN upper({hexed}) ELSE {_reshaped(value, _sql('secret'), key)} END"
-    country = f"regexp_extract({value}, {_sql(r'^[+][0-9]{1,3}[ .-]')}, 0)"
+    country = f"regexp_extract({value}, {_sql(r'^(?:[+][0-9]{1,3}[ \u00a0\u202f./-]|[(]?0)')}, 0)"
     phone = f"concat({country}, {_reshaped(f'substring({value}, length({country}) + 1)', country, key)})"
     return (
         f"CASE WHEN {match['email']} THEN {email} WHEN {match['secret']} THEN {secret} "
-        f"WHEN {match['address']} THEN {_address(value, key)} WHEN {match['phone']} THEN {phone} "
-        f"WHEN {match['number']} THEN {_reshaped(value, _sql('number'), key)} ELSE {_name(value, key)} END")
+        f"WHEN {match['address']} THEN {_address(value, key)} WHEN {match['number']} THEN {_reshaped(value, _sql('number'), key)} "
+        f"WHEN {match['phone']} THEN {phone} ELSE {_name(value, key)} END")
 
 
 def _with_names(found: str) -> str:

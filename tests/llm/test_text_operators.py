@@ -126,6 +126,20 @@ def test_names_of_all_scripts_are_replaced_wherever_they_stand(spark):
     assert found[3].text == texts[3] and [found[i].n_replaced for i in range(4)] == [3, 3, 3, 0]
 
 
+def test_phone_layouts_and_keys_without_digits(spark):
+    # All numbers and keys here are made up for the test.
+    phones = ["+49 30 1234567", "+33 1 23 45 67 89", "030 1234567", "+34 912 345 678", "+44 20 7946 0958", "01 23 45 67 89", "020 7946 0958",
+              "+49 (0)30 1234567", "0171/1234567", "(030) 1234567", "0049 30 1234567", "01.23.45.67.89", "+1 (201) 555-0173"]
+    kept = ["01.02.2024 10:30", "01/02/2024", "2024-01-02 03", "0.123456789", "12 345 678", "01-02-24 1030"]
+    card, secret = "0123 4123 4123 4123", "sk_live_" + "abcdefgh" * 3
+    texts = [f"Call {x}, please" for x in [*phones, *kept, card]] + [f"The key is {secret}."]
+    docs = spark.createDataFrame([(i, t, None, None, "x") for i, t in enumerate(texts)], SCHEMA)
+    found = [r for r in pii.replace_entities(docs, "key").orderBy("doc_id").collect()]
+    assert [r.n_replaced for r in found] == [1] * len(phones) + [0] * len(kept) + [1, 1]
+    assert all((r.text == t) == (r.n_replaced == 0) for r, t in zip(found, texts))
+    assert all(re.sub(r"\d", "0", r.text) == re.sub(r"\d", "0", t) for r, t in zip(found[:-1], texts)) and secret not in found[-1].text
+
+
 def test_main_text():
     page = ("<html><head><title>T</title><script>var a='<p>no</p>';</script></head><body><nav><a>Home</a></nav>"
             "<div class='cookie-notice'>We use cookies</div><article><h1>Head &amp;\n line</h1><p>Short.</p><p><b>Long " + "text " * 30 + "<br>More</p>"
