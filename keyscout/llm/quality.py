@@ -15,12 +15,14 @@ WINDOW = 8
 class QualityRules:
     """``slack`` holds, per measured rate, the least distance between median and limit, so that a
     group of near-identical documents doesn't reject its slightly different ones. A limit lies
-    ``reach`` times the distance from median to third quartile above the median. Groups of fewer
-    than ``least_rows`` documents take the limits of the whole table."""
+    ``reach`` times the distance from first quartile to median above the median: junk has high
+    rates, so it widens the upper quartiles but not the lower ones. The limits of the whole table
+    weigh in every group as ``table_rows`` documents, so the fewer a group has, the less its own
+    limits count."""
 
     slack: dict[str, float] = field(default_factory=lambda: {"symbol_rate": 0.1, "mark_rate": 0.6, "dup_line_rate": 0.5})
     reach: float = 6.0
-    least_rows: int = 200
+    table_rows: int = 200
     accuracy: int = 2000
 
 
@@ -77,22 +79,23 @@ def limits(measures: DataFrame, rules: QualityRules) -> DataFrame:
     """One row per language and source: the upper limit of each rate.
 
     Spark keeps a quantile sketch per group in every task and merges them, so a hot source sends
-    one sketch per task, not its rows. The same pass sketches the whole table, for small groups.
+    one sketch per task, not its rows. The same pass sketches the whole table.
     """
-    parts = [F.percentile_approx(rate, [0.5, 0.75], rules.accuracy).alias(rate) for rate in rules.slack]
+    parts = [F.percentile_approx(rate, [0.25, 0.5], rules.accuracy).alias(rate) for rate in rules.slack]
     found = measures.groupingSets([["lang", "source"], []], "lang", "source").agg(
         F.grouping_id().alias("_whole"), F.count(F.lit(1)).alias("_rows"), *parts)
 
     def limit(rate: str):
-        low, high = F.col(rate)[0], F.col(rate)[1]
-        return low + F.greatest(rules.reach * (high - low), F.lit(rules.slack[rate]))
+        low, middle = F.col(rate)[0], F.col(rate)[1]
+        return middle + F.greatest(rules.reach * (middle - low), F.lit(rules.slack[rate]))
 
     found = found.select("lang", "source", "_whole", "_rows", *[limit(r).alias(r) for r in rules.slack])
     whole = found.filter("_whole > 0").select(*[F.col(r).alias(f"_all_{r}") for r in rules.slack])
     groups = found.filter("_whole = 0")
+    own = F.col("_rows") / (F.col("_rows") + rules.table_rows)
     return groups.join(F.broadcast(whole)).select(  # the whole table's limits are one row
         F.col("lang").alias("_lang"), F.col("source").alias("_source"),
-        *[F.when(F.col("_rows") >= rules.least_rows, F.col(r)).otherwise(F.col(f"_all_{r}")).alias(f"_max_{r}") for r in rules.slack])
+        *[(own * F.col(r) + (1 - own) * F.col(f"_all_{r}")).alias(f"_max_{r}") for r in rules.slack])
 
 
 def judge(docs: DataFrame, rules: QualityRules | None = None) -> DataFrame:

@@ -80,6 +80,16 @@ def test_quality_measures_and_limits(spark):
     assert quality.judge(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+@pytest.mark.parametrize("n", [40, 400])
+def test_quality_limits_hold_in_sources_with_much_junk(spark, n):
+    # Three of ten texts of one source are deliberately corrupted with symbols for the test.
+    clean = " ".join(f"word{i}" for i in range(40)) + "."
+    rows = [(i, clean.replace(" ", "&&& ") if i % 10 < 3 else clean, "en", "dirty", "x") for i in range(n)]
+    rows += [(n + i, clean, "en", "clean", "x") for i in range(n)]
+    found = quality.judge(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id for r in found if not r.kept} == {i for i in range(n) if i % 10 < 3}
+
+
 def test_mix_reaches_targets_in_whole_copies(spark):
     draw = np.random.default_rng(5)
     rows = [(i, [None, "a", "b", "c"][i % 4 if i % 3 else 1], int(draw.integers(0, 400))) for i in range(800)]
