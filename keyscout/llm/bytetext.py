@@ -64,15 +64,15 @@ def power(base: int, n: int) -> np.ndarray:
     return _powers(base, max(2 * CHUNK_BYTES, 1 << n.bit_length()))[:n]
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words, A-Z in lower case, and the row of each word.
+def word_spans(data: np.ndarray, starts: np.ndarray, space: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Begin, end, row and 64-bit hash of all words, A-Z in lower case.
 
-    A word is a longest run of bytes other than space, tab, line feed, vertical tab, form feed
-    and carriage return. Words never cross rows.
+    A word is a longest run of bytes that ``space``, a table of 256 flags, does not mark. Words
+    never cross rows.
     """
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    inside = ~_SPACE[data]
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
+    inside = ~space[data]
     change = np.ones(len(data) + 1, bool)
     np.not_equal(inside[1:], inside[:-1], out=change[1:-1])
     change[starts] = True  # words end with their row
@@ -85,7 +85,14 @@ def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
     # A word's sum carries the power of its place; the inverse power takes it away.
     values = (total[end] - total[begin]) * power(_INVERSE, len(data))[begin]
     counts = np.diff(np.searchsorted(begin, starts))
-    return mix(values + (end - begin).astype(np.uint64)), np.repeat(np.arange(len(counts)), counts)
+    return begin, end, np.repeat(np.arange(len(counts)), counts), mix(values + (end - begin).astype(np.uint64))
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words between white space (space, tab, line feed, vertical tab, form
+    feed, carriage return), A-Z in lower case, and the row of each word."""
+    _, _, rows, hashes = word_spans(data, starts)
+    return hashes, rows
 
 
 def shingle_hashes(words: np.ndarray, rows: np.ndarray, n_rows: int, size: int) -> tuple[np.ndarray, np.ndarray]:
