@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyscout.llm import bpe, html_text, language_id, mixing, pii, quality, repeated_text, shingle_join, vector_links
+from keyscout.llm import bpe, decontaminate, html_text, language_id, mixing, pii, quality, repeated_text, shingle_join, vector_links
 
 WORDS = r"[^\x20\x09-\x0D]+"
 
@@ -76,3 +76,11 @@ def link_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose 4-word shingles have a Jaccard similarity of 0.85 or more."""
     rule = shingle_join.SimilarityRule(words=4, percent=85)
     return shingle_join.similar_documents(_table(spark, folder, "documents"), rule)
+
+
+def find_benchmark_text(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stems from benchmark items, in windows of ten words."""
+    found = decontaminate.find_benchmark(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["first"])
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
