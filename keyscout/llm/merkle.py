@@ -44,9 +44,9 @@ def fold(leaf: bytes, proof: bytes) -> bytes:
     return leaf
 
 
-def leaf_digest(*columns: str) -> Column:
+def leaf_digest(*columns: str | Column) -> Column:
     """The SHA-256 digest of a row: of each value its length in bytes, a colon and the text, or ``-`` if null."""
-    texts = [F.col(c).cast("string") for c in columns]
+    texts = [(F.col(c) if isinstance(c, str) else c).cast("string") for c in columns]
     parts = [F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
     return F.unhex(F.sha2(F.concat(*parts), 256))
 
