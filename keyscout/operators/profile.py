@@ -63,7 +63,7 @@ def _chunks(items: list[str], size: int | None) -> list[list[str]]:
     return [items[i:i + size] for i in range(0, len(items), size)] or [[]]
 
 
-def _number_and_text(ref: str, dtype: DataType) -> tuple[str, str]:
+def number_and_text(ref: str, dtype: DataType) -> tuple[str, str]:
     """A value as a whole number or else as text; different values of one type stay different."""
     if isinstance(dtype, (BooleanType, IntegralType)):
         return f"CAST({ref} AS BIGINT)", "NULL"
@@ -92,7 +92,7 @@ def table_counts(df: DataFrame, table_id: tuple[str, str, str], columns: list[st
     """
     fields = {f.name: f.dataType for f in df.schema.fields}
     readable = [c for c in columns if c in fields]
-    values = [_number_and_text(sql_identifier(c), fields[c]) for c in readable] or [("NULL", "NULL")]
+    values = [number_and_text(sql_identifier(c), fields[c]) for c in readable] or [("NULL", "NULL")]
     pairs = ", ".join(f"struct({i} AS _c, CAST({n} AS BIGINT) AS _n, CAST({t} AS STRING) AS _t)" for i, (n, t) in enumerate(values))
     found = df.selectExpr(f"inline(array({pairs}))").groupBy("_c", "_n", "_t").agg(F.count(F.lit(1)).alias("_rows"))
     found = found.groupBy("_c").agg(F.sum("_rows").alias("r"), F.expr("count_if(_n IS NOT NULL OR _t IS NOT NULL)").alias("d"))

@@ -142,7 +142,7 @@ def catalog_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.catalog_primary_keys(estate(spark, data_dir).primary_keys, FIELD_ESTATE_DATABASE)
 
 
-def _readable_tables(e: Estate, database: str = FIELD_ESTATE_DATABASE) -> dict[tuple[str, str, str], DataFrame]:
+def readable_tables(e: Estate, database: str = FIELD_ESTATE_DATABASE) -> dict[tuple[str, str, str], DataFrame]:
     """Catalog tables of ``database`` that the source can open (metadata collected on the Spark driver)."""
     ids = e.catalog.filter(F.col("database_name") == database).select(*TABLE_ID).distinct().collect()
     return open_all(e.source, sorted(tuple(r) for r in ids))
@@ -150,7 +150,7 @@ def _readable_tables(e: Estate, database: str = FIELD_ESTATE_DATABASE) -> dict[t
 
 def catalog_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns of the readable source tables, from the files' own schemas."""
-    tables = _readable_tables(estate(spark, data_dir))
+    tables = readable_tables(estate(spark, data_dir))
     return catalog_columns_of(spark, {(db, FILE_SCHEMA, t): df for (db, _s, t), df in tables.items()})
 
 
@@ -170,7 +170,7 @@ def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _all_counts(spark: SparkSession, e: Estate) -> DataFrame:
     """Counts of every key column of the readable source tables (each table opened once)."""
-    tables = _readable_tables(e)
+    tables = readable_tables(e)
     keys = catalog.select_key_columns(e.catalog.filter(F.col("database_name") == FIELD_ESTATE_DATABASE),
                                       CONFIG.key_pattern)
     columns = sorted(tuple(r) for r in keys.select(*COLUMN_ID).collect() if tuple(r[:3]) in tables)
@@ -179,7 +179,7 @@ def _all_counts(spark: SparkSession, e: Estate) -> DataFrame:
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of every readable source table."""
-    tables = _readable_tables(estate(spark, data_dir))
+    tables = readable_tables(estate(spark, data_dir))
     return profile.table_row_counts(spark, FrameSource(tables), list(tables))
 
 
