@@ -3,6 +3,7 @@
     python -m keyscout discover /data/estate --store hdfs:///keyscout/prod
     python -m keyscout audit /data/estate --store hdfs:///keyscout/prod --strict
     python -m keyscout profile /data/estate --approx
+    python -m keyscout databases sales=jdbc:sqlserver://... hr=jdbc:postgresql://... --user reader
 
 With ``spark-submit``, ship the package (``--py-files keyscout.zip``) and submit a two-line script
 that calls :func:`main`.
@@ -12,12 +13,16 @@ merges into the previous profile (unchanged rows keep their load time) and repla
 edges only when the new ones are complete. ``audit`` checks the edges that the store has published,
 as they are, and discovers them only where there are none. Without a store, a fresh folder under
 ``spark.checkpoint.dir`` is used.
+
+``databases`` reads live databases instead of an estate folder: their own catalogs say which keys
+there are, and they count the values themselves. The password comes from ``KEYSCOUT_PASSWORD``.
 """
 
 from __future__ import annotations
 
 import argparse
 import logging
+import os
 import sys
 import uuid
 
@@ -42,6 +47,12 @@ def _parser() -> argparse.ArgumentParser:
                                       help="distinct keys; empty wish lists count as missing; write the text report")
     sub.choices["profile"].add_argument("--approx", action="store_true",
                                         help="estimate distinct counts with sketches instead of counting exactly")
+    cmd = sub.add_parser("databases", help="profile live databases, then link, score and classify their keys; publish the edges")
+    cmd.add_argument("databases", nargs="+", metavar="NAME=URL", help="JDBC addresses")
+    cmd.add_argument("--driver", help="class of the JDBC driver")
+    cmd.add_argument("--user")
+    cmd.add_argument("--store", help="folder keeping the profile and published edges between runs")
+    cmd.add_argument("--cross-schema", action="store_true", help="link keys across schemas of a database")
     return parser
 
 
@@ -57,7 +68,27 @@ def main(argv: list[str] | None = None) -> int:
             spark.stop()
 
 
+def _run_databases(spark: SparkSession, args: argparse.Namespace) -> int:
+    from keyscout.config import DiscoveryConfig
+    from keyscout.plans import databases, discovery
+    from keyscout.plans.store import TableStore
+    from keyscout.sources import fs
+    from keyscout.sources.databases import Database
+
+    settings = {"driver": args.driver, "user": args.user, "password": os.environ.get("KEYSCOUT_PASSWORD")}
+    settings = {name: value for name, value in settings.items() if value}
+    store = TableStore(spark, args.store or fs.fresh_folder(spark, "keyscout"))
+    config = DiscoveryConfig(link_scope="database" if args.cross_schema else "schema")
+    listed = [Database(*entry.split("=", 1), settings) for entry in args.databases]
+    edges = databases.discover_lookups(spark, listed, config, store)
+    edges.groupBy("lookup_class").count().orderBy("lookup_class").show()
+    print(f"published: {store.current_version(discovery.EDGES_TABLE)}")
+    return 0
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
+    if args.command == "databases":
+        return _run_databases(spark, args)
     from keyscout.config import DiscoveryConfig
     from keyscout.operators import audit, profile
     from keyscout.plans import discovery, jobs

@@ -11,8 +11,8 @@ This is the only step that touches business rows, so it is built for volume:
   skewed partition.
 * **Exact counts.** Ratios of these counts feed thresholds, so they are never approximated here;
   :func:`approx_profile` is the separate, sketch-based option for very large tables.
-* **Failure isolation.** A table that cannot be opened, or whose scan fails, gets NULL counts and
-  the run goes on.
+* **Failure isolation.** A table that is missing or damaged gets NULL counts and the run goes on.
+  Any other failure, such as a lost connection, stops it.
 
 The Spark driver only handles the list of key-column names (metadata, one row per key column), which
 it needs in order to build one aggregate per table; business rows never reach Python.
@@ -26,6 +26,8 @@ from collections import OrderedDict
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -35,6 +37,7 @@ from pyspark.sql.types import (
 
 from keyscout.functions.text import sql_identifier, sql_string
 from keyscout.schemas import COLUMN_ID, KEY_CATALOG, PROFILE, PROFILE_COLUMNS, TABLE_ID
+from keyscout.sources.failures import table_at_fault
 from keyscout.sources.tables import TableSource, open_all
 
 log = logging.getLogger("keyscout")
@@ -150,8 +153,8 @@ def profile_counts(spark: SparkSession, source: TableSource, columns: list[tuple
     """Row count and distinct count of each listed key column of each readable table.
 
     ``columns`` holds ``(database, schema, table, column)`` ids. Every table is counted by its own
-    job, several at once, which returns one small row per key column. A table that cannot be
-    opened or whose scan fails gives no rows, while the others complete (callers left-join, which
+    job, several at once, which returns one small row per key column. A table that is
+    missing or damaged gives no rows, while the others complete (callers left-join, which
     turns them into NULL counts). With ``approx_rsd`` the distinct count is instead the estimate of
     a HyperLogLog sketch sized for that relative standard error.
 
@@ -171,12 +174,17 @@ def profile_counts(spark: SparkSession, source: TableSource, columns: list[tuple
 
 
 def _collect_isolated(per_table: list[list[DataFrame]], parallelism: int = 8) -> list[tuple]:
-    """Run each table's aggregates as separate jobs; a table that fails contributes no rows."""
+    """Run each table's aggregates as separate jobs.
+
+    A table that is missing or damaged contributes no rows and doesn't stop the others. Any other
+    failure does: its NULL counts would replace good ones of an earlier run.
+    """
     def run(parts: list[DataFrame]) -> list[tuple]:
-        # A failing scan must not stop the other tables.
         try:
             return [tuple(r) for part in parts for r in part.collect()]
-        except Exception as exc:
+        except (PySparkException, Py4JJavaError) as exc:
+            if not table_at_fault(exc):
+                raise
             log.warning("table could not be counted, its counts stay NULL: %s", exc)
             return []
 
