@@ -20,27 +20,32 @@ def strip_outer_whitespace_sql(ref: str) -> str:
     return f"regexp_replace({ref}, {sql_string(_OUTER_WHITESPACE)}, '')"
 
 
-def parse_json(doc: Column | str) -> Column:
-    """A JSON document as a variant; malformed JSON or NULL give NULL."""
-    return F.try_parse_json(_as_col(doc))
+# A JSON number outside of strings: what follows it up to the end holds whole strings only.
+_JSON_NUMBER = (r'(?s)-?[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+'
+                r'(?=[^"\\]*+(?:(?:\\.|"[^"\\]*+(?:\\.[^"\\]*+)*+")[^"\\]*+)*+\z)')
 
 
-def json_scalar_sql(doc: str, key: str, parsed: bool = False) -> str:
-    """SQL text of :func:`json_scalar`; ``doc`` is a column name."""
-    variant = sql_identifier(doc) if parsed else f"try_parse_json({sql_identifier(doc)})"
+def json_scalar_sql(doc: str, key: str, variant: str | None = None) -> str:
+    """SQL text of :func:`json_scalar`; ``doc`` is a column name, and ``variant`` that of a column
+    with the parsed document."""
+    parsed = sql_identifier(variant) if variant else f"try_parse_json({sql_identifier(doc)})"
     path = sql_string(f"$.{key}")
-    kind = f"schema_of_variant(try_variant_get({variant}, {path}, 'variant'))"
-    return (f"CASE WHEN NOT (startswith({kind}, 'OBJECT') OR startswith({kind}, 'ARRAY')) "
-            f"THEN try_variant_get({variant}, {path}, 'string') END")
+    kind = f"schema_of_variant(try_variant_get({parsed}, {path}, 'variant'))"
+    # Parsing a number loses its spelling, so numbers are read again as strings.
+    quoted = f"regexp_replace({sql_identifier(doc)}, {sql_string(_JSON_NUMBER)}, '\"$0\"')"
+    return (f"CASE WHEN startswith({kind}, 'OBJECT') OR startswith({kind}, 'ARRAY') THEN NULL "
+            f"WHEN {kind} RLIKE '^(BIGINT|DECIMAL|DOUBLE|FLOAT)' THEN try_variant_get(try_parse_json({quoted}), {path}, 'string') "
+            f"ELSE try_variant_get({parsed}, {path}, 'string') END")
 
 
-def json_scalar(doc: Column | str, key: str, parsed: bool = False) -> Column:
-    """Text of a top-level JSON scalar: strings as their text, numbers and booleans as JSON text.
+def json_scalar(doc: str, key: str) -> Column:
+    """Text of a top-level JSON scalar: strings as their text, numbers and booleans as the document
+    spells them.
 
     A missing key, JSON null, an object, an array, malformed JSON or a NULL document give NULL.
-    ``doc`` is a column name; with ``parsed`` it already holds a variant (see :func:`parse_json`).
+    ``doc`` is a column name.
     """
-    return F.expr(json_scalar_sql(doc, key, parsed))
+    return F.expr(json_scalar_sql(doc, key))
 
 
 def name_matches(col: Column | str, pattern: str) -> Column:

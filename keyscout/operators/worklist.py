@@ -32,7 +32,7 @@ def extract_table_refs(registry: DataFrame, json_col: str = "source_config",
     doc = sql_identifier(json_col)
     parsed = registry.selectExpr(doc, f"try_parse_json({doc}) AS _doc")
     return parsed.selectExpr(
-        doc, *[f"{json_scalar_sql('_doc', key, parsed=True)} AS {name}" for key, name in zip(keys, TABLE_ID)])
+        doc, *[f"{json_scalar_sql(json_col, key, '_doc')} AS {name}" for key, name in zip(keys, TABLE_ID)])
 
 
 def drop_incomplete_refs(refs: DataFrame, cols: list[str] = TABLE_ID) -> DataFrame:

@@ -94,3 +94,13 @@ def test_json_scalar_on_event_properties(spark, sf_small):
         f"('OBJECT', 'ARRAY', 'NULL') THEN json_extract_string(props, '$.k') END END FROM read_parquet('{path}')"
     ).fetchall())
     assert got == want and any(v is not None for _, v in got)
+
+
+def test_json_numbers_keep_their_spelling(spark):
+    from keyscout.functions.text import json_scalar
+
+    docs = {'{"k":5.50}': "5.50", '{"k": 1e3, "a":"\\"7, 8"}': "1e3", '{"a":"x 1.0 \\" \\\\","k":-1.0E+2}': "-1.0E+2", '{"k":"5.50 2"}': "5.50 2",
+            '{"k":12}': "12", '{"k":-0}': "-0", '{"k":01}': None, '{"k":{"b":1.50}}': None, '{"k":false}': "false", '{"k":1.5': None,
+            '{"k":2.50,"long":"' + "a 1, " * 20000 + '"}': "2.50"}
+    table = spark.createDataFrame([(d,) for d in docs], "doc string")
+    assert {r[0]: r[1] for r in table.select("doc", json_scalar("doc", "k")).collect()} == docs
