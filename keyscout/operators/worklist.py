@@ -72,3 +72,16 @@ def extract_worklist(registry: DataFrame, config: DiscoveryConfig) -> DataFrame:
     rows = filter_registry(registry, config.source_type, config.table_type, config.enabled_only)
     refs = normalize_refs(drop_incomplete_refs(extract_table_refs(rows, keys=config.ref_keys)))
     return allow_databases(refs, config.allowed_databases).distinct()
+
+
+def explained_refs(registry: DataFrame, config: DiscoveryConfig) -> DataFrame:
+    """Registry rows with the table id that each names, cleaned, and ``refused``: why the work list
+    leaves the row out, or NULL if it is on it."""
+    doc = sql_identifier("source_config")
+    names = [f"{strip_outer_whitespace_sql('(' + json_scalar_sql('source_config', key, '_doc') + ')')} AS {name}" for key, name in zip(config.ref_keys, TABLE_ID)]
+    rows = registry.selectExpr("*", f"try_parse_json({doc}) AS _doc").selectExpr(*map(sql_identifier, registry.columns), *names)
+    allowed = ", ".join(sql_string(d) for d in config.allowed_databases) or "NULL"
+    return rows.selectExpr("*", f"""CASE
+        WHEN NOT (source_type <=> {sql_string(config.source_type)} AND table_type <=> {sql_string(config.table_type)}) THEN 'OTHER_JOB'
+        WHEN {' OR '.join(f'{name} IS NULL' for name in TABLE_ID)} THEN 'INCOMPLETE'
+        WHEN NOT coalesce(database_name IN ({allowed}), false) THEN 'DATABASE_NOT_ALLOWED' END AS refused""")
