@@ -37,10 +37,28 @@ _NOISE = re.compile(
     r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|contentinfo|complementary|cookies?|consent|disqus|footer|"
     r"masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|"
     r"sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
-_RAW_END = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "textarea", "title", "noscript", "iframe")}
+# An attribute: a name, and a value in double quotes, in single quotes or without any.
+_ATTRIBUTE = r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s>"'][^\s>]*+)))?+"""
+_ATTRIBUTES = re.compile(_ATTRIBUTE)
+_TOKEN = re.compile(
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*>|</[^a-zA-Z>][^>]*>"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|" + re.sub(r"\((?![?*+])", "(?:", _ATTRIBUTE) + r")*+)(?:>|\Z)", re.S)  # a tag without end takes the rest of the page, as in browsers
+_STYLED_AWAY = re.compile(r"display\s*:\s*none", re.I)
+# A slash ends an element at once only in drawings and formulas, and not as a part of a value.
+_FOREIGN, _SLASH = frozenset({"svg", "math"}), re.compile(r"""(?:^|[\s"'])/\Z""")
+_RAW_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.I) for name in ("script", "style", "textarea", "title", "noscript", "iframe")}
+
+
+def attributes(tag: str) -> dict[str, str]:
+    """The attributes of a start tag, names in lower case; of repeated ones the first counts."""
+    found: dict[str, str] = {}
+    for name, double, single, bare in _ATTRIBUTES.findall(tag):
+        found.setdefault(name.lower(), double or single or bare)
+    return found
+
+
+def _hidden(own: dict[str, str]) -> bool:
+    return "hidden" in own or own.get("aria-hidden", "").lower() == "true" or bool(_STYLED_AWAY.search(own.get("style", "")))
 
 
 class Page:
@@ -94,7 +112,7 @@ class Page:
             self._gap()
         del self._open[n:], self._states[n + 1 :]
 
-    def _start(self, name: str, attributes: str) -> bool:
+    def _start(self, name: str, tag: str) -> bool:
         """Opens an element; true if its content is dropped."""
         if self._open and self._open[-1] == "head" and name not in _IN_HEAD:
             self._cut(len(self._open) - 1)
@@ -115,11 +133,12 @@ class Page:
         article, mark, dropped = self._states[-1]
         if name not in INLINE and not dropped:
             self._close()
-        if name in VOID or attributes.endswith("/"):
+        if name in VOID or name in _FOREIGN and _SLASH.search(tag):
             return False
         if not dropped:
-            dropped = name in DROPPED or bool(_HIDDEN.search(attributes))
-            if not dropped and (name == "form" or name not in ("html", "body") and any(_NOISE.search(a or b or c) for a, b, c in _NAMED.findall(attributes))):
+            own = attributes(tag) if tag else {}
+            dropped = name in DROPPED or _hidden(own)
+            if not dropped and (name == "form" or name not in ("html", "body") and any(_NOISE.search(own.get(a, "")) for a in ("class", "id", "role"))):
                 self.marked.append(mark)
                 mark = len(self.marked) - 1
             if not dropped and name in MAIN:

@@ -181,6 +181,23 @@ def test_main_text_after_elements_without_end_tag():
         assert html_text.main_text(left_open.format(story) + f"<p>{story}</p>") == f"{story}\n{story}"
 
 
+@pytest.mark.parametrize("page", [
+    '<article title="The hidden cost">{}</article>', '<div class="prose hidden md:block">{}</div>', "<p data-x=don't>{}</p><p>It's</p>",
+    "<script src=/js/>var a = 'no';</script><p>{}</p>", "<!--><p>{}</p>", "<!---><p>{}</p>", "<p>{}</p><!-- <p>no</p> --!>", '<p title="a > b" data-note="display:none">{}</p>',
+    "<div hidden>no</div><p>{}</p>", "<div HIDDEN=''>no</div><p>{}</p>", "<div style='color:red; display : none'>no</div><p>{}</p>",
+    "<div data-a=1 aria-hidden='true'>no</div><p>{}</p>", "<svg/><p>{}</p>", "<p class=a/>{}</p>", "<script>no</script foo><p>{}</p>", "</ bogus><p>{}</p>",
+    '<a href="x"title="hidden">{}</a>',
+])
+def test_attributes_are_read_as_names_and_values(page):
+    story = "a b " * 39 + "a b"
+    assert html_text.main_text(page.format(story)).removesuffix("\nIt's") == story
+
+
+def test_odd_markup_takes_no_longer_than_its_length():
+    for piece in ("<", "<a ", "<a b='", '<a b="c', "<!--", "</", "<p>", "<a b=c/"):
+        html_text.main_text(piece * 20000)
+
+
 def test_languages_on_held_out_texts(spark):
     draw = np.random.default_rng(1)
     parts = {"aa": "ka lo mi tu ran".split(), "bb": "sch ung ein ver ß".split(), "cc": "eau oi tion é que".split()}
