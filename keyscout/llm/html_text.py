@@ -41,7 +41,7 @@ _NOISE = re.compile(
 _ATTRIBUTE = r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s>"'][^\s>]*+)))?+"""
 _ATTRIBUTES = re.compile(_ATTRIBUTE)
 _TOKEN = re.compile(
-    r"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*>|</[^a-zA-Z>][^>]*>"
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*+(?:>|\Z)|</[^a-zA-Z>][^>]*+(?:>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|" + re.sub(r"\((?![?*+])", "(?:", _ATTRIBUTE) + r")*+)(?:>|\Z)", re.S)  # a tag without end takes the rest of the page, as in browsers
 _STYLED_AWAY = re.compile(r"display\s*:\s*none", re.I)
 # A slash ends an element at once only in drawings and formulas, and not as a part of a value.

@@ -25,7 +25,8 @@ _KEY = r"(?:sk|pk|ghp|AKIA|xox[a-z])[-_A-Za-z0-9]"
 _GAP = r"[ \u00a0\u202f()./-]{0,2}"
 # The kinds in the order in which they are tried at each place of a text.
 PATTERNS = {
-    "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*+@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}",
+    # Lengths are bounded as in real addresses, so a long word is not read again from each of its letters.
+    "email": r"(?<![A-Za-z0-9])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}+\.){1,20}[A-Za-z]{2,63}",
     "secret": rf"(?<![A-Za-z0-9])(?:[0-9a-f]{{32,64}}|[0-9A-F]{{32,64}}|{_KEY}{{16,}})(?![A-Za-z0-9])",
     "address": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?![\d]|\.\d)",
     "number": r"(?<![\d.])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{3}-\d{2}-\d{4})(?!\d)",
@@ -49,12 +50,17 @@ def _sql(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _keyed(key: str, *parts: str) -> str:
+    """SQL for a number below 2**60 that nobody can tell without the key."""
+    return f"cast(conv(left(sha2(concat_ws('|', {', '.join((key, *parts))}), 256), 15), 16, 10) AS bigint)"
+
+
 def _shuffled(number: str, low: str, high: str, tweak: str, key: str) -> str:
     """A keyed permutation of the numbers below ``low * high``, as a Feistel network."""
     return (
         f"aggregate(sequence(1, {ROUNDS}), struct(({number}) DIV {high} AS l, ({number}) % {high} AS r), (s, i) -> "
-        f"if(i % 2 = 1, struct((s.l + pmod(xxhash64({key}, i, s.r, {tweak}), {low})) % {low} AS l, s.r AS r), "
-        f"struct(s.l AS l, (s.r + pmod(xxhash64({key}, i, s.l, {tweak}), {high})) % {high} AS r)), s -> s.l * {high} + s.r)")
+        f"if(i % 2 = 1, struct((s.l + {_keyed(key, 'i', 's.r', tweak)} % {low}) % {low} AS l, s.r AS r), "
+        f"struct(s.l AS l, (s.r + {_keyed(key, 'i', 's.l', tweak)} % {high}) % {high} AS r)), s -> s.l * {high} + s.r)")
 
 
 def _run(tweak: str, key: str, scripts: bool) -> str:
@@ -79,7 +85,7 @@ def _run(tweak: str, key: str, scripts: bool) -> str:
 def _chain(runs: str, kind: str, key: str, scripts: bool) -> str:
     """Replaces run after run, each depending on the runs before it, and reverses their order."""
     return (
-        f"aggregate({runs}, struct(cast(array() AS array<string>) AS made, xxhash64({key}, {kind}) AS seen), (a, run) -> "
+        f"aggregate({runs}, struct(cast(array() AS array<string>) AS made, xxhash64({kind}) AS seen), (a, run) -> "
         f"struct(concat(array({_run('a.seen', key, scripts)}), a.made) AS made, xxhash64(a.seen, lower(run)) AS seen), a -> a.made)")
 
 
@@ -103,13 +109,17 @@ def _address(value: str, key: str) -> str:
 
 
 def _name(value: str, key: str) -> str:
-    """Titles and form of the name stay; a known given name becomes another one of its gender and script."""
+    """Titles and form of the name stay; a known given name becomes another one of its gender and script.
+
+    No other name becomes a known one or a title: it is then replaced again, so that all names stay apart."""
+    listed = "array(" + ", ".join(map(_sql, [*" ".join(GIVEN_NAMES.values()).split(), *TITLES.split("|")])) + ")"
     choices = []
     for label, names in GIVEN_NAMES.items():
         known, n = "array(" + ", ".join(map(_sql, names.split())) + ")", len(names.split())
-        turn = f"(1 + pmod(xxhash64({key}, {_sql(label)}), {n - 1}))"
+        turn = f"(1 + {_keyed(key, _sql(label))} % {n - 1})"
         choices.append(f"WHEN array_contains({known}, w) THEN {known}[cast((array_position({known}, w) - 1 + {turn}) % {n} AS int)]")
-    word = f"CASE WHEN w rlike {_sql(_TITLE)} THEN w {' '.join(choices)} ELSE {_reshaped('w', _sql('name'), key, scripts=True)} END"
+    other = f"aggregate(sequence(1, 9), w, (a, i) -> if(i = 1 OR array_contains({listed}, a), {_reshaped('a', _sql('name'), key, scripts=True)}, a))"
+    word = f"CASE WHEN w rlike {_sql(_TITLE)} THEN w {' '.join(choices)} ELSE {other} END"
     return f"array_join(transform(split({value}, ' '), w -> {word}), ' ')"
 
 
@@ -149,22 +159,24 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text", count: str =
     that stands after a title once is replaced everywhere in its document.
 
     The surrogate is a function of the key and the entity alone, so one entity has the same
-    surrogate everywhere, without a table of entities. For all kinds but secrets it is a
+    surrogate everywhere, without a table of entities. Keep ``key`` secret: with it, all but secrets
+    can be turned back, and without it nothing can. For all kinds but secrets it is a
     permutation of the strings of that form, so different entities stay different; secrets get a
     keyed digest of their length. :func:`collisions` checks this over a table. Texts without an
     entity, empty and null texts stay as they are; a column named as ``count`` is replaced.
     """
     kept = [c for c in docs.columns if c.lower() != count.lower()]
-    found = docs.select(*[f"`{c}`" for c in kept]).withColumn(
-        "_found", F.when(F.col(text).rlike(_MAYBE), F.regexp_extract_all(text, F.lit(FOUND), F.lit(0))))
-    found = found.withColumn("_pattern", F.when(F.col(text).rlike(_NAMED), F.expr(_with_names("_found"))))
-    found = found.withColumn("_found", F.when(F.col("_pattern").isNull(), F.col("_found")).otherwise(F.regexp_extract_all(text, F.col("_pattern"), F.lit(0))))
-    found = found.withColumn("_made", F.expr(f"transform(_found, e -> {surrogate('e', _sql(key))})"))
-    found = found.withColumn("_rest", F.when(F.size("_found") > 0, F.when(F.col("_pattern").isNull(), F.split(text, FOUND, -1)).otherwise(F.split(text, F.col("_pattern"), -1))))
-    filled = F.expr("array_join(transform(_rest, (part, i) -> if(i = 0, part, concat(_made[greatest(i - 1, 0)], part))), '')")
-    value: Column = F.when(F.size("_found") > 0, filled).otherwise(F.col(text))
-    out = [value.alias(c) if c == text else F.col(f"`{c}`") for c in kept]
-    return found.select(*out, F.greatest(F.coalesce(F.size("_found"), F.lit(0)), F.lit(0)).cast("bigint").alias(count))
+    # The table's own columns travel in a struct, where no name can clash.
+    found = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), F.col(f"`{text}`").alias("text"))
+    found = found.withColumn("found", F.when(F.col("text").rlike(_MAYBE), F.regexp_extract_all("text", F.lit(FOUND), F.lit(0))))
+    found = found.withColumn("pattern", F.when(F.col("text").rlike(_NAMED), F.expr(_with_names("found"))))
+    found = found.withColumn("found", F.when(F.col("pattern").isNull(), F.col("found")).otherwise(F.regexp_extract_all("text", F.col("pattern"), F.lit(0))))
+    found = found.withColumn("made", F.expr(f"transform(found, e -> {surrogate('e', _sql(key))})"))
+    found = found.withColumn("rest", F.when(F.size("found") > 0, F.when(F.col("pattern").isNull(), F.split("text", FOUND, -1)).otherwise(F.split("text", F.col("pattern"), -1))))
+    filled = F.expr("array_join(transform(rest, (part, i) -> if(i = 0, part, concat(made[greatest(i - 1, 0)], part))), '')")
+    value: Column = F.when(F.size("found") > 0, filled).otherwise(F.col("text"))
+    out = [value.alias(c) if c == text else F.col("row")[c].alias(c) for c in kept]
+    return found.select(*out, F.greatest(F.coalesce(F.size("found"), F.lit(0)), F.lit(0)).cast("bigint").alias(count))
 
 
 def collisions(docs: DataFrame, key: str, text: str = "text") -> DataFrame:

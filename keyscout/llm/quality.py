@@ -2,43 +2,52 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyscout.llm.storage import saved
+
 SPACE = r"[\x20\x09-\x0D]+"
 WINDOW = 8
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """``slack`` holds, per measured rate, the least distance between median and limit, so that a
-    group of near-identical documents doesn't reject its slightly different ones. A limit lies
-    ``reach`` times the distance from first quartile to median above the median: junk has high
-    rates, so it widens the upper quartiles but not the lower ones. The limits of the whole table
-    weigh in every group as ``table_rows`` documents, so the fewer a group has, the less its own
-    limits count."""
-
-    slack: dict[str, float] = field(default_factory=lambda: {"symbol_rate": 0.1, "mark_rate": 0.6, "dup_line_rate": 0.5})
+    """How far a document may lie above what is usual in its language and source.
+
+    A rate is usual up to the group's ``upper`` quantile, if the whole language has such rates too,
+    and up to the group's median in any case. So junk that fills a part of a source doesn't raise
+    its limits, while a source whose texts are all full of symbols keeps them. The language's figures
+    weigh in every group as ``language_rows`` documents.
+
+    Short texts stray more. A rate over n words or lines may exceed the usual one, r, by ``reach``
+    times the square root of ``(r + rare) / n``: the deviation expected if such characters or lines
+    come by chance, with ``rare`` for those that a group hardly ever has.
+    """
+
+    upper: float = 0.75
     reach: float = 6.0
-    table_rows: int = 200
+    rare: float = 0.02
+    language_rows: int = 200
     accuracy: int = 2000
 
 
 def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     """Adds word and line counts to every document, in one pass and without a shuffle.
 
-    ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words`` and
+    ``n_words``, ``word_chars``, ``n_symbols``, ``n_lines``, ``n_dup_lines``, ``n_repeat_words`` and
     ``base_failed`` (fewer than 20 words, or more than 30 of 100 words in repeated 8-word
-    windows), and the rates that :class:`QualityRules` names. A null text counts as empty.
+    windows), and the ``RATES``. A null text counts as empty.
     Columns of these names are replaced; the others stay.
     """
     def bare(characters: str):
         return F.length("_text").cast("bigint") - F.length(F.translate("_text", characters, "")).cast("bigint")
 
     own = [c for c in docs.columns if c.lower() not in _MEASURES]
-    steps = docs.select(*[F.col(f"`{c}`") for c in own], F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("_text"))
+    # The table's own columns travel in a struct, where no name can clash.
+    steps = docs.select(F.struct(*[F.col(f"`{c}`") for c in own]).alias("row"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("_text"))
     steps = steps.withColumn("_words", F.array_remove(F.split("_text", SPACE, -1), ""))
     steps = steps.withColumns({
         "n_words": F.size("_words").cast("bigint"),
@@ -67,48 +76,60 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
         "base_failed": (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")),
         "symbol_rate": F.col("n_symbols") / words,
         "mark_rate": (F.col("_marks") - F.col("n_symbols")) / words,
+        "n_lines": F.size("_lines").cast("bigint"),
         "dup_line_rate": F.col("n_dup_lines") / F.greatest(F.size("_lines"), F.lit(1)),
     })
-    return steps.select(*[F.col(f"`{c}`") for c in own], *_MEASURES)
+    return steps.select("row.*", *_MEASURES)
 
 
-_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "symbol_rate", "mark_rate", "dup_line_rate")
+#: The rates that have limits, and what each is a rate over.
+RATES = {"symbol_rate": "n_words", "mark_rate": "n_words", "dup_line_rate": "n_lines"}
+_MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "base_failed", *RATES)
 
 
-def limits(measures: DataFrame, rules: QualityRules) -> DataFrame:
-    """One row per language and source: the upper limit of each rate.
+def usual_rates(measures: DataFrame, rules: QualityRules) -> DataFrame:
+    """``lang, source`` and the usual highest value of each rate there, one row per group.
 
     Spark keeps a quantile sketch per group in every task and merges them, so a hot source sends
-    one sketch per task, not its rows. The same pass sketches the whole table.
+    one sketch per task, not its rows. The same pass sketches the languages.
     """
-    parts = [F.percentile_approx(rate, [0.25, 0.5], rules.accuracy).alias(rate) for rate in rules.slack]
-    found = measures.groupingSets([["lang", "source"], []], "lang", "source").agg(
-        F.grouping_id().alias("_whole"), F.count(F.lit(1)).alias("_rows"), *parts)
+    parts = [F.percentile_approx(rate, [0.5, rules.upper], rules.accuracy).alias(rate) for rate in RATES]
+    found = saved(measures.groupingSets([["lang", "source"], ["lang"]], "lang", "source").agg(
+        F.grouping_id().alias("whole"), F.count(F.lit(1)).alias("n"), *parts), "quality-sketches")
+    languages = found.filter("whole > 0").select(F.col("lang").alias("language"), *[F.col(r)[1].alias(f"all_{r}") for r in RATES])
+    groups = found.filter("whole = 0").join(languages, F.col("lang").eqNullSafe(F.col("language")))
+    own = F.col("n") / (F.col("n") + rules.language_rows)
 
-    def limit(rate: str):
-        low, middle = F.col(rate)[0], F.col(rate)[1]
-        return middle + F.greatest(rules.reach * (middle - low), F.lit(rules.slack[rate]))
+    def usual(rate: str):
+        middle, high, everywhere = F.col(rate)[0], F.col(rate)[1], F.col(f"all_{rate}")
+        return own * F.greatest(middle, F.least(high, everywhere)) + (1 - own) * everywhere
 
-    found = found.select("lang", "source", "_whole", "_rows", *[limit(r).alias(r) for r in rules.slack])
-    whole = found.filter("_whole > 0").select(*[F.col(r).alias(f"_all_{r}") for r in rules.slack])
-    groups = found.filter("_whole = 0")
-    own = F.col("_rows") / (F.col("_rows") + rules.table_rows)
-    return groups.join(F.broadcast(whole)).select(  # the whole table's limits are one row
-        F.col("lang").alias("_lang"), F.col("source").alias("_source"),
-        *[(own * F.col(r) + (1 - own) * F.col(f"_all_{r}")).alias(f"_max_{r}") for r in rules.slack])
+    return groups.select("lang", "source", *[usual(r).alias(r) for r in RATES])
 
 
-def judge(docs: DataFrame, rules: QualityRules | None = None) -> DataFrame:
-    """Adds the measures and ``kept`` to every document.
+def judged(measures: DataFrame, rules: QualityRules | None = None) -> DataFrame:
+    """Adds ``kept`` to the result of :func:`measured`, which is read twice and best stored before.
 
-    A document is kept unless its base rules failed or one of its rates lies above its group's
-    limit. Documents with a null language or source form groups of their own; an empty table
-    gives an empty result. No row is dropped here.
+    A document is kept unless its base rules failed or one of its rates lies too far above what is
+    usual in its language and source. Documents with a null language or source form groups of
+    their own.
     """
     rules = rules or QualityRules()
-    measures = measured(docs)
-    found = measures.join(limits(measures, rules), F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left")
-    above = F.lit(False)
-    for rate in rules.slack:
-        above = above | (F.col(rate) > F.col(f"_max_{rate}"))
-    return found.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(above, F.lit(False))).select(*measures.columns, "kept")
+    groups = usual_rates(measures, rules).select(F.struct("*").alias("usual"))
+    rows = measures.select(F.struct(*[F.col(f"`{c}`") for c in measures.columns if c.lower() != "kept"]).alias("row"))
+    found = rows.join(groups, F.col("row.lang").eqNullSafe(F.col("usual.lang")) & F.col("row.source").eqNullSafe(F.col("usual.source")), "left")
+    kept = ~F.col("row.base_failed")
+    for rate, over in RATES.items():
+        usual = F.col(f"usual.{rate}")
+        stray = rules.reach * F.sqrt((usual + rules.rare) / F.greatest(F.col(f"row.{over}"), F.lit(1)))
+        kept = kept & (F.col(f"row.{rate}") <= usual + stray)
+    return found.select("row.*", kept.alias("kept"))
+
+
+def judge(docs: DataFrame, rules: QualityRules | None = None) -> DataFrame:
+    """``docs`` with the measures and ``kept``: see :func:`measured` and :func:`judged`.
+
+    Every text is measured once and stored with its measures. Columns with the names of new ones are
+    replaced. An empty table gives an empty result, and no row is dropped here.
+    """
+    return judged(saved(measured(docs), "quality-measures"), rules)

@@ -7,11 +7,13 @@ Each takes the session and the folder that holds ``documents``, ``embeddings``,
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyscout.llm import bpe, decontaminate, html_text, language_id, mixing, pii, quality, repeated_text, shingle_join, vector_links
+from keyscout.llm.storage import saved
 
 WORDS = r"[^\x20\x09-\x0D]+"
 
@@ -40,7 +42,8 @@ def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures and verdict of every document."""
-    return quality.judge(_table(spark, folder, "documents")).select(
+    measures = saved(quality.measured(_table(spark, folder, "documents")).drop("text"), "quality-measures")
+    return quality.judged(measures).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 
@@ -57,9 +60,14 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 
-def replace_personal_data(spark: SparkSession, folder: str, key: str = "surrogates") -> DataFrame:
-    """Every document with surrogates in place of personal data."""
-    return pii.replace_entities(_table(spark, folder, "documents"), key)
+def surrogate_key() -> str:
+    """The secret in ``SURROGATE_KEY``; without one, a new secret that nobody keeps."""
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
+
+
+def replace_personal_data(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """Every document with surrogates in place of personal data, by ``key`` or :func:`surrogate_key`."""
+    return pii.replace_entities(_table(spark, folder, "documents"), key or surrogate_key())
 
 
 def remove_repeated_text(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 
 import numpy as np
 import pytest
@@ -90,6 +91,31 @@ def test_quality_limits_hold_in_sources_with_much_junk(spark, n):
     assert {r.doc_id for r in found if not r.kept} == {i for i in range(n) if i % 10 < 3}
 
 
+def test_quality_limits_follow_the_habits_of_a_source(spark):
+    # One source writes code, the other prose; the same text is usual in one and junk in the other.
+    prose, code = " ".join(f"word{i}" for i in range(200)) + ".", " ".join(f"call{i}(&x, *y)" for i in range(100))
+    rows = [(i, f"{prose} {i}", "en", "news", "x") for i in range(250)] + [(1000 + i, f"{code} {i}", "en", "forum", "x") for i in range(250)]
+    rows += [(5000, code, "en", "news", "x"), (5001, code, "en", "forum", "x")]
+    table = spark.createDataFrame(rows, SCHEMA).withColumns({"row": quality.F.lit(1), "_text": quality.F.lit("own"), "n": quality.F.lit(None)})
+    found = quality.judge(table).collect()
+    assert {r.doc_id for r in found if not r.kept} == {5000} and all((r.row, r._text, r.n) == (1, "own", None) for r in found)
+
+
+def test_quality_counts_match_a_plain_version(spark):
+    draw = np.random.default_rng(8)
+    some = ["a", "b#", "*", "é$", "word", "\u00a0", "x|y"]
+    texts = ["".join(draw.choice(some) + draw.choice([" ", "\n", "\t", " \n", "  ", "\r\n"]) for _ in range(n)) for n in [0, 1, 7, 8, 9, *range(10, 90)]]
+    texts += ["a b c d e f g h " * 3, "\n\n", None]
+    found = {r.doc_id: r for r in quality.measured(spark.createDataFrame([(i, t, "en", "a", "x") for i, t in enumerate(texts)], SCHEMA)).collect()}
+    for i, text in enumerate(texts):
+        words, lines = WORD.findall(text or ""), [x for x in (text or "").split("\n") if WORD.search(x)]
+        windows = [tuple(words[k : k + 8]) for k in range(len(words) - 7)]
+        repeated = {k + j for k, w in enumerate(windows) if windows.count(w) > 1 for j in range(8)}
+        assert (found[i].n_words, found[i].word_chars, found[i].n_symbols, found[i].n_dup_lines, found[i].n_repeat_words) == (
+            len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(repeated))
+        assert found[i].base_failed == (len(words) < 20 or 100 * len(repeated) > 30 * len(words))
+
+
 def test_mix_reaches_targets_in_whole_copies(spark):
     draw = np.random.default_rng(5)
     rows = [(i, [None, "a", "b", "c"][i % 4 if i % 3 else 1], int(draw.integers(0, 400))) for i in range(800)]
@@ -150,6 +176,28 @@ def test_phone_layouts_and_keys_without_digits(spark):
     assert all(re.sub(r"\d", "0", r.text) == re.sub(r"\d", "0", t) for r, t in zip(found[:-1], texts)) and secret not in found[-1].text
 
 
+def test_long_words_and_clashing_columns(spark):
+    # Made-up texts: words as long as a book, a mail address after one, and columns named like inner steps.
+    texts = ["1" + "a" * 1_000_000, "a." * 500_000, "x" * 300_000 + " ann@mail.example.com", "-ann@mail.example.com"]
+    docs = spark.createDataFrame([(i, t, "old", "me@mail.example.com") for i, t in enumerate(texts)], "doc_id long, text string, found string, row string")
+    began = time.monotonic()
+    found = {r.doc_id: r for r in pii.replace_entities(docs, "key").collect()}
+    assert time.monotonic() - began < 30
+    assert [found[i].n_replaced for i in range(4)] == [0, 0, 1, 1] and found[0].text == texts[0] and found[1].text == texts[1]
+    assert found[2].text.split()[1] == found[3].text[1:] != "ann@mail.example.com"
+    assert all((r.found, r.row) == ("old", "me@mail.example.com") for r in found.values())
+    other = {r.doc_id: r.text for r in pii.replace_entities(docs.filter("doc_id = 3"), "another key").collect()}
+    assert other[3] != found[3].text
+
+
+def test_surrogates_of_names_stay_apart(spark):
+    # Three-letter names: some would become the listed "Jan" if that weren't ruled out.
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    names = [f"{a.upper()}{b}{c}" for a in letters for b in letters for c in letters]
+    made = spark.createDataFrame([(f"Mr {n}",) for n in names], "entity string").select(pii.F.expr(pii.surrogate("entity", "'key'"))).collect()
+    assert len({r[0] for r in made}) == len(names)
+
+
 def test_main_text():
     page = ("<html><head><title>T</title><script>var a='<p>no</p>';</script></head><body><nav><a>Home</a></nav>"
             "<div class='cookie-notice'>We use cookies</div><article><h1>Head &amp;\n line</h1><p>Short.</p><p><b>Long " + "text " * 30 + "<br>More</p>"
