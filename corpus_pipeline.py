@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyscout.llm import bpe, mixing, pii, quality, shingle_join
-from keyscout.llm.queries import WORDS, tokenizer_path
+from keyscout.llm.queries import WORDS, surrogate_key, tokenizer_path
 from keyscout.sources import fs
 
 
@@ -22,8 +22,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Puts surrogates in place of personal data."""
-    replaced = pii.replace_entities(docs, key="surrogates").withColumn("n_chars", F.length("text").cast("bigint"))
+    """Puts surrogates in place of personal data; ``SURROGATE_KEY`` makes them the same in every run."""
+    replaced = pii.replace_entities(docs, surrogate_key()).withColumn("n_chars", F.length("text").cast("bigint"))
     return replaced.select(*docs.columns)
 
 
