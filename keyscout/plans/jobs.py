@@ -18,7 +18,7 @@ from keyscout.config import FIELD_ESTATE, FIELD_ESTATE_DATABASE, DiscoveryConfig
 from keyscout.operators import audit, catalog, links, profile, scoring, worklist
 from keyscout.plans import discovery
 from keyscout.plans.discovery import EDGES_TABLE, PROFILE_TABLE, Estate, folder_estate
-from keyscout.plans.store import TableStore, drop_tables, ensure_columns, replace_table, stage_table
+from keyscout.plans.store import TableStore, drop_tables, ensure_columns, free_old_versions, replace_table, stage_table
 from keyscout.schemas import (
     CLASSIFIED_EDGE_COLUMNS,
     COLUMN_ID,
@@ -429,6 +429,16 @@ def drop_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, existed boolean, exists_after boolean")
 
 
+def free_old_versions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run discovery twice, drop the staged profile, then free what the first run and the dropped
+    table take. Returns each table's number of versions before and after."""
+    store, e = new_store(spark, "free"), estate(spark, data_dir)
+    for _ in range(2):
+        discovery.discover_lookups(e, CONFIG, store)
+    drop_tables(store, [f"{PROFILE_TABLE}__staging"])
+    return spark.createDataFrame(free_old_versions(store, spare=0), "table_name string, versions_before int, versions_after int")
+
+
 # ---------------------------------------------------------------- streaming
 
 EVENT_TABLE = "order_event"

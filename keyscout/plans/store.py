@@ -114,6 +114,24 @@ class TableStore:
                 fs.delete_own(self.spark, path)
         self._own_versions[name] = kept
 
+    def own_tables(self) -> list[str]:
+        """Names of the tables that this store wrote in this run."""
+        return sorted(self._own_versions)
+
+    def discard_replaced_versions(self, name: str, spare: int) -> tuple[int, int]:
+        """Delete own versions but the current one and the ``spare`` complete ones before it.
+
+        Returns how many version folders the table had, and has now."""
+        versions, current = self._versions(name), self.current_version(name)
+        paths = [f"{self.table_path(name)}/{v}" for v in versions]
+        older = [p for p in paths if p != current and fs.exists(self.spark, f"{p}/{_SUCCESS}")]
+        kept = {current, *older[len(older) - spare :]} if current else {paths[-1]}  # the mark of a dropped table
+        gone = [p for p in paths if p not in kept and p in self._own_versions.get(name, [])]
+        for path in gone:
+            fs.delete_own(self.spark, path)
+        self._own_versions[name] = [p for p in self._own_versions.get(name, []) if p not in gone]
+        return len(versions), len(versions) - len(gone)
+
 
 # ----- operators over stored tables -----
 
@@ -225,3 +243,14 @@ def ensure_columns(store: TableStore, name: str, fields: list[StructField]) -> D
 def drop_tables(store: TableStore, names: list[str]) -> dict[str, bool]:
     """Drop tables; a table that does not exist is no error. Returns which ones existed."""
     return {name: store.drop(name) for name in names}
+
+
+def free_old_versions(store: TableStore, spare: int = 1) -> list[tuple[str, int, int]]:
+    """Deletes replaced and dropped versions that this store wrote in this run.
+
+    ``(table, versions before, versions after)`` for each table written. The current version always
+    stays, and so do the ``spare`` newest complete ones before it, for readers that opened the table
+    before it was replaced; they must be done before as many further versions are written. Versions
+    of other runs are left alone, as others may read them.
+    """
+    return [(name, *store.discard_replaced_versions(name, spare)) for name in store.own_tables()]

@@ -94,3 +94,18 @@ def test_repeated_key_fails_whichever_columns_are_read(spark):
     for read in (merged.count, merged.select("a").collect):
         with pytest.raises(Exception, match="repeats key"):
             read()
+
+
+def test_only_replaced_versions_of_this_run_are_freed(spark, scratch):
+    from keyscout.plans.store import TableStore, free_old_versions
+
+    TableStore(spark, scratch).write("a", spark.range(1))
+    store = TableStore(spark, scratch)
+    for n in (2, 3, 4, 5):
+        store.write("a", spark.range(n))
+    store.write("b", spark.range(2))
+    store.drop("b")
+    before = store.read("a")
+    store.write("a", spark.range(6))
+    assert free_old_versions(store) == [("a", 6, 3), ("b", 2, 1)]
+    assert (before.count(), store.read("a").count(), store.exists("b")) == (5, 6, False)
