@@ -11,6 +11,8 @@ from keyscout.llm.storage import saved
 
 SPACE = r"[\x20\x09-\x0D]+"
 WINDOW = 8
+#: So many groups, of some hundred bytes each, are sent to every task.
+FEW_GROUPS = 100_000
 
 
 @dataclass(frozen=True)
@@ -116,6 +118,8 @@ def judged(measures: DataFrame, rules: QualityRules | None = None) -> DataFrame:
     """
     rules = rules or QualityRules()
     groups = usual_rates(measures, rules).select(F.struct("*").alias("usual"))
+    if groups.limit(FEW_GROUPS + 1).count() <= FEW_GROUPS:
+        groups = F.broadcast(groups)  # the texts then stay where they are
     rows = measures.select(F.struct(*[F.col(f"`{c}`") for c in measures.columns if c.lower() != "kept"]).alias("row"))
     found = rows.join(groups, F.col("row.lang").eqNullSafe(F.col("usual.lang")) & F.col("row.source").eqNullSafe(F.col("usual.source")), "left")
     kept = ~F.col("row.base_failed")
