@@ -1,10 +1,11 @@
-"""The curated mapping table: links it lacks, and how it compares with what discovery found."""
+"""The curated mapping table: links it lacks, outdated facts, and how it compares with what discovery found."""
 
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyscout.schemas import COLUMN_ID, MAPPING_ID, PK_ID, TABLE_ID
@@ -35,6 +36,26 @@ def missing_mappings(edges: DataFrame, mappings: DataFrame, primary_keys: DataFr
     return full.select(*[F.col(f.name) if f.name in full.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in mappings.schema.fields])
 
 
+def refresh_mappings(mappings: DataFrame, catalog: DataFrame, row_counts: DataFrame, updated_at: datetime) -> DataFrame:
+    """``mappings`` with today's column list, column count and row count of each lookup table.
+
+    ``row_counts`` has table ids and ``total_rows``; where it has none, the old count stays.
+    ``updated_at`` changes only in rows where one of the three does. Tables match by their three
+    names in any letter case. A row that matches no table of the catalog, or several, stays whole.
+    """
+    listed = catalog.groupBy(*TABLE_ID).agg(F.array_sort(F.collect_set(F.struct("ordinal_position", "column_name"))).alias("columns"))
+    facts = F.struct(F.array_join("columns.column_name", ",").alias("columns_name"), F.size("columns").cast("bigint").alias("column_count"), F.col("total_rows").alias("row_count"))
+    counted = listed.join(row_counts.select(*TABLE_ID, "total_rows"), TABLE_ID, "left")
+    known = counted.groupBy(*[F.lower(name).alias(f"known_{name}") for name in TABLE_ID]).agg(F.count("*").alias("n"), F.first(facts).alias("today")).filter("n = 1")
+    row = F.struct(*[F.col(name) for name in mappings.columns])
+    same = [F.lower(F.col("row")[ours]) == F.col(f"known_{theirs}") for ours, theirs in zip(MAPPING_ID, TABLE_ID)]
+    joined = mappings.select(row.alias("row")).join(known, same, "left")
+    new = {name: F.coalesce(F.col("today")[name], F.col("row")[name]) for name in ("columns_name", "column_count", "row_count")}
+    unchanged = reduce(Column.__and__, [value.eqNullSafe(F.col("row")[name]) for name, value in new.items()])
+    new["updated_at"] = F.when(unchanged, F.col("row.updated_at")).otherwise(F.lit(updated_at).cast("timestamp"))
+    return joined.select(*[new.get(name, F.col("row")[name]).alias(name) for name in mappings.columns])
+
+
 def reconcile_mappings(edges: DataFrame, mappings: DataFrame) -> DataFrame:
     """One row per key that is a likely lookup or has a mapping: its class, mapping rows and status.
 

@@ -60,6 +60,34 @@ def test_keys_and_mappings_side_by_side(spark):
         ("Cc", "CcId", "OTHER", 1, 1, "CONFIGURED"), ("cc", "CcId", None, 1, 0, "NO_COLUMNS")]
 
 
+def test_only_outdated_facts_are_renewed(spark):
+    old = datetime(2020, 1, 1)
+    rows = [("Depot", "Code", 3, 1, "DepotId", "c", old), ("DEPOT", " ", 9, 2, "DepotId,Code", None, old), ("Type", None, None, 2, "TypeId,Code", "", None),
+            ("Zone", "x", 1, 1, "ZoneId", "", old), ("Lost", "x", 1, None, None, "", old), (None, None, 1, 1, None, "", None)]
+    known = spark.createDataFrame([("shop", "ref", *r) for r in rows + rows[:1]],
+                                  "database_pk string, schema_pk string, table_pk string, data_to_add_into_pipeline string, row_count long, column_count long, "
+                                  "columns_name string, today string, updated_at timestamp")
+    catalog = spark.createDataFrame([("shop", "ref", t, c, n) for t, c, n in [
+        ("Depot", "Code", 2), ("Depot", "DepotId", 1), ("Type", "Code", 2), ("Type", "TypeId", 1), ("Zone", "ZoneId", 1), ("zone", "ZoneId", 1), ("Depot", "Code", 2)]],
+        "database_name string, schema_name string, table_name string, column_name string, ordinal_position long")
+    counts = spark.createDataFrame([("shop", "ref", "Depot", 9), ("shop", "ref", "Zone", 5)], "database_name string, schema_name string, table_name string, total_rows long")
+    renewed = mappings.refresh_mappings(known, catalog, counts, NOW)
+    assert renewed.schema == known.schema
+    found, before = Counter(renewed.collect()), Counter(known.collect())
+    changed = found - before
+    assert [(r.table_pk, r.data_to_add_into_pipeline, r.row_count, r.column_count, r.columns_name, r.today, n) for r, n in changed.items()] == [
+        ("Depot", "Code", 9, 2, "DepotId,Code", "c", 2)]
+    assert all(r.updated_at != old for r in changed) and sum((before - found).values()) == 2
+    assert Counter(mappings.refresh_mappings(renewed, catalog, counts, datetime(2027, 1, 1)).collect()) == found
+
+
+def test_a_second_refresh_changes_no_mapping(spark, sf_small, scratch):
+    store = TableStore(spark, scratch)
+    first = mapping_jobs.refresh_mappings_into(spark, sf_small, store)
+    assert first.schema == spark.read.parquet(f"{sf_small}/lookup_mappings.parquet").schema
+    assert Counter(mapping_jobs.refresh_mappings_into(spark, sf_small, store).collect()) == Counter(first.collect())
+
+
 def test_a_second_run_adds_no_mapping(spark, sf_small, scratch):
     store = TableStore(spark, scratch)
     first = mapping_jobs.populate_mappings_into(spark, sf_small, store)
